@@ -3,7 +3,7 @@
 A value is first rounded half-to-even on ``x / accuracy`` in double precision, then
 printed with a fixed number of decimals and a digit-group separator.  Adding 0.0
 turns a negative zero into zero, so -0.0001 at accuracy 0.001 prints '0.000'.
-Null stays null.
+Null stays null; infinite values print as 'inf' and '-inf'.
 """
 
 from pyspark.sql import Column
@@ -20,4 +20,10 @@ def format_fixed(x: Column, accuracy: float, decimals: int, big_mark: str = " ",
         text = F.replace(text, F.lit(","), F.lit(big_mark))
     if prefix:
         text = F.concat(F.lit(prefix), text)
-    return F.when(x.isNotNull(), text)
+    inf = F.lit(float("inf"))
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(x == inf, F.lit("inf"))
+        .when(x == -inf, F.lit("-inf"))
+        .otherwise(text)
+    )

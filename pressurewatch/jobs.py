@@ -16,14 +16,21 @@ Example::
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressurewatch import schemas, workspace
-from pressurewatch.operators import detect, geography
+from pressurewatch.functions import change_ratio, period_month, period_year
+from pressurewatch.operators import detect, geography, windows
 from pressurewatch.params import BASELINE_PARAMS, DEFAULT_PARAMS, DetectorParams, scenario_checks
 from pressurewatch.plans import monitor as monitor_plans
-from pressurewatch.sources import ingest, panel as panel_src, sinks, tables
+from pressurewatch.plans import reports, views
+from pressurewatch.sources import ingest, sinks, tables
+from pressurewatch.sources import panel as panel_src
+
+_log = logging.getLogger(__name__)
 
 
 # ----------------------------------------------------------------------------
@@ -51,8 +58,6 @@ def observation_quarantine(spark: SparkSession, data_dir: str, output: str | Non
 
 def parse_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct period text with its year, month and validity."""
-    from pressurewatch.functions import period_month, period_year
-
     texts = tables.read_observations(spark, data_dir).select("year_month").filter(
         F.col("year_month").isNotNull()).distinct()
     ym = F.col("year_month")
@@ -214,3 +219,216 @@ def scenario_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sibling(path: str, name: str) -> str:
     return f"{path.rstrip('/')}_{name}"
+
+
+# ----------------------------------------------------------------------------
+# Views of the monitor
+# ----------------------------------------------------------------------------
+
+
+
+def world_map_frames(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each country's accumulated crisis count at every December."""
+    return views.world_map_frames(detection(spark, data_dir, params))
+
+
+def world_table(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """The formatted all-country display table."""
+    return views.world_table(detection(spark, data_dir, params))
+
+
+def _country_monitor(spark, data_dir, country, params):
+    return single_country_detection(spark, data_dir, country, params)
+
+
+def country_table(spark: SparkSession, data_dir: str, country: str | None = None,
+                  params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """The formatted display table of one country, without the country column."""
+    name = country if country is not None else featured_country(spark, data_dir)
+    return views.country_table(_country_monitor(spark, data_dir, name, params), name)
+
+
+def country_summary(spark: SparkSession, data_dir: str, country: str | None = None,
+                    params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Quartile summary of one country's date, rate, reserves, index and crisis count."""
+    return views.country_summary(_country_monitor(spark, data_dir, country, params))
+
+
+def pressure_series(spark: SparkSession, data_dir: str, country: str | None = None,
+                    params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return views.pressure_series(_country_monitor(spark, data_dir, country, params))
+
+
+def exchange_rate_series(spark: SparkSession, data_dir: str, country: str | None = None,
+                         params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return views.exchange_rate_series(_country_monitor(spark, data_dir, country, params))
+
+
+def reserves_series(spark: SparkSession, data_dir: str, country: str | None = None,
+                    params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return views.reserves_series(_country_monitor(spark, data_dir, country, params))
+
+
+def browse_table(spark: SparkSession, data_dir: str, search: str = "", sort: str = "country",
+                 ascending: bool = True, page: int = 1, size: int = 10,
+                 params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """One page of the searched and sorted display table."""
+    return views.browse_table(detection(spark, data_dir, params), search, sort, ascending, page, size)
+
+
+def export_world_table_csv(spark: SparkSession, data_dir: str, country: str | None = None,
+                           output: str | None = None, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Write the display table (one country's when a name is given) as CSV with
+    display-label headers, replacing earlier content; return the folder read back."""
+    if country is None:
+        table = world_table(spark, data_dir, params)
+    else:
+        table = country_table(spark, data_dir, country, params)
+    out = output or workspace.output_path(spark, data_dir, "world_table_csv")
+    sinks.export_csv(table, out, views.DISPLAY_LABELS)
+    return sinks.read_csv_export(spark, out, views.DISPLAY_LABELS)
+
+
+def crisis_calendar(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """In which months did each country have a currency crisis."""
+    return reports.crisis_calendar(detection(spark, data_dir, params))
+
+
+def crisis_counts_by_country(spark: SparkSession, data_dir: str,
+                             params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return reports.crisis_counts_by_country(detection(spark, data_dir, params))
+
+
+def crisis_counts_by_continent_year(spark: SparkSession, data_dir: str,
+                                    params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return reports.crisis_counts_by_continent_year(detection(spark, data_dir, params))
+
+
+def simultaneous_crises(spark: SparkSession, data_dir: str, k: int = 2,
+                        params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return reports.simultaneous_crises(detection(spark, data_dir, params), k)
+
+
+def latest_pressure_status(spark: SparkSession, data_dir: str,
+                           params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each country's latest month; the display-year limit does not apply."""
+    return reports.latest_pressure_status(detection(spark, data_dir, params.with_display(None, None)))
+
+
+def top_pressure_months(spark: SparkSession, data_dir: str, k: int = 5,
+                        params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return reports.top_pressure_months(detection(spark, data_dir, params), k)
+
+
+def crisis_free_spells(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return reports.crisis_free_spells(detection(spark, data_dir, params))
+
+
+def year_end_by_continent(spark: SparkSession, data_dir: str,
+                          params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return reports.year_end_by_continent(detection(spark, data_dir, params))
+
+
+def erpi_quantiles_approx(spark: SparkSession, data_dir: str,
+                          params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return reports.erpi_quantiles_approx(detection(spark, data_dir, params))
+
+
+def country_summary_approx(spark: SparkSession, data_dir: str,
+                           params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    return reports.country_summary_approx(detection(spark, data_dir, params))
+
+
+def country_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country names offered for selection: those with a start-up detector row."""
+    return reports.country_list(baseline(spark, data_dir))
+
+
+def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.panel_coverage(panel(spark, data_dir))
+
+
+def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.calendar_gaps(panel(spark, data_dir))
+
+
+def area_dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation codes without an area row.
+
+    Fails first when the area table has a null or repeated iso2c or iso3c: the
+    problem is logged and no rows are returned.
+    """
+    areas = tables.read_areas(spark, data_dir)
+    problems = reports.area_key_problems(areas).first()
+    unknown = reports.unknown_area_codes(tables.read_observations(spark, data_dir), areas)
+    if any(problems[c] for c in problems.asDict()):
+        _log.error("area table has bad keys: %s", problems.asDict())
+        return unknown.filter(F.lit(False))
+    return unknown
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.data_quality_report(tables.read_observations(spark, data_dir))
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revision_history(tables.read_observations(spark, data_dir))
+
+
+def active_areas_per_month_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = ingest.clean_observations(tables.read_observations(spark, data_dir))
+    return reports.active_areas_per_month_approx(clean)
+
+
+# ----------------------------------------------------------------------------
+# Rolling statistics of every clean indicator series
+# ----------------------------------------------------------------------------
+
+
+INDICATOR_SERIES = ("iso2c", "indicator")
+
+
+def _clean(spark, data_dir):
+    return ingest.clean_observations(tables.read_observations(spark, data_dir)).select(
+        "iso2c", "indicator", "year", "month", "value")
+
+
+def rolling_mean(spark: SparkSession, data_dir: str, width: int = 12) -> DataFrame:
+    return _clean(spark, data_dir).withColumn("rolling_mean",
+                                              windows.rolling_mean("value", width, INDICATOR_SERIES))
+
+
+def rolling_sd(spark: SparkSession, data_dir: str, width: int = 12) -> DataFrame:
+    return _clean(spark, data_dir).withColumn("rolling_sd", windows.rolling_sd("value", width, INDICATOR_SERIES))
+
+
+def rolling_sum(spark: SparkSession, data_dir: str, width: int = 6) -> DataFrame:
+    return _clean(spark, data_dir).withColumn("rolling_sum", windows.rolling_sum("value", width, INDICATOR_SERIES))
+
+
+def pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = _clean(spark, data_dir).withColumn("prev_value", windows.lag_value("value", INDICATOR_SERIES))
+    return df.withColumn("pct_change", change_ratio(F.col("value"), F.col("prev_value")))
+
+
+def cumulative_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clean(spark, data_dir).withColumn("running_sum", windows.cumulative_sum("value", INDICATOR_SERIES))
+
+
+def series_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clean(spark, data_dir).withColumn("series_max", windows.series_max("value", INDICATOR_SERIES))
+
+
+def rolling_zscore(spark: SparkSession, data_dir: str, width: int = 12) -> DataFrame:
+    return _clean(spark, data_dir).withColumn("zscore", windows.rolling_zscore("value", width, INDICATOR_SERIES))
+
+
+def rolling_apply(spark: SparkSession, data_dir: str, width: int = 12, fn=None,
+                  output: str = "rolling_median") -> DataFrame:
+    """Apply ``fn`` (default: the exact, interpolated median) to each trailing window of every series."""
+    fn = fn or _window_median
+    return windows.rolling_apply(_clean(spark, data_dir), "value", width, fn, output, INDICATOR_SERIES)
+
+
+def _window_median(c):
+    return F.percentile(c, F.lit(0.5))

@@ -9,7 +9,7 @@ explicitly here, because DuckDB's sample sd rejects infinite input.
 from __future__ import annotations
 
 from pressurewatch.params import BASELINE_PARAMS, DEFAULT_PARAMS, DetectorParams
-from pressurewatch.sources.reference_sql import PANEL_CTES
+from pressurewatch.sources.reference_sql import PANEL_CTES, sql_is_finite, sql_is_nan
 
 
 def _change(x: str, prev: str) -> str:
@@ -38,7 +38,7 @@ def _index_ctes(p: DetectorParams, source: str = "panel", pre: str = "") -> str:
     SELECT *, CASE WHEN fx_sd = 0 THEN NULL ELSE e_chg - (e_sd / fx_sd) * fx_chg END AS raw_erpi
     FROM {pre}chg WHERE e_chg IS NOT NULL AND fx_chg IS NOT NULL
 ),
-{pre}idx AS (SELECT *, CASE WHEN isnan(raw_erpi) THEN NULL ELSE raw_erpi END AS erpi FROM {pre}raw_idx),
+{pre}idx AS (SELECT *, CASE WHEN {sql_is_nan('raw_erpi')} THEN NULL ELSE raw_erpi END AS erpi FROM {pre}raw_idx),
 {pre}st AS (
     SELECT *,
         count(*) FILTER (WHERE erpi = 'inf'::DOUBLE) OVER w_e AS n_pinf,
@@ -199,3 +199,201 @@ SELECT m.code, m.year, m.month, m.cc AS detection_cc, b.cc AS baseline_cc,
        m.erpi AS detection_erpi, b.erpi AS baseline_erpi
 FROM monitor m JOIN baseline b ON m.code = b.code AND m.year = b.year AND m.month = b.month
 WHERE m.cc <> b.cc"""
+
+
+# ----------------------------------------------------------------------------
+# Views and reports over the default monitor
+# ----------------------------------------------------------------------------
+
+_MON = "WITH " + monitor_ctes()
+
+
+def _fmt(x: str, accuracy: float, decimals: int, big_mark: str = " ", prefix: str = "") -> str:
+    text = f"format('{{:,.{decimals}f}}', round_even({x} / {accuracy!r}, 0) * {accuracy!r} + 0.0)"
+    if big_mark != ",":
+        text = f"replace({text}, ',', '{big_mark}')"
+    if prefix:
+        text = f"'{prefix}' || {text}"
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} = 'inf'::DOUBLE THEN 'inf' "
+            f"WHEN {x} = '-inf'::DOUBLE THEN '-inf' ELSE {text} END")
+
+
+DISPLAY_SELECT = f"""
+    country, CAST(year AS VARCHAR) AS year, CAST(month AS VARCHAR) AS month,
+    {_fmt('e', 0.01, 2)} AS exchange_rate,
+    {_fmt('fx', 0.01, 2, ',', '$')} AS reserves,
+    {_fmt('erpi', 0.001, 3)} AS pressure_index,
+    {_fmt('trigger', 0.001, 3)} AS crisis_trigger,
+    CAST(cc AS VARCHAR) AS currency_crisis"""
+
+FEATURED_COUNTRY_CTE = """,
+featured AS (
+    SELECT a.country
+    FROM (SELECT code, count(*) AS n FROM panel WHERE code <> 'AN' GROUP BY code) p
+    JOIN areas a ON p.code = a.iso2c
+    ORDER BY p.n DESC, a.country ASC
+    LIMIT 1
+),
+chosen AS (SELECT * FROM monitor WHERE country = (SELECT country FROM featured))"""
+
+WORLD_MAP_FRAMES_SQL = _MON + """
+SELECT code, country, year, acc_cc AS Currency_Crisis FROM monitor WHERE month = 12"""
+
+WORLD_TABLE_SQL = _MON + f"""
+SELECT {DISPLAY_SELECT} FROM monitor"""
+
+COUNTRY_TABLE_SQL = _MON + FEATURED_COUNTRY_CTE + f"""
+SELECT {DISPLAY_SELECT.replace('country, CAST(year', 'CAST(year', 1)} FROM chosen"""
+
+SINGLE_COUNTRY_DETECTION_SQL = _MON + FEATURED_COUNTRY_CTE + """
+SELECT * FROM chosen"""
+
+PRESSURE_SERIES_SQL = _MON + FEATURED_COUNTRY_CTE + """
+SELECT date, erpi, trigger, cc_plot, acc_cc_plot, 1.1 * cc_plot AS label_y FROM chosen"""
+
+EXCHANGE_RATE_SERIES_SQL = _MON + FEATURED_COUNTRY_CTE + """
+SELECT date, e FROM chosen"""
+
+RESERVES_SERIES_SQL = _MON + FEATURED_COUNTRY_CTE + """
+SELECT date, fx FROM chosen"""
+
+COUNTRY_SUMMARY_SQL = _MON + FEATURED_COUNTRY_CTE + """,
+long AS (
+    SELECT 'Date' AS variable, CAST(date - DATE '1970-01-01' AS DOUBLE) AS value FROM chosen
+    UNION ALL SELECT 'Exchange Rate (LCU/USD)', e FROM chosen
+    UNION ALL SELECT 'International Reserves', fx FROM chosen
+    UNION ALL SELECT 'Exchange Rate Pressure Index', erpi FROM chosen
+    UNION ALL SELECT 'Accumulated Crisis', CAST(acc_cc AS DOUBLE) FROM chosen
+)
+SELECT variable, min(value) AS min, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+       avg(value) AS mean, quantile_cont(value, 0.75) AS q3, max(value) AS max,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS missing
+FROM long GROUP BY variable"""
+
+BROWSE_TABLE_SQL = _MON + f"""
+SELECT CAST(row_number() OVER (ORDER BY m.country ASC NULLS LAST, m.year, m.month, m.code) AS INTEGER)
+           AS position,
+       {DISPLAY_SELECT}
+FROM monitor m
+ORDER BY m.country ASC NULLS LAST, m.year, m.month, m.code
+LIMIT 10"""
+
+CRISIS_CALENDAR_SQL = _MON + """
+SELECT code, country, date, erpi, trigger, acc_cc FROM monitor WHERE cc = 1"""
+
+CRISIS_COUNTS_BY_COUNTRY_SQL = _MON + """
+SELECT code, any_value(country) AS country, count(*) AS months, CAST(sum(cc) AS BIGINT) AS crises,
+       min(CASE WHEN cc = 1 THEN date END) AS first_crisis, max(CASE WHEN cc = 1 THEN date END) AS last_crisis
+FROM monitor GROUP BY code"""
+
+CRISIS_COUNTS_BY_CONTINENT_YEAR_SQL = _MON + """
+SELECT continent, year, count(DISTINCT code) AS areas, CAST(sum(cc) AS BIGINT) AS crises,
+       count(DISTINCT CASE WHEN cc = 1 THEN code END) AS areas_in_crisis
+FROM monitor GROUP BY continent, year"""
+
+SIMULTANEOUS_CRISES_SQL = _MON + """
+SELECT region, date, count(DISTINCT code) AS areas, list_sort(list(DISTINCT code)) AS codes
+FROM monitor WHERE cc = 1 AND region IS NOT NULL
+GROUP BY region, date HAVING count(DISTINCT code) >= 2"""
+
+LATEST_PRESSURE_STATUS_SQL = "WITH " + monitor_ctes(DEFAULT_PARAMS.with_display(None, None)) + """,
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY code ORDER BY year DESC, month DESC) AS rn_desc,
+           max(CASE WHEN cc = 1 THEN date END) OVER (PARTITION BY code) AS last_crisis
+    FROM monitor
+)
+SELECT r.code, r.country, r.date, r.erpi, r.trigger, r.above_trigger, r.acc_cc, r.last_crisis,
+       CASE WHEN r.last_crisis IS NOT NULL THEN
+            (SELECT count(*) FROM monitor m WHERE m.code = r.code AND m.date > r.last_crisis) END
+           AS rows_since_crisis
+FROM ranked r WHERE rn_desc = 1"""
+
+TOP_PRESSURE_MONTHS_SQL = _MON + """,
+ranked AS (
+    SELECT code, date, erpi, cc, row_number() OVER (PARTITION BY code ORDER BY erpi DESC, date ASC) AS rank
+    FROM monitor WHERE erpi IS NOT NULL
+)
+SELECT code, CAST(rank AS INTEGER) AS rank, date, erpi, cc FROM ranked WHERE rank <= 5"""
+
+CRISIS_FREE_SPELLS_SQL = _MON + """,
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY code ORDER BY year, month)
+              - row_number() OVER (PARTITION BY code, cc ORDER BY year, month) AS island
+    FROM monitor
+),
+runs AS (
+    SELECT code, island, count(*) AS quiet_rows, min(date) AS spell_start, max(date) AS spell_end
+    FROM numbered WHERE cc = 0 GROUP BY code, island
+)
+SELECT code, quiet_rows, spell_start, spell_end FROM runs
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY quiet_rows DESC, spell_start ASC) = 1"""
+
+YEAR_END_BY_CONTINENT_SQL = _MON + """
+SELECT continent, year, count(*) AS areas, count(*) FILTER (WHERE acc_cc > 0) AS areas_with_crises,
+       avg(acc_cc) AS mean_crises, max(acc_cc) AS max_crises
+FROM monitor WHERE month = 12 GROUP BY continent, year"""
+
+COUNTRY_LIST_SQL = "WITH " + baseline_ctes() + """
+SELECT DISTINCT country FROM baseline"""
+
+PANEL_COVERAGE_SQL = "WITH " + PANEL_CTES + """,
+spans AS (
+    SELECT code, min(year * 12 + month - 1) AS lo, max(year * 12 + month - 1) AS hi, count(*) AS months,
+           count(*) FILTER (WHERE e IS NULL) AS e_missing, count(*) FILTER (WHERE fx IS NULL) AS fx_missing
+    FROM panel GROUP BY code
+)
+SELECT code, make_date(CAST(lo // 12 AS BIGINT), CAST(lo % 12 + 1 AS BIGINT), 1) AS first_month,
+       make_date(CAST(hi // 12 AS BIGINT), CAST(hi % 12 + 1 AS BIGINT), 1) AS last_month,
+       months, hi - lo + 1 - months AS gaps, e_missing, fx_missing
+FROM spans"""
+
+CALENDAR_GAPS_SQL = "WITH " + PANEL_CTES + """,
+spans AS (SELECT code, min(year * 12 + month - 1) AS lo, max(year * 12 + month - 1) AS hi FROM panel GROUP BY code),
+calendar AS (SELECT code, unnest(range(lo, hi + 1)) AS m FROM spans)
+SELECT c.code, CAST(c.m // 12 AS INTEGER) AS year, CAST(c.m % 12 + 1 AS INTEGER) AS month
+FROM calendar c
+WHERE NOT EXISTS (SELECT 1 FROM panel p WHERE p.code = c.code AND p.year * 12 + p.month - 1 = c.m)"""
+
+SCENARIO_VALIDATION_SQL = f"""
+WITH r AS (
+    SELECT scenario,
+        CASE WHEN sd_w IS NULL OR sd_w < 2 THEN 'sd_w'
+             WHEN erpi_w IS NULL OR erpi_w < 2 THEN 'erpi_w'
+             WHEN NOT {sql_is_finite('eta')} THEN 'eta'
+             WHEN acc_stress IS NULL OR acc_stress < 1 THEN 'acc_stress'
+             WHEN NOT {sql_is_finite('delta')} THEN 'delta'
+             WHEN start IS NULL THEN 'start'
+             WHEN range_from IS NOT NULL AND range_to IS NOT NULL AND range_from > range_to THEN 'range_from'
+        END AS reason
+    FROM scenarios
+)
+SELECT scenario, reason IS NULL AS valid, reason FROM r"""
+
+
+def _indicator_window_sql(stat_sql: str, name: str) -> str:
+    from pressurewatch.sources.reference_sql import CLEAN_CTES
+
+    return "WITH " + CLEAN_CTES + f"""
+SELECT iso2c, indicator, year, month, value, {stat_sql} AS {name}
+FROM clean
+WINDOW w AS (PARTITION BY iso2c, indicator ORDER BY year, month)"""
+
+
+ROLLING_MEAN_SQL = _indicator_window_sql("avg(value) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)",
+                                         "rolling_mean")
+ROLLING_SD_SQL = _indicator_window_sql("stddev_samp(value) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)",
+                                       "rolling_sd")
+ROLLING_SUM_SQL = _indicator_window_sql(
+    "coalesce(sum(value) OVER (w ROWS BETWEEN 5 PRECEDING AND CURRENT ROW), 0.0)", "rolling_sum")
+CUMULATIVE_SUM_SQL = _indicator_window_sql("sum(value) OVER (w ROWS UNBOUNDED PRECEDING)", "running_sum")
+SERIES_MAX_SQL = _indicator_window_sql(
+    "CASE WHEN count(value) OVER (PARTITION BY iso2c, indicator) = count(*) OVER (PARTITION BY iso2c, indicator) "
+    "THEN max(value) OVER (PARTITION BY iso2c, indicator) END", "series_max")
+ROLLING_ZSCORE_SQL = _indicator_window_sql(
+    "CASE WHEN stddev_samp(value) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) = 0 THEN NULL "
+    "ELSE (value - avg(value) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)) "
+    "/ stddev_samp(value) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) END", "zscore")
+PCT_CHANGE_SQL = _indicator_window_sql("lag(value) OVER w", "prev_value").replace(
+    "\nFROM clean\n", ",\n       " + _change("value", "lag(value) OVER w") + " AS pct_change\nFROM clean\n")
+ROLLING_APPLY_SQL = _indicator_window_sql(
+    "quantile_cont(value, 0.5) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)", "rolling_median")

@@ -8,6 +8,15 @@ code.
 
 from pressurewatch.sources.panel import INDICATOR_DESCRIPTIONS
 
+
+def sql_is_nan(x: str) -> str:
+    """NaN test that does not rely on column statistics (which leave NaN out)."""
+    return f"(lower(CAST({x} AS VARCHAR)) LIKE '%nan')"
+
+
+def sql_is_finite(x: str) -> str:
+    return f"({x} IS NOT NULL AND lower(CAST({x} AS VARCHAR)) NOT LIKE '%nan' AND lower(CAST({x} AS VARCHAR)) NOT LIKE '%inf')"
+
 # Monthly rows with parsed periods and the rejection reason.
 CHECKED_CTES = """
 parsed AS (
@@ -27,10 +36,10 @@ checked AS (
     FROM parsed
 )"""
 
-CLEAN_CTES = CHECKED_CTES + """,
+CLEAN_CTES = CHECKED_CTES + f""",
 clean AS (
     SELECT iso2c, year, month, indicator,
-           CASE WHEN isnan(value) THEN NULL ELSE value END AS value, revision, loaded_at
+           CASE WHEN {sql_is_nan('value')} THEN NULL ELSE value END AS value, revision, loaded_at
     FROM checked
     WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY iso2c, year, month, indicator ORDER BY revision DESC) = 1
@@ -86,7 +95,7 @@ FROM observations o
 WHERE o.iso2c IS NOT NULL AND o.iso2c NOT IN (SELECT iso2c FROM areas WHERE iso2c IS NOT NULL)
 GROUP BY o.iso2c"""
 
-DATA_QUALITY_REPORT_SQL = "WITH " + CHECKED_CTES + """,
+DATA_QUALITY_REPORT_SQL = "WITH " + CHECKED_CTES + f""",
 good AS (
     SELECT *, max(revision) OVER (PARTITION BY iso2c, year, month, indicator) AS top_revision
     FROM checked WHERE reason IS NULL
@@ -103,7 +112,7 @@ totals AS (
     SELECT indicator, freq, count(*) AS rows,
            count(*) FILTER (WHERE iso2c IS NULL OR iso2c = '') AS missing_code,
            count(*) FILTER (WHERE value IS NULL) AS null_values,
-           count(*) FILTER (WHERE isnan(value)) AS nan_values,
+           count(*) FILTER (WHERE {sql_is_nan('value')}) AS nan_values,
            count(*) FILTER (WHERE value = 0) AS zero_values
     FROM observations GROUP BY indicator, freq
 ),
@@ -119,10 +128,10 @@ JOIN distinct_rows d ON d.indicator IS NOT DISTINCT FROM t.indicator AND d.freq
 LEFT JOIN monthly_flags m ON m.indicator IS NOT DISTINCT FROM t.indicator AND m.freq IS NOT DISTINCT FROM t.freq
 LEFT JOIN superseded s ON s.indicator IS NOT DISTINCT FROM t.indicator AND s.freq IS NOT DISTINCT FROM t.freq"""
 
-REVISION_HISTORY_SQL = "WITH " + CHECKED_CTES + """,
+REVISION_HISTORY_SQL = "WITH " + CHECKED_CTES + f""",
 good AS (
     SELECT iso2c, year, month, indicator, revision,
-           CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+           CASE WHEN {sql_is_nan('value')} THEN NULL ELSE value END AS value
     FROM checked WHERE reason IS NULL
 ),
 grouped AS (
