@@ -16,17 +16,20 @@ Example::
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pressurewatch import schemas, workspace
-from pressurewatch.functions import change_ratio, period_month, period_year
+from pressurewatch.functions import period_month, period_year
 from pressurewatch.operators import detect, geography, windows
 from pressurewatch.params import BASELINE_PARAMS, DEFAULT_PARAMS, DetectorParams, scenario_checks
 from pressurewatch.plans import monitor as monitor_plans
-from pressurewatch.plans import reports, views
+from pressurewatch.plans import maintenance, reports, views
+from pressurewatch.plans import sweep as sweep_plans
 from pressurewatch.sources import ingest, sinks, tables
 from pressurewatch.sources import panel as panel_src
 
@@ -407,8 +410,7 @@ def rolling_sum(spark: SparkSession, data_dir: str, width: int = 6) -> DataFrame
 
 
 def pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = _clean(spark, data_dir).withColumn("prev_value", windows.lag_value("value", INDICATOR_SERIES))
-    return df.withColumn("pct_change", change_ratio(F.col("value"), F.col("prev_value")))
+    return windows.pct_change(_clean(spark, data_dir), "value", "pct_change", INDICATOR_SERIES)
 
 
 def cumulative_sum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -432,3 +434,182 @@ def rolling_apply(spark: SparkSession, data_dir: str, width: int = 12, fn=None,
 
 def _window_median(c):
     return F.percentile(c, F.lit(0.5))
+
+
+# ----------------------------------------------------------------------------
+# Parameter sweeps
+# ----------------------------------------------------------------------------
+
+SWEEP_SCHEMA = StructType(schemas.MONITOR.fields + [StructField("scenario", StringType(), True)])
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
+    workspace.ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def parameter_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the detector once per valid scenario in one job; invalid scenarios are
+    reported (logged and written beside the sweep) and skipped.  The sweep table
+    is written partitioned by scenario."""
+    scenarios = tables.read_scenarios(spark, data_dir)
+    runs = sweep_plans.valid_scenarios(scenarios)
+    out = output or workspace.output_path(spark, data_dir, "sweep")
+    invalid = sweep_plans.invalid_scenarios(scenarios)
+    sinks.write_table(invalid, _sibling(out, "invalid_scenarios"))
+    for row in invalid.collect():
+        _log.warning("skipping scenario %r: invalid %s", row["scenario"], row["reason"])
+    stages = _Stages(_sibling(out, "stages"))
+    result = sweep_plans.parameter_sweep(stages(panel(spark, data_dir)), tables.read_areas(spark, data_dir),
+                                         runs, materialize=stages)
+    sinks.write_table(result, out, partition_by=["scenario"])
+    back = spark.read.schema(SWEEP_SCHEMA).parquet(out)
+    return back.select("scenario", *[f.name for f in schemas.MONITOR.fields])
+
+
+class _Stages:
+    """Materialises successive intermediate results as Parquet tables below one folder
+    of the shared workspace: a lineage cut that survives the loss of an executor."""
+
+    def __init__(self, root: str):
+        self.root = root
+        self.count = 0
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/stage{self.count}"
+        sinks.write_table(df, path)
+        return sinks.read_back(df.sparkSession, path, df.schema)
+
+
+def _valid_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    checked = scenario_checks(tables.read_scenarios(spark, data_dir))
+    return checked.filter(F.col("valid")).select("scenario")
+
+
+def sweep_crisis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crises and affected countries found by each valid scenario."""
+    return sweep_plans.sweep_crisis_counts(parameter_sweep(spark, data_dir), _valid_names(spark, data_dir))
+
+
+def sweep_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scenarios flag each crisis month, out of those that hold it."""
+    return sweep_plans.sweep_agreement(parameter_sweep(spark, data_dir))
+
+
+# ----------------------------------------------------------------------------
+# Revisions and incremental maintenance
+# ----------------------------------------------------------------------------
+
+
+def revision_impact(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Crisis flags from first-published values against the newest ones, where they differ."""
+    params.validate()
+    obs = tables.read_observations(spark, data_dir)
+    codes = panel_src.resolve_indicator_codes(tables.read_catalog(spark, data_dir))
+    good = panel_src.scoped_good_rows(obs, codes)
+    areas = tables.read_areas(spark, data_dir)
+    key = ["code", "year", "month"]
+    latest = monitor_plans.crisis_detection(panel_src.panel_from_good_rows(good, codes), areas, params)
+    first = monitor_plans.crisis_detection(panel_src.panel_from_good_rows(good, codes, oldest=True), areas, params)
+    joined = first.select(*key, F.col("cc").alias("cc_first")).join(
+        latest.select(*key, F.col("cc").alias("cc_latest")), key, "full_outer")
+    return joined.filter(~F.col("cc_first").eqNullSafe(F.col("cc_latest"))).select(*key, "cc_first", "cc_latest")
+
+
+def _bucketed_detection(spark, observations, catalog, areas, params, buckets):
+    codes = panel_src.resolve_indicator_codes(catalog)
+    p = panel_src.panel_from_good_rows(panel_src.scoped_good_rows(observations, codes), codes)
+    p = p.withColumn(maintenance.BUCKET, maintenance.area_bucket("code", buckets))
+    return monitor_plans.crisis_detection(p, areas, params, keep=(maintenance.BUCKET,))
+
+
+def merge_into_monitor(spark: SparkSession, path: str, observations: DataFrame, new_rows: DataFrame,
+                       catalog: DataFrame, areas: DataFrame, params: DetectorParams = DEFAULT_PARAMS,
+                       buckets: int = maintenance.DEFAULT_BUCKETS) -> list[int]:
+    """Replace, in the bucketed monitor table at ``path``, every bucket holding an area
+    with a row in ``new_rows``, recomputed from all of ``observations``.
+
+    Returns the buckets rewritten.  Other buckets are not touched.
+    """
+    codes = panel_src.resolve_indicator_codes(catalog)
+    relevant = panel_src.scoped_good_rows(new_rows, codes)
+    touched = maintenance.touched_buckets(relevant.select("iso2c"), "iso2c", buckets)
+    if not touched:
+        return []
+    scoped = observations.filter(maintenance.area_bucket("iso2c", buckets).isin(touched))
+    rows = _bucketed_detection(spark, scoped, catalog, areas, params, buckets)
+    maintenance.write_buckets(rows, path, touched, schemas.MONITOR)
+    return touched
+
+
+def detection_upsert(spark: SparkSession, data_dir: str, split_at: str = "2026-07-01T00:00:00",
+                     output: str | None = None, params: DetectorParams = DEFAULT_PARAMS,
+                     buckets: int = maintenance.DEFAULT_BUCKETS) -> DataFrame:
+    """Build the stored monitor from rows landed before ``split_at`` (UTC), then merge
+    every later row by replacing the buckets of the areas it touches."""
+    params.validate()
+    cutoff_us = _utc_micros(split_at)
+    obs = tables.read_observations(spark, data_dir)
+    catalog = tables.read_catalog(spark, data_dir)
+    areas = tables.read_areas(spark, data_dir)
+    landed_us = F.unix_micros(F.col("loaded_at"))
+    out = output or workspace.output_path(spark, data_dir, "monitor_upsert")
+    initial = _bucketed_detection(spark, obs.filter(landed_us < cutoff_us), catalog, areas, params, buckets)
+    initial.write.mode("overwrite").partitionBy(maintenance.BUCKET).parquet(out)
+    merge_into_monitor(spark, out, obs, obs.filter(landed_us >= cutoff_us), catalog, areas, params, buckets)
+    return maintenance.read_buckets(spark, out, schemas.MONITOR).drop(maintenance.BUCKET)
+
+
+def _utc_micros(text: str) -> int:
+    stamp = dt.datetime.fromisoformat(text)
+    if stamp.tzinfo is None:
+        stamp = stamp.replace(tzinfo=dt.timezone.utc)
+    return int(stamp.timestamp() * 1_000_000)
+
+
+# ----------------------------------------------------------------------------
+# Refresh jobs
+# ----------------------------------------------------------------------------
+
+
+def check_area_keys(areas: DataFrame) -> None:
+    """Raise ValueError when the area table has a null or repeated iso2c or iso3c."""
+    problems = reports.area_key_problems(areas).first().asDict()
+    if any(problems.values()):
+        raise ValueError(f"area table has bad keys: {problems}")
+
+
+def startup_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Landed files to the country selector.
+
+    Writes the clean observations, the quarantine, the panel, the start-up
+    (baseline) table and the country list, each replacing its previous version;
+    later steps read what earlier steps wrote.  Returns the country list.
+    """
+    root = output or workspace.output_path(spark, data_dir, "startup")
+    areas = tables.read_areas(spark, data_dir)
+    check_area_keys(areas)
+    obs = tables.read_observations(spark, data_dir)
+    sinks.write_table(ingest.quarantine(obs), f"{root}/quarantine")
+    clean = sinks.publish(ingest.clean_observations(obs), f"{root}/clean_observations", schemas.CLEAN_OBSERVATIONS)
+    codes = panel_src.resolve_indicator_codes(tables.read_catalog(spark, data_dir))
+    built = sinks.publish(panel_src.panel_from_clean(clean, codes), f"{root}/panel", schemas.PANEL)
+    base = sinks.publish(monitor_plans.baseline_detection(built, areas), f"{root}/baseline", schemas.BASELINE)
+    return sinks.publish(reports.country_list(base), f"{root}/country_list", schemas.COUNTRY_LIST)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS,
+                      output: str | None = None) -> DataFrame:
+    """Recompute the detector for ``params`` (validated before anything is written) and
+    publish the detection table, the map frames, the display table and its CSV, all
+    from the same written detection rows.  Returns the detection rows."""
+    params.validate()
+    root = output or workspace.output_path(spark, data_dir, "dashboard")
+    monitor = sinks.publish(detection(spark, data_dir, params), f"{root}/detection", schemas.MONITOR)
+    sinks.write_table(views.world_map_frames(monitor), f"{root}/world_map_frames")
+    table = views.world_table(monitor)
+    sinks.write_table(table, f"{root}/world_table")
+    sinks.export_csv(table, f"{root}/world_table_csv", views.DISPLAY_LABELS)
+    return monitor

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressurewatch.functions import change_ratio, flag_or_zero, nan_to_null, safe_ratio
@@ -32,9 +32,14 @@ KEYS = ("code",)
 ORDER = ("year", "month")
 
 
-def filter_start_year(df: DataFrame, start: int) -> DataFrame:
+def as_column(value) -> Column:
+    """A parameter given as a number, or as a Column holding a per-row value (sweeps)."""
+    return value if isinstance(value, Column) else F.lit(float(value) if isinstance(value, float) else value)
+
+
+def filter_start_year(df: DataFrame, start: int | Column) -> DataFrame:
     """Keep years strictly after ``start``; runs before any window."""
-    return df.filter(F.col("year") > F.lit(start))
+    return df.filter(F.col("year") > as_column(start))
 
 
 def level_statistics(df: DataFrame, sd_w: int, keys: Sequence[str] = KEYS, order: Sequence[str] = ORDER,
@@ -47,16 +52,23 @@ def level_statistics(df: DataFrame, sd_w: int, keys: Sequence[str] = KEYS, order
         cols["fx_mean"] = W.rolling_mean("fx", sd_w, keys, order)
     cols["e_sd"] = W.rolling_sd("e", sd_w, keys, order)
     cols["fx_sd"] = W.rolling_sd("fx", sd_w, keys, order)
-    cols["e_chg"] = W.pct_change("e", keys, order)
-    cols["fx_chg"] = W.pct_change("fx", keys, order)
-    return df.withColumns(cols)
+    cols["_e_prev"] = W.lag_value("e", keys, order)
+    cols["_fx_prev"] = W.lag_value("fx", keys, order)
+    df = df.withColumns(cols)
+    df = df.withColumns(
+        {
+            "e_chg": change_ratio(F.col("e"), F.col("_e_prev")),
+            "fx_chg": change_ratio(F.col("fx"), F.col("_fx_prev")),
+        }
+    )
+    return df.drop("_e_prev", "_fx_prev")
 
 
 def drop_missing_changes(df: DataFrame) -> DataFrame:
     return df.filter(F.col("e_chg").isNotNull() & F.col("fx_chg").isNotNull())
 
 
-def pressure_index(panel: DataFrame, sd_w: int, start: int, keys: Sequence[str] = KEYS,
+def pressure_index(panel: DataFrame, sd_w: int, start: int | Column, keys: Sequence[str] = KEYS,
                    order: Sequence[str] = ORDER, with_means: bool = True) -> DataFrame:
     """Panel -> rows with level statistics, changes and ``erpi``.
 
@@ -69,7 +81,7 @@ def pressure_index(panel: DataFrame, sd_w: int, start: int, keys: Sequence[str]
     return df.withColumn("erpi", nan_to_null(F.col("e_chg") - weight * F.col("fx_chg")))
 
 
-def crisis_trigger(df: DataFrame, erpi_w: int, eta: float, keys: Sequence[str] = KEYS,
+def crisis_trigger(df: DataFrame, erpi_w: int, eta: float | Column, keys: Sequence[str] = KEYS,
                    order: Sequence[str] = ORDER) -> DataFrame:
     """Rolling mean and sd of erpi over ``erpi_w`` rows and ``trigger = mean + eta * sd``.
 
@@ -82,16 +94,17 @@ def crisis_trigger(df: DataFrame, erpi_w: int, eta: float, keys: Sequence[str] =
             "erpi_sd": W.rolling_sd("erpi", erpi_w, keys, order),
         }
     )
-    return df.withColumn("trigger", nan_to_null(F.col("erpi_mean") + F.lit(float(eta)) * F.col("erpi_sd")))
+    eta_col = eta if isinstance(eta, Column) else F.lit(float(eta))
+    return df.withColumn("trigger", nan_to_null(F.col("erpi_mean") + eta_col * F.col("erpi_sd")))
 
 
-def crisis_candidates(df: DataFrame, delta: float) -> DataFrame:
+def crisis_candidates(df: DataFrame, delta: float | Column) -> DataFrame:
     """``above_trigger`` (null when unknown) and ``candidate`` (unknown counts as 0)."""
     above = F.col("erpi") > F.col("trigger")
     return df.withColumns(
         {
             "above_trigger": above.cast("int"),
-            "candidate": flag_or_zero(above & (F.col("erpi") > F.lit(float(delta)))),
+            "candidate": flag_or_zero(above & (F.col("erpi") > as_column(delta))),
         }
     )
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressurewatch.functions import month_start
@@ -50,8 +50,15 @@ def with_month_start(df: DataFrame, name: str = "date") -> DataFrame:
     return df.withColumn(name, month_start(F.col("year"), F.col("month")))
 
 
-def filter_year_range(df: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
-    """Keep display years within [lo, hi]; a None limit is open.  Runs after all windows."""
+def filter_year_range(df: DataFrame, lo, hi) -> DataFrame:
+    """Keep display years within [lo, hi]; a None limit is open.  Runs after all windows.
+
+    The limits may also be Columns holding per-row limits, where null is open.
+    """
+    if isinstance(lo, Column) or isinstance(hi, Column):
+        lo_ok = F.lit(True) if lo is None else (lo.isNull() | (F.col("year") >= lo))
+        hi_ok = F.lit(True) if hi is None else (hi.isNull() | (F.col("year") <= hi))
+        return df.filter(lo_ok & hi_ok)
     cond = F.lit(True)
     if lo is not None:
         cond = cond & (F.col("year") >= F.lit(lo))

@@ -60,9 +60,12 @@ def lag_value(col: str, keys=DEFAULT_KEYS, order=DEFAULT_ORDER) -> Column:
     return F.lag(col).over(series_window(keys, order))
 
 
-def pct_change(col: str, keys=DEFAULT_KEYS, order=DEFAULT_ORDER) -> Column:
-    """``x / previous x - 1`` with the zero and null rules of functions.change_ratio."""
-    return change_ratio(F.col(col), lag_value(col, keys, order))
+def pct_change(df: DataFrame, col: str, output: str, keys=DEFAULT_KEYS, order=DEFAULT_ORDER,
+               prev: str = "prev_value") -> DataFrame:
+    """Add ``prev`` (the previous row's value) and ``output = x / prev - 1`` with the
+    zero and null rules of functions.change_ratio; the lag is evaluated once."""
+    df = df.withColumn(prev, lag_value(col, keys, order))
+    return df.withColumn(output, change_ratio(F.col(col), F.col(prev)))
 
 
 def cumulative_sum(col: str, keys=DEFAULT_KEYS, order=DEFAULT_ORDER) -> Column:

@@ -24,12 +24,16 @@ def publishable(detected: DataFrame, areas: DataFrame) -> DataFrame:
     return geography.with_month_start(geography.attach_areas(geography.exclude_codes(detected), areas))
 
 
-def crisis_detection(panel: DataFrame, areas: DataFrame, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
-    """The monitor table for one parameter set (validated first)."""
+def crisis_detection(panel: DataFrame, areas: DataFrame, params: DetectorParams = DEFAULT_PARAMS,
+                     keep: tuple[str, ...] = ()) -> DataFrame:
+    """The monitor table for one parameter set (validated first).
+
+    ``keep`` names extra panel columns carried through to the output.
+    """
     params.validate()
     detected = detect.detect(panel, params)
     out = geography.filter_year_range(publishable(detected, areas), params.range_from, params.range_to)
-    return out.select(*MONITOR_COLUMNS)
+    return out.select(*MONITOR_COLUMNS, *keep)
 
 
 def baseline_detection(panel: DataFrame, areas: DataFrame, params: DetectorParams = BASELINE_PARAMS) -> DataFrame:

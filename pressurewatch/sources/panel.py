@@ -48,24 +48,26 @@ def resolve_indicator_codes(catalog: DataFrame) -> dict[str, list[str]]:
     return codes
 
 
-def _symbol_value(codes: list[str]):
+def _symbol_value(codes: list[str], oldest: bool = False):
     hit = F.col("indicator").isin(codes) if codes else F.lit(False)
-    return F.max_by(F.when(hit, F.col("value")), F.when(hit, F.col("revision")))
+    pick = F.min_by if oldest else F.max_by
+    return pick(F.when(hit, F.col("value")), F.when(hit, F.col("revision")))
 
 
-def panel_from_good_rows(good: DataFrame, codes: dict[str, list[str]]) -> DataFrame:
+def panel_from_good_rows(good: DataFrame, codes: dict[str, list[str]], oldest: bool = False) -> DataFrame:
     """Panel from good monthly rows of any vintage, in one aggregation.
 
-    Per (code, year, month) each symbol takes the value of its highest revision,
-    so deduplication and the pivot share one shuffle.
+    Per (code, year, month) each symbol takes the value of its highest revision
+    (its lowest with ``oldest=True``: first-published values), so deduplication
+    and the pivot share one shuffle.
     """
     wanted = codes["e"] + codes["fx"]
     return (
         good.filter(F.col("indicator").isin(wanted))
         .groupBy(F.col("iso2c").alias("code"), "year", "month")
         .agg(
-            nan_to_null(_symbol_value(codes["e"])).alias("e"),
-            nan_to_null(_symbol_value(codes["fx"])).alias("fx"),
+            nan_to_null(_symbol_value(codes["e"], oldest)).alias("e"),
+            nan_to_null(_symbol_value(codes["fx"], oldest)).alias("fx"),
         )
     )
 
@@ -75,6 +77,13 @@ def panel_from_clean(clean: DataFrame, codes: dict[str, list[str]]) -> DataFrame
     return panel_from_good_rows(clean, codes)
 
 
+def scoped_good_rows(observations: DataFrame, codes: dict[str, list[str]]) -> DataFrame:
+    """Good monthly rows of the two indicators only (the filter reaches the scan)."""
+    wanted = codes["e"] + codes["fx"]
+    scoped = observations.filter(F.col("indicator").isin(wanted) if wanted else F.lit(False))
+    return ingest.good_monthly(scoped)
+
+
 def build_panel(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Landed observations and catalog -> panel ``code, year, month, e, fx``.
 
