@@ -32,6 +32,7 @@ from pressurewatch.plans import maintenance, reports, views
 from pressurewatch.plans import sweep as sweep_plans
 from pressurewatch.sources import ingest, sinks, tables
 from pressurewatch.sources import panel as panel_src
+from pressurewatch.streaming import monitor_stream
 
 _log = logging.getLogger(__name__)
 
@@ -613,3 +614,77 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, params: DetectorParams
     sinks.write_table(table, f"{root}/world_table")
     sinks.export_csv(table, f"{root}/world_table_csv", views.DISPLAY_LABELS)
     return monitor
+
+
+# ----------------------------------------------------------------------------
+# Streaming
+# ----------------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, data_dir: str, output: str | None) -> str:
+    """Default state folder of the stream jobs: one per application, shared by the
+    stream views, so each reads the tables one stream run maintains."""
+    return output or workspace.output_path(spark, data_dir, f"stream-{spark.sparkContext.applicationId}")
+
+
+def run_monitor_stream(spark: SparkSession, data_dir: str, output: str | None = None,
+                       params: DetectorParams = DEFAULT_PARAMS, max_files_per_trigger: int | None = None,
+                       source: str | None = None) -> str:
+    """Process every observation landed so far as a stream and return the state folder.
+
+    ``source`` defaults to the landing folder's observations; a rerun with the same
+    ``output`` resumes from its checkpoint.
+    """
+    root = _stream_root(spark, data_dir, output)
+    monitor_stream.run(
+        spark,
+        source or tables.table_path(data_dir, "observations"),
+        root,
+        tables.read_catalog(spark, data_dir),
+        tables.read_areas(spark, data_dir),
+        params,
+        max_files_per_trigger,
+    )
+    return root
+
+
+def streaming_refresh(spark: SparkSession, data_dir: str, output: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the monitor table current from the observation stream; returns the table."""
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    return monitor_stream.monitor_table(spark, root)
+
+
+def streaming_latest_panel(spark: SparkSession, data_dir: str, output: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The newest-vintage panel maintained from the stream by upserting each batch."""
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    return monitor_stream.panel_table(spark, root)
+
+
+def streaming_quarantine(spark: SparkSession, data_dir: str, output: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bad observation rows diverted from the stream, each exactly once."""
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    return monitor_stream.quarantine_table(spark, root)
+
+
+def streaming_crisis_alerts(spark: SparkSession, data_dir: str, output: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Alerts for months a stream batch made a new crisis or retracted, with the batch id."""
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    return monitor_stream.alerts_table(spark, root)
+
+
+def landing_volume_daily(spark: SparkSession, data_dir: str, output: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed rows and distinct areas per UTC landing day and indicator, from the stream."""
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    return monitor_stream.landing_volume(spark, root)
+
+
+def streaming_world_map(spark: SparkSession, data_dir: str, output: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """The December map frames kept current while observations stream in."""
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    return monitor_stream.world_map_table(spark, root)

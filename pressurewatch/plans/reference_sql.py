@@ -397,3 +397,10 @@ PCT_CHANGE_SQL = _indicator_window_sql("lag(value) OVER w", "prev_value").replac
     "\nFROM clean\n", ",\n       " + _change("value", "lag(value) OVER w") + " AS pct_change\nFROM clean\n")
 ROLLING_APPLY_SQL = _indicator_window_sql(
     "quantile_cont(value, 0.5) OVER (w ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)", "rolling_median")
+
+
+LANDING_VOLUME_DAILY_SQL = """
+SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, indicator, count(*) AS rows,
+       count(DISTINCT iso2c) AS areas
+FROM observations
+GROUP BY 1, 2"""

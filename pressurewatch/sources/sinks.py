@@ -67,3 +67,11 @@ def read_csv_export(spark: SparkSession, path: str, labels: dict[str, str]) -> D
     )
     back = {label: name for name, label in labels.items()}
     return raw.select(*[raw[f"`{c}`"].alias(back.get(c, c)) for c in raw.columns])
+
+
+def path_exists(spark: SparkSession, path: str, marker: str | None = None) -> bool:
+    """Whether ``path`` (or ``path/marker``) exists, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{marker}" if marker else path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(target))
