@@ -450,6 +450,12 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# The sweep's stages are unions of many small, CPU-bound window branches; adaptive
+# coalescing would merge their shuffle partitions into a few tasks, so it is off
+# for this job (adaptive execution itself stays on).
+SWEEP_SETTINGS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
 def parameter_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the detector once per valid scenario in one job; invalid scenarios are
     reported (logged and written beside the sweep) and skipped.  The sweep table
@@ -461,10 +467,11 @@ def parameter_sweep(spark: SparkSession, data_dir: str, output: str | None = Non
     sinks.write_table(invalid, _sibling(out, "invalid_scenarios"))
     for row in invalid.collect():
         _log.warning("skipping scenario %r: invalid %s", row["scenario"], row["reason"])
-    stages = _Stages(_sibling(out, "stages"))
-    result = sweep_plans.parameter_sweep(stages(panel(spark, data_dir)), tables.read_areas(spark, data_dir),
-                                         runs, materialize=stages)
-    sinks.write_table(result, out, partition_by=["scenario"])
+    with workspace.session_settings(spark, SWEEP_SETTINGS):
+        stages = _Stages(_sibling(out, "stages"))
+        result = sweep_plans.parameter_sweep(stages(panel(spark, data_dir)), tables.read_areas(spark, data_dir),
+                                             runs, materialize=stages)
+        sinks.write_table(result, out, partition_by=["scenario"])
     back = spark.read.schema(SWEEP_SCHEMA).parquet(out)
     return back.select("scenario", *[f.name for f in schemas.MONITOR.fields])
 

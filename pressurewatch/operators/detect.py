@@ -81,23 +81,33 @@ def pressure_index(panel: DataFrame, sd_w: int, start: int | Column, keys: Seque
     return df.withColumn("erpi", nan_to_null(F.col("e_chg") - weight * F.col("fx_chg")))
 
 
-def crisis_trigger(df: DataFrame, erpi_w: int, eta: float | Column, keys: Sequence[str] = KEYS,
-                   order: Sequence[str] = ORDER) -> DataFrame:
-    """Rolling mean and sd of erpi over ``erpi_w`` rows and ``trigger = mean + eta * sd``.
+def erpi_statistics(df: DataFrame, erpi_w: int, keys: Sequence[str] = KEYS,
+                    order: Sequence[str] = ORDER) -> DataFrame:
+    """Rolling mean and sample sd of erpi over ``erpi_w`` surviving rows.
 
     Infinite values make the sd undefined (null); the mean stays infinite when all
     infinite values in the window share a sign and is null otherwise.
     """
-    df = df.withColumns(
+    return df.withColumns(
         {
             "erpi_mean": W.rolling_mean("erpi", erpi_w, keys, order),
             "erpi_sd": W.rolling_sd("erpi", erpi_w, keys, order),
         }
     )
+
+
+def trigger_level(df: DataFrame, eta: float | Column) -> DataFrame:
+    """``trigger = erpi_mean + eta * erpi_sd``, null when either is null."""
     eta_col = eta if isinstance(eta, Column) else F.lit(float(eta))
     return df.withColumn("trigger", nan_to_null(F.col("erpi_mean") + eta_col * F.col("erpi_sd")))
 
 
+def crisis_trigger(df: DataFrame, erpi_w: int, eta: float | Column, keys: Sequence[str] = KEYS,
+                   order: Sequence[str] = ORDER) -> DataFrame:
+    """Rolling statistics of erpi over ``erpi_w`` rows and ``trigger = mean + eta * sd``."""
+    return trigger_level(erpi_statistics(df, erpi_w, keys, order), eta)
+
+
 def crisis_candidates(df: DataFrame, delta: float | Column) -> DataFrame:
     """``above_trigger`` (null when unknown) and ``candidate`` (unknown counts as 0)."""
     above = F.col("erpi") > F.col("trigger")
