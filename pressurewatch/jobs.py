@@ -519,8 +519,10 @@ def revision_impact(spark: SparkSession, data_dir: str, params: DetectorParams =
     good = panel_src.scoped_good_rows(obs, codes)
     areas = tables.read_areas(spark, data_dir)
     key = ["code", "year", "month"]
-    latest = monitor_plans.crisis_detection(panel_src.panel_from_good_rows(good, codes), areas, params)
-    first = monitor_plans.crisis_detection(panel_src.panel_from_good_rows(good, codes, oldest=True), areas, params)
+    both = panel_src.panel_both_vintages(good, codes)
+    latest = monitor_plans.crisis_detection(both.select(*key, "e", "fx"), areas, params)
+    first_panel = both.select(*key, F.col("e_first").alias("e"), F.col("fx_first").alias("fx"))
+    first = monitor_plans.crisis_detection(first_panel, areas, params)
     joined = first.select(*key, F.col("cc").alias("cc_first")).join(
         latest.select(*key, F.col("cc").alias("cc_latest")), key, "full_outer")
     return joined.filter(~F.col("cc_first").eqNullSafe(F.col("cc_latest"))).select(*key, "cc_first", "cc_latest")

@@ -226,36 +226,56 @@ def unknown_area_codes(observations: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def data_quality_report(observations: DataFrame) -> DataFrame:
-    """Problem counts per (indicator, freq) of the landed observations."""
-    checked = ingest.with_period(observations)
+    """Problem counts per (indicator, freq) of the landed observations.
+
+    One scan: rows are first grouped by all their columns with a copy count
+    (partial aggregation collapses exact repeats on the map side); every counter
+    is then a sum over those distinct rows, and the superseded count uses the
+    same shuffle output (Spark reuses the exchange).
+    """
+    copies = observations.groupBy(*ingest.OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    checked = ingest.with_period(copies)
     is_m = F.col("freq") == "M"
+    n = F.col("_n")
+
+    def total(cond):
+        return F.sum(F.when(cond, n).otherwise(F.lit(0)))
+
     totals = checked.groupBy("indicator", "freq").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("iso2c").isNull() | (F.col("iso2c") == "")).alias("missing_code"),
-        F.count_if(is_m & (F.col("reason") == "bad_period")).alias("bad_period"),
-        F.count_if(F.col("value").isNull()).alias("null_values"),
-        F.count_if(F.isnan("value")).alias("nan_values"),
-        F.count_if(F.col("value") == 0).alias("zero_values"),
+        F.sum(n).alias("rows"),
+        F.count(F.lit(1)).alias("_distinct"),
+        total(F.col("iso2c").isNull() | (F.col("iso2c") == "")).alias("missing_code"),
+        total(is_m & (F.col("reason") == "bad_period")).alias("bad_period"),
+        total(F.col("value").isNull()).alias("null_values"),
+        total(F.isnan("value")).alias("nan_values"),
+        total(F.col("value") == 0).alias("zero_values"),
     )
-    distinct_rows = observations.distinct().groupBy("indicator", "freq").agg(F.count(F.lit(1)).alias("_distinct"))
-    good = checked.filter(is_m & F.col("reason").isNull())
-    per_revision = good.groupBy(*SERIES_KEY, "revision").agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_revision.groupBy(*SERIES_KEY).agg(
-        (F.sum("_n") - F.max_by("_n", "revision")).alias("_superseded"))
-    superseded = per_key.groupBy("indicator").agg(F.sum("_superseded").alias("superseded")).withColumn(
-        "freq", F.lit("M"))
-    keys = ["indicator", "freq"]
-    out = totals.join(distinct_rows, keys, "left").join(superseded, keys, "left")
+    # The good-row condition sits inside the aggregates rather than in a filter, so
+    # this branch reads the same grouped rows as the totals (one scan, one shuffle).
+    good = is_m & F.col("reason").isNull()
+    per_revision = checked.groupBy("freq", *SERIES_KEY, "revision").agg(
+        F.sum(F.when(good, n)).alias("_n"))
+    good_rev = F.when(F.col("_n").isNotNull(), F.col("revision"))
+    per_key = per_revision.groupBy("freq", *SERIES_KEY).agg(
+        (F.sum("_n") - F.max_by("_n", good_rev)).alias("_superseded"))
+    superseded = per_key.groupBy("indicator", "freq").agg(
+        F.coalesce(F.sum("_superseded"), F.lit(0)).alias("superseded"))
+    # Combined with a union and a final aggregation rather than a join: a join would
+    # add key filters to one branch and stop Spark from reusing the shared shuffle.
+    counters = ["rows", "_distinct", "missing_code", "bad_period", "null_values", "nan_values", "zero_values"]
+    zero = F.lit(0).cast("bigint")
+    both = totals.select("indicator", "freq", *[F.col(c).cast("bigint") for c in counters],
+                         zero.alias("superseded")).unionByName(
+        superseded.select("indicator", "freq", *[zero.alias(c) for c in counters],
+                          F.col("superseded").cast("bigint")))
+    out = both.groupBy("indicator", "freq").agg(*[F.sum(c).alias(c) for c in counters + ["superseded"]])
     return out.select(
-        *keys,
-        "rows",
-        (F.col("rows") - F.col("_distinct")).alias("copies"),
-        "missing_code",
-        "bad_period",
-        "null_values",
-        "nan_values",
-        "zero_values",
-        F.coalesce(F.col("superseded"), F.lit(0)).cast("bigint").alias("superseded"),
+        "indicator",
+        "freq",
+        F.col("rows").cast("bigint"),
+        (F.col("rows") - F.col("_distinct")).cast("bigint").alias("copies"),
+        *[F.col(c).cast("bigint").alias(c) for c in ("missing_code", "bad_period", "null_values", "nan_values",
+                                                      "zero_values", "superseded")],
     )
 
 

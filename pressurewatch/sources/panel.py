@@ -72,6 +72,22 @@ def panel_from_good_rows(good: DataFrame, codes: dict[str, list[str]], oldest: b
     )
 
 
+def panel_both_vintages(good: DataFrame, codes: dict[str, list[str]]) -> DataFrame:
+    """Newest (``e``, ``fx``) and first-published (``e_first``, ``fx_first``) values per
+    (code, year, month) in one aggregation, so both panels share one scan and shuffle."""
+    wanted = codes["e"] + codes["fx"]
+    return (
+        good.filter(F.col("indicator").isin(wanted))
+        .groupBy(F.col("iso2c").alias("code"), "year", "month")
+        .agg(
+            nan_to_null(_symbol_value(codes["e"])).alias("e"),
+            nan_to_null(_symbol_value(codes["fx"])).alias("fx"),
+            nan_to_null(_symbol_value(codes["e"], oldest=True)).alias("e_first"),
+            nan_to_null(_symbol_value(codes["fx"], oldest=True)).alias("fx_first"),
+        )
+    )
+
+
 def panel_from_clean(clean: DataFrame, codes: dict[str, list[str]]) -> DataFrame:
     """Panel from an already deduplicated clean table."""
     return panel_from_good_rows(clean, codes)
