@@ -9,7 +9,7 @@ explicitly here, because DuckDB's sample sd rejects infinite input.
 from __future__ import annotations
 
 from pressurewatch.params import BASELINE_PARAMS, DEFAULT_PARAMS, DetectorParams
-from pressurewatch.sources.reference_sql import PANEL_CTES, sql_is_finite, sql_is_nan
+from pressurewatch.sources.reference_sql import PANEL_CTES, clean_cte, panel_cte, sql_is_finite, sql_is_nan
 
 
 def _change(x: str, prev: str) -> str:
@@ -63,27 +63,27 @@ def _index_ctes(p: DetectorParams, source: str = "panel", pre: str = "") -> str:
 )"""
 
 
-def _detector_ctes(p: DetectorParams, source: str = "panel") -> str:
-    """CTEs up to ``detected``: the interactive detector keyed by observation code."""
+def _detector_ctes(p: DetectorParams, source: str = "panel", pre: str = "") -> str:
+    """CTEs up to ``{pre}detected``: the interactive detector keyed by observation code."""
     a = p.acc_stress
-    return _index_ctes(p, source) + f""",
-flags AS (
+    return _index_ctes(p, source, pre) + f""",
+{pre}flags AS (
     SELECT *, CASE WHEN erpi > trigger AND erpi > {float(p.delta)!r} THEN 1 ELSE 0 END AS candidate
-    FROM trig
+    FROM {pre}trig
 ),
-cool AS (
+{pre}cool AS (
     SELECT *,
         sum(candidate) OVER (PARTITION BY code ORDER BY year, month
                              ROWS BETWEEN {a - 1} PRECEDING AND CURRENT ROW) AS acc_above_cc,
         sum(candidate) OVER (PARTITION BY code ORDER BY year, month
                              ROWS BETWEEN {a} PRECEDING AND 1 PRECEDING) AS quiet_sum
-    FROM flags
+    FROM {pre}flags
 ),
-crisis AS (SELECT *, CASE WHEN candidate = 1 AND quiet_sum = 0 THEN 1 ELSE 0 END AS cc FROM cool),
-detected AS (
+{pre}crisis AS (SELECT *, CASE WHEN candidate = 1 AND quiet_sum = 0 THEN 1 ELSE 0 END AS cc FROM {pre}cool),
+{pre}detected AS (
     SELECT *,
         sum(cc) OVER (PARTITION BY code ORDER BY year, month ROWS UNBOUNDED PRECEDING) AS acc_cc
-    FROM crisis
+    FROM {pre}crisis
 )"""
 
 
@@ -108,12 +108,13 @@ MONITOR_SELECT = """
     CASE WHEN d.fx_sd = 0 THEN NULL ELSE (d.fx - d.fx_mean) / d.fx_sd END AS std_fx"""
 
 
-def monitor_ctes(p: DetectorParams = DEFAULT_PARAMS, name: str = "monitor", panel_ctes: str = PANEL_CTES) -> str:
+def monitor_ctes(p: DetectorParams = DEFAULT_PARAMS, name: str = "monitor", panel_ctes: str = PANEL_CTES,
+                 source: str = "panel", pre: str = "") -> str:
     """All CTEs up to ``name``: the published monitor table for parameters ``p``."""
-    return panel_ctes + _detector_ctes(p) + f""",
+    return panel_ctes + _detector_ctes(p, source, pre) + f""",
 {name} AS (
     SELECT {MONITOR_SELECT}
-    FROM detected d JOIN areas a ON d.code = a.iso2c
+    FROM {pre}detected d JOIN areas a ON d.code = a.iso2c
     WHERE d.code <> 'AN' AND {_range_filter(p)}
 )"""
 
@@ -404,3 +405,30 @@ SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, indicator, count(*) AS r
        count(DISTINCT iso2c) AS areas
 FROM observations
 GROUP BY 1, 2"""
+
+
+REVISION_IMPACT_SQL = "WITH " + monitor_ctes() + "," + clean_cte("f_", newest=False) + "," + panel_cte("f_") \
+    + monitor_ctes(name="first_monitor", panel_ctes="", source="f_panel", pre="f_") + """
+SELECT coalesce(f.code, m.code) AS code, coalesce(f.year, m.year) AS year, coalesce(f.month, m.month) AS month,
+       f.cc AS cc_first, m.cc AS cc_latest
+FROM first_monitor f FULL OUTER JOIN monitor m ON f.code = m.code AND f.year = m.year AND f.month = m.month
+WHERE f.cc IS DISTINCT FROM m.cc"""
+
+ACCEPTED_CRISIS_COOLDOWN_SQL = "WITH RECURSIVE " + PANEL_CTES + _detector_ctes(_D) + f""",
+numbered AS (
+    SELECT code, year, month, CAST(candidate AS INTEGER) AS candidate,
+           row_number() OVER (PARTITION BY code ORDER BY year, month) AS rn
+    FROM detected
+),
+walk(code, rn, cc, last_rn) AS (
+    SELECT code, rn, candidate, CASE WHEN candidate = 1 THEN rn ELSE -1000000 END
+    FROM numbered WHERE rn = 1
+    UNION ALL
+    SELECT n.code, n.rn,
+           CASE WHEN n.candidate = 1 AND n.rn - w.last_rn > {_D.acc_stress} THEN 1 ELSE 0 END,
+           CASE WHEN n.candidate = 1 AND n.rn - w.last_rn > {_D.acc_stress} THEN n.rn ELSE w.last_rn END
+    FROM walk w JOIN numbered n ON n.code = w.code AND n.rn = w.rn + 1
+)
+SELECT n.code, n.year, n.month, n.candidate, CAST(w.cc AS INTEGER) AS cc,
+       CAST(sum(w.cc) OVER (PARTITION BY n.code ORDER BY n.rn ROWS UNBOUNDED PRECEDING) AS BIGINT) AS acc_cc
+FROM numbered n JOIN walk w ON n.code = w.code AND n.rn = w.rn"""

@@ -36,30 +36,42 @@ checked AS (
     FROM parsed
 )"""
 
-CLEAN_CTES = CHECKED_CTES + f""",
-clean AS (
+def clean_cte(pre: str = "", newest: bool = True) -> str:
+    """The clean rows: per key the highest revision (the lowest with newest=False)."""
+    direction = "DESC" if newest else "ASC"
+    return f"""
+{pre}clean AS (
     SELECT iso2c, year, month, indicator,
            CASE WHEN {sql_is_nan('value')} THEN NULL ELSE value END AS value, revision, loaded_at
     FROM checked
     WHERE reason IS NULL
-    QUALIFY row_number() OVER (PARTITION BY iso2c, year, month, indicator ORDER BY revision DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY iso2c, year, month, indicator ORDER BY revision {direction}) = 1
 )"""
 
-PANEL_CTES = CLEAN_CTES + f""",
+
+def panel_cte(pre: str = "") -> str:
+    return f"""
+{pre}panel AS (
+    SELECT c.iso2c AS code, c.year, c.month,
+           max(CASE WHEN k.symbol = 'e' THEN c.value END) AS e,
+           max(CASE WHEN k.symbol = 'fx' THEN c.value END) AS fx
+    FROM {pre}clean c JOIN codes k ON c.indicator = k.codes AND k.symbol IS NOT NULL
+    GROUP BY c.iso2c, c.year, c.month
+)"""
+
+
+CLEAN_CTES = CHECKED_CTES + "," + clean_cte()
+
+CODES_CTE = f"""
 codes AS (
     SELECT codes,
            CASE description WHEN '{INDICATOR_DESCRIPTIONS["e"]}' THEN 'e'
                             WHEN '{INDICATOR_DESCRIPTIONS["fx"]}' THEN 'fx' END AS symbol
     FROM indicator_catalog
-),
-panel AS (
-    SELECT c.iso2c AS code, c.year, c.month,
-           max(CASE WHEN k.symbol = 'e' THEN c.value END) AS e,
-           max(CASE WHEN k.symbol = 'fx' THEN c.value END) AS fx
-    FROM clean c JOIN codes k ON c.indicator = k.codes AND k.symbol IS NOT NULL
-    GROUP BY c.iso2c, c.year, c.month
 )"""
 
+PANEL_CTES = CLEAN_CTES + "," + CODES_CTE + "," + panel_cte()
+
 CLEAN_OBSERVATIONS_SQL = "WITH " + CLEAN_CTES + """
 SELECT iso2c, year, month, indicator, value, revision, loaded_at FROM clean"""
 

@@ -30,6 +30,8 @@ CASES = [
     ("revision_history", jobs.revision_history, source_sql.REVISION_HISTORY_SQL),
     ("pct_change", jobs.pct_change, plan_sql.PCT_CHANGE_SQL),
     ("series_max", jobs.series_max, plan_sql.SERIES_MAX_SQL),
+    ("revision_impact", jobs.revision_impact, plan_sql.REVISION_IMPACT_SQL),
+    ("accepted_crisis_cooldown", jobs.accepted_crisis_cooldown, plan_sql.ACCEPTED_CRISIS_COOLDOWN_SQL),
 ]
 
 
