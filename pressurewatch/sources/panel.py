@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressurewatch.functions import nan_to_null
+from pressurewatch.functions import nan_to_null, period_month, period_year
 from pressurewatch.sources import ingest
 
 # Exact catalog descriptions of the two indicators the detector uses, with the
@@ -110,3 +110,22 @@ def build_panel(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     wanted = codes["e"] + codes["fx"]
     scoped = observations.filter(F.col("indicator").isin(wanted) if wanted else F.lit(False))
     return panel_from_good_rows(ingest.good_monthly(scoped), codes)
+
+
+def normalize_panel(raw_wide: DataFrame, e_column: str = "ENDE_XDC_USD_RATE",
+                    fx_column: str = "RAFA_G_USD") -> DataFrame:
+    """A wide download (``iso2c, year_month`` and one column per indicator) as the panel.
+
+    Renames the area code to ``code`` and the two indicator columns to ``e`` and
+    ``fx``, parses the period and turns NaN into null.  Rows without a valid
+    year and month are dropped.
+    """
+    ym = F.col("year_month")
+    out = raw_wide.select(
+        F.col("iso2c").alias("code"),
+        period_year(ym).alias("year"),
+        period_month(ym).alias("month"),
+        nan_to_null(F.col(e_column).cast("double")).alias("e"),
+        nan_to_null(F.col(fx_column).cast("double")).alias("fx"),
+    )
+    return out.filter(F.col("year").isNotNull() & F.col("month").isNotNull())

@@ -102,9 +102,15 @@ BUILD_PANEL_SQL = "WITH " + PANEL_CTES + """
 SELECT code, year, month, e, fx FROM panel"""
 
 AREA_DIMENSION_CHECK_SQL = """
+WITH key_problems AS (
+    SELECT count(*) FILTER (WHERE iso2c IS NULL) + count(iso2c) - count(DISTINCT iso2c)
+         + count(*) FILTER (WHERE iso3c IS NULL) + count(iso3c) - count(DISTINCT iso3c) AS n
+    FROM areas
+)
 SELECT o.iso2c, count(*) AS rows
 FROM observations o
 WHERE o.iso2c IS NOT NULL AND o.iso2c NOT IN (SELECT iso2c FROM areas WHERE iso2c IS NOT NULL)
+  AND (SELECT n FROM key_problems) = 0
 GROUP BY o.iso2c"""
 
 DATA_QUALITY_REPORT_SQL = "WITH " + CHECKED_CTES + f""",

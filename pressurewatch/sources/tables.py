@@ -10,9 +10,13 @@ from __future__ import annotations
 
 import os
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressurewatch import schemas
+from pressurewatch.functions import period_year
 
 _SCHEMAS = {
     "observations": schemas.OBSERVATIONS,
@@ -49,3 +53,28 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scenarios")
+
+
+def scan_observations(spark: SparkSession, data_dir: str, indicators: Sequence[str] | None = None,
+                      areas: Sequence[str] | None = None, first_year: int | None = None,
+                      last_year: int | None = None, freq: str | None = "M") -> DataFrame:
+    """Landed observations restricted to indicators, area codes, a frequency and years.
+
+    The indicator, area and frequency conditions are plain comparisons on stored
+    columns, so they reach the Parquet scan; the year range is read from the
+    first four characters of the period text.
+    """
+    df = read_observations(spark, data_dir)
+    if freq is not None:
+        df = df.filter(F.col("freq") == freq)
+    if indicators is not None:
+        df = df.filter(F.col("indicator").isin(list(indicators)))
+    if areas is not None:
+        df = df.filter(F.col("iso2c").isin(list(areas)))
+    if first_year is not None or last_year is not None:
+        year = period_year(F.col("year_month"))
+        if first_year is not None:
+            df = df.filter(year >= first_year)
+        if last_year is not None:
+            df = df.filter(year <= last_year)
+    return df

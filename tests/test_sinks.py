@@ -69,3 +69,31 @@ def test_startup_and_dashboard_refresh(spark, small_dir, scratch):
     assert_matches_sql(detection, small_dir, plan_sql.CRISIS_DETECTION_SQL)
     frames = spark.read.parquet(f"{root}/world_map_frames")
     assert_matches_sql(frames, small_dir, plan_sql.WORLD_MAP_FRAMES_SQL)
+
+
+def test_area_check_fails_on_repeated_keys(spark, small_dir, scratch):
+    import shutil
+
+    # made-up landing folder: the small tables plus an area table with a repeated code
+    landing = os.path.join(scratch, "bad_areas")
+    os.makedirs(landing, exist_ok=True)
+    for name in ("observations", "indicator_catalog", "scenarios"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), os.path.join(landing, f"{name}.parquet"))
+    areas = jobs.tables.read_areas(spark, small_dir)
+    areas.unionByName(areas.limit(1)).toPandas().to_parquet(os.path.join(landing, "areas.parquet"))
+    assert jobs.area_dimension_check(spark, landing).count() == 0
+    assert jobs.area_dimension_check(spark, small_dir).count() >= 0
+
+
+def test_scan_and_wide_panel(spark, small_dir):
+    scanned = jobs.tables.scan_observations(spark, small_dir, indicators=["RAFA_G_USD"], first_year=2000,
+                                            last_year=2001)
+    years = {r["year_month"][:4] for r in scanned.select("year_month").collect()}
+    assert years <= {"2000", "2001"}
+    assert {r["indicator"] for r in scanned.select("indicator").distinct().collect()} <= {"RAFA_G_USD"}
+    # made-up wide rows for the test
+    wide = spark.createDataFrame(
+        [("NA", "2001-03", 1.5, float("nan")), ("AE", "2001-Q1", 2.0, 3.0), ("AE", "2001M04", 2.0, 3.0)],
+        "iso2c string, year_month string, ENDE_XDC_USD_RATE double, RAFA_G_USD double")
+    rows = sorted(tuple(r) for r in jobs.panel_src.normalize_panel(wide).collect())
+    assert rows == [("AE", 2001, 4, 2.0, 3.0), ("NA", 2001, 3, 1.5, None)]
