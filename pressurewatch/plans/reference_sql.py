@@ -9,7 +9,14 @@ explicitly here, because DuckDB's sample sd rejects infinite input.
 from __future__ import annotations
 
 from pressurewatch.params import BASELINE_PARAMS, DEFAULT_PARAMS, DetectorParams
-from pressurewatch.sources.reference_sql import PANEL_CTES, clean_cte, panel_cte, sql_is_finite, sql_is_nan
+from pressurewatch.sources.reference_sql import (
+    CLEAN_CTES,
+    PANEL_CTES,
+    clean_cte,
+    panel_cte,
+    sql_is_finite,
+    sql_is_nan,
+)
 
 
 def _change(x: str, prev: str) -> str:
@@ -372,8 +379,6 @@ SELECT scenario, reason IS NULL AS valid, reason FROM r"""
 
 
 def _indicator_window_sql(stat_sql: str, name: str) -> str:
-    from pressurewatch.sources.reference_sql import CLEAN_CTES
-
     return "WITH " + CLEAN_CTES + f"""
 SELECT iso2c, indicator, year, month, value, {stat_sql} AS {name}
 FROM clean
