@@ -437,3 +437,94 @@ walk(code, rn, cc, last_rn) AS (
 SELECT n.code, n.year, n.month, n.candidate, CAST(w.cc AS INTEGER) AS cc,
        CAST(sum(w.cc) OVER (PARTITION BY n.code ORDER BY n.rn ROWS UNBOUNDED PRECEDING) AS BIGINT) AS acc_cc
 FROM numbered n JOIN walk w ON n.code = w.code AND n.rn = w.rn"""
+
+
+# ----------------------------------------------------------------------------
+# Parameter sweep: one detector per valid scenario, frames sized by the row's
+# scenario settings (DuckDB accepts per-row frame offsets).
+# ----------------------------------------------------------------------------
+
+SWEEP_CTES = PANEL_CTES + f""",
+grid AS (
+    SELECT s.* FROM scenarios s
+    WHERE s.scenario IN (SELECT scenario FROM ({SCENARIO_VALIDATION_SQL}) v WHERE v.valid)
+),
+s_base AS (
+    SELECT g.scenario, g.sd_w, g.erpi_w, g.eta, g.acc_stress, g.delta, g.range_from, g.range_to, p.*
+    FROM panel p JOIN grid g ON p.year > g.start
+),
+s_lvl AS (
+    SELECT *,
+        avg(e) OVER (w ROWS BETWEEN sd_w - 1 PRECEDING AND CURRENT ROW) AS e_mean,
+        avg(fx) OVER (w ROWS BETWEEN sd_w - 1 PRECEDING AND CURRENT ROW) AS fx_mean,
+        stddev_samp(e) OVER (w ROWS BETWEEN sd_w - 1 PRECEDING AND CURRENT ROW) AS e_sd,
+        stddev_samp(fx) OVER (w ROWS BETWEEN sd_w - 1 PRECEDING AND CURRENT ROW) AS fx_sd,
+        lag(e) OVER w AS e_prev, lag(fx) OVER w AS fx_prev
+    FROM s_base
+    WINDOW w AS (PARTITION BY scenario, code ORDER BY year, month)
+),
+s_chg AS (SELECT *, {_change('e', 'e_prev')} AS e_chg, {_change('fx', 'fx_prev')} AS fx_chg FROM s_lvl),
+s_raw AS (
+    SELECT *, CASE WHEN fx_sd = 0 THEN NULL ELSE e_chg - (e_sd / fx_sd) * fx_chg END AS raw_erpi
+    FROM s_chg WHERE e_chg IS NOT NULL AND fx_chg IS NOT NULL
+),
+s_idx AS (SELECT *, CASE WHEN {sql_is_nan('raw_erpi')} THEN NULL ELSE raw_erpi END AS erpi FROM s_raw),
+s_st AS (
+    SELECT *,
+        count(*) FILTER (WHERE erpi = 'inf'::DOUBLE)
+            OVER (w ROWS BETWEEN erpi_w - 1 PRECEDING AND CURRENT ROW) AS n_pinf,
+        count(*) FILTER (WHERE erpi = '-inf'::DOUBLE)
+            OVER (w ROWS BETWEEN erpi_w - 1 PRECEDING AND CURRENT ROW) AS n_ninf,
+        avg(CASE WHEN NOT isinf(erpi) THEN erpi END)
+            OVER (w ROWS BETWEEN erpi_w - 1 PRECEDING AND CURRENT ROW) AS fin_mean,
+        stddev_samp(CASE WHEN NOT isinf(erpi) THEN erpi END)
+            OVER (w ROWS BETWEEN erpi_w - 1 PRECEDING AND CURRENT ROW) AS fin_sd
+    FROM s_idx
+    WINDOW w AS (PARTITION BY scenario, code ORDER BY year, month)
+),
+s_stats AS (
+    SELECT *,
+        CASE WHEN n_pinf > 0 AND n_ninf > 0 THEN NULL WHEN n_pinf > 0 THEN 'inf'::DOUBLE
+             WHEN n_ninf > 0 THEN '-inf'::DOUBLE ELSE fin_mean END AS erpi_mean,
+        CASE WHEN n_pinf + n_ninf > 0 THEN NULL ELSE fin_sd END AS erpi_sd
+    FROM s_st
+),
+s_trig AS (SELECT *, erpi_mean + eta * erpi_sd AS trigger FROM s_stats),
+s_flags AS (
+    SELECT *,
+        CASE WHEN erpi > trigger THEN 1 WHEN erpi <= trigger THEN 0 END AS above_trigger,
+        CASE WHEN erpi > trigger AND erpi > delta THEN 1 ELSE 0 END AS candidate
+    FROM s_trig
+),
+s_cool AS (
+    SELECT *,
+        sum(candidate) OVER (w ROWS BETWEEN acc_stress - 1 PRECEDING AND CURRENT ROW) AS acc_above_cc,
+        sum(candidate) OVER (w ROWS BETWEEN acc_stress PRECEDING AND 1 PRECEDING) AS quiet_sum
+    FROM s_flags
+    WINDOW w AS (PARTITION BY scenario, code ORDER BY year, month)
+),
+s_crisis AS (SELECT *, CASE WHEN candidate = 1 AND quiet_sum = 0 THEN 1 ELSE 0 END AS cc FROM s_cool),
+s_detected AS (
+    SELECT *, sum(cc) OVER (PARTITION BY scenario, code ORDER BY year, month ROWS UNBOUNDED PRECEDING) AS acc_cc
+    FROM s_crisis
+),
+sweep AS (
+    SELECT d.scenario, {MONITOR_SELECT}
+    FROM s_detected d JOIN areas a ON d.code = a.iso2c
+    WHERE d.code <> 'AN'
+      AND (d.range_from IS NULL OR d.year >= d.range_from)
+      AND (d.range_to IS NULL OR d.year <= d.range_to)
+)"""
+
+PARAMETER_SWEEP_SQL = "WITH " + SWEEP_CTES + "\nSELECT * FROM sweep"
+
+SWEEP_CRISIS_COUNTS_SQL = "WITH " + SWEEP_CTES + """
+SELECT g.scenario, count(s.code) AS rows, coalesce(CAST(sum(s.cc) AS BIGINT), 0) AS crises,
+       count(DISTINCT s.code) AS areas, count(DISTINCT CASE WHEN s.cc = 1 THEN s.code END) AS areas_with_crisis
+FROM grid g LEFT JOIN sweep s ON s.scenario = g.scenario
+GROUP BY g.scenario"""
+
+SWEEP_AGREEMENT_SQL = "WITH " + SWEEP_CTES + """
+SELECT code, year, month, count(*) AS scenarios, CAST(sum(cc) AS BIGINT) AS flagged,
+       sum(cc) / count(*) AS share
+FROM sweep GROUP BY code, year, month HAVING sum(cc) > 0"""

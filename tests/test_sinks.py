@@ -97,3 +97,8 @@ def test_scan_and_wide_panel(spark, small_dir):
         "iso2c string, year_month string, ENDE_XDC_USD_RATE double, RAFA_G_USD double")
     rows = sorted(tuple(r) for r in jobs.panel_src.normalize_panel(wide).collect())
     assert rows == [("AE", 2001, 4, 2.0, 3.0), ("NA", 2001, 3, 1.5, None)]
+
+
+def test_sweep_matches_reference_sql(spark, small_dir):
+    assert_matches_sql(jobs.parameter_sweep(spark, small_dir), small_dir, plan_sql.PARAMETER_SWEEP_SQL)
+    assert_matches_sql(jobs.sweep_agreement(spark, small_dir), small_dir, plan_sql.SWEEP_AGREEMENT_SQL)
