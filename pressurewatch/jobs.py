@@ -97,6 +97,7 @@ def panel_snapshot(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def pressure_index(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Level statistics, monthly changes and the exchange rate pressure index per area and month."""
     df = detect.pressure_index(panel(spark, data_dir), params.sd_w, params.start)
     return df.select("code", "year", "month", "e", "fx", "e_mean", "fx_mean", "e_sd", "fx_sd",
                      "e_chg", "fx_chg", "erpi")
@@ -108,11 +109,13 @@ def _triggered(spark, data_dir, params):
 
 
 def crisis_trigger(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Rolling mean and sd of the pressure index and the crisis trigger (mean + eta sd)."""
     return _triggered(spark, data_dir, params).select("code", "year", "month", "erpi", "erpi_mean", "erpi_sd",
                                                       "trigger")
 
 
 def crisis_candidates(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Months whose pressure index breaks both the trigger and the floor delta."""
     df = detect.crisis_candidates(_triggered(spark, data_dir, params), params.delta)
     return df.select("code", "year", "month", "erpi", "trigger", "above_trigger", "candidate")
 
@@ -123,11 +126,13 @@ def _cooled(spark, data_dir, params):
 
 
 def crisis_cooldown(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Candidates kept after a quiet period, and the running crisis count per area."""
     return _cooled(spark, data_dir, params).select("code", "year", "month", "candidate", "acc_above_cc", "cc",
                                                    "acc_cc")
 
 
 def crisis_markers(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Marker height and label of crisis months for the pressure chart."""
     df = detect.crisis_markers(_cooled(spark, data_dir, params))
     return df.select("code", "year", "month", "cc", "cc_plot", "acc_cc_plot")
 
@@ -260,16 +265,19 @@ def country_summary(spark: SparkSession, data_dir: str, country: str | None = No
 
 def pressure_series(spark: SparkSession, data_dir: str, country: str | None = None,
                     params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """One country's pressure index, trigger and crisis markers over time."""
     return views.pressure_series(_country_monitor(spark, data_dir, country, params))
 
 
 def exchange_rate_series(spark: SparkSession, data_dir: str, country: str | None = None,
                          params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """One country's exchange rate over the months that survive the detector."""
     return views.exchange_rate_series(_country_monitor(spark, data_dir, country, params))
 
 
 def reserves_series(spark: SparkSession, data_dir: str, country: str | None = None,
                     params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """One country's international reserves over the months that survive the detector."""
     return views.reserves_series(_country_monitor(spark, data_dir, country, params))
 
 
@@ -300,16 +308,19 @@ def crisis_calendar(spark: SparkSession, data_dir: str, params: DetectorParams =
 
 def crisis_counts_by_country(spark: SparkSession, data_dir: str,
                              params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per area: monitor rows, crises in the displayed years, first and last crisis."""
     return reports.crisis_counts_by_country(detection(spark, data_dir, params))
 
 
 def crisis_counts_by_continent_year(spark: SparkSession, data_dir: str,
                                     params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per continent and year: areas, crisis months and areas in crisis."""
     return reports.crisis_counts_by_continent_year(detection(spark, data_dir, params))
 
 
 def simultaneous_crises(spark: SparkSession, data_dir: str, k: int = 2,
                         params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Months in which at least ``k`` areas of one region enter a crisis together."""
     return reports.simultaneous_crises(detection(spark, data_dir, params), k)
 
 
@@ -321,25 +332,30 @@ def latest_pressure_status(spark: SparkSession, data_dir: str,
 
 def top_pressure_months(spark: SparkSession, data_dir: str, k: int = 5,
                         params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each area's ``k`` months of highest pressure."""
     return reports.top_pressure_months(detection(spark, data_dir, params), k)
 
 
 def crisis_free_spells(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each area's longest run of consecutive monitor rows without a crisis."""
     return reports.crisis_free_spells(detection(spark, data_dir, params))
 
 
 def year_end_by_continent(spark: SparkSession, data_dir: str,
                           params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """December map frames summarised per continent and year."""
     return reports.year_end_by_continent(detection(spark, data_dir, params))
 
 
 def erpi_quantiles_approx(spark: SparkSession, data_dir: str,
                           params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Approximate quantiles of the finite pressure index per continent."""
     return reports.erpi_quantiles_approx(detection(spark, data_dir, params))
 
 
 def country_summary_approx(spark: SparkSession, data_dir: str,
                            params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Every area's pressure index summary with approximate quartiles, in one pass."""
     return reports.country_summary_approx(detection(spark, data_dir, params))
 
 
@@ -349,10 +365,12 @@ def country_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel series' span, calendar gaps and missing values."""
     return reports.panel_coverage(panel(spark, data_dir))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar months missing inside each panel series."""
     return reports.calendar_gaps(panel(spark, data_dir))
 
 
@@ -372,14 +390,17 @@ def area_dimension_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problem counts per indicator and frequency of the landed observations."""
     return reports.data_quality_report(tables.read_observations(spark, data_dir))
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per revised monthly value: vintages and whether first and newest differ."""
     return reports.revision_history(tables.read_observations(spark, data_dir))
 
 
 def active_areas_per_month_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: clean non-null values (exact) and reporting areas (approximate)."""
     clean = ingest.clean_observations(tables.read_observations(spark, data_dir))
     return reports.active_areas_per_month_approx(clean)
 
@@ -398,31 +419,38 @@ def _clean(spark, data_dir):
 
 
 def rolling_mean(spark: SparkSession, data_dir: str, width: int = 12) -> DataFrame:
+    """Trailing mean over ``width`` rows of every clean indicator series."""
     return _clean(spark, data_dir).withColumn("rolling_mean",
                                               windows.rolling_mean("value", width, INDICATOR_SERIES))
 
 
 def rolling_sd(spark: SparkSession, data_dir: str, width: int = 12) -> DataFrame:
+    """Trailing sample standard deviation over ``width`` rows of every clean indicator series."""
     return _clean(spark, data_dir).withColumn("rolling_sd", windows.rolling_sd("value", width, INDICATOR_SERIES))
 
 
 def rolling_sum(spark: SparkSession, data_dir: str, width: int = 6) -> DataFrame:
+    """Trailing sum over ``width`` rows of every clean indicator series (0 when all missing)."""
     return _clean(spark, data_dir).withColumn("rolling_sum", windows.rolling_sum("value", width, INDICATOR_SERIES))
 
 
 def pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of every clean indicator series against its previous row."""
     return windows.pct_change(_clean(spark, data_dir), "value", "pct_change", INDICATOR_SERIES)
 
 
 def cumulative_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running total of every clean indicator series."""
     return _clean(spark, data_dir).withColumn("running_sum", windows.cumulative_sum("value", INDICATOR_SERIES))
 
 
 def series_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole-series maximum of every clean indicator series, blank if any value is missing."""
     return _clean(spark, data_dir).withColumn("series_max", windows.series_max("value", INDICATOR_SERIES))
 
 
 def rolling_zscore(spark: SparkSession, data_dir: str, width: int = 12) -> DataFrame:
+    """Every clean indicator value against its trailing mean and sd over ``width`` rows."""
     return _clean(spark, data_dir).withColumn("zscore", windows.rolling_zscore("value", width, INDICATOR_SERIES))
 
 
