@@ -45,3 +45,18 @@ def test_stream_in_batches_with_restart(spark, small_dir, scratch):
     assert_matches_sql(monitor_stream.quarantine_table(spark, root), small_dir,
                        source_sql.OBSERVATION_QUARANTINE_SQL)
     assert monitor_stream.alerts_table(spark, root).count() == alerts_before
+
+
+def test_alerts_net_to_final_crises(spark, small_dir, scratch):
+    source = os.path.join(scratch, "landing_alerts")
+    _split(os.path.join(small_dir, "observations.parquet"), source, 4)
+    root = os.path.join(scratch, "stream_alerts")
+    monitor_stream.run(spark, source, root, jobs.tables.read_catalog(spark, small_dir),
+                       jobs.tables.read_areas(spark, small_dir), max_files_per_trigger=1)
+    net = {}
+    for r in sorted(monitor_stream.alerts_table(spark, root).collect(), key=lambda r: r["batch_id"]):
+        key = (r["code"], r["date"])
+        net[key] = net.get(key, 0) + (1 if r["alert"] == "new" else -1)
+        assert 0 <= net[key] <= 1, "a month is announced twice or retracted before announced"
+    final = {(r["code"], r["date"]) for r in monitor_stream.monitor_table(spark, root).filter("cc = 1").collect()}
+    assert {k for k, v in net.items() if v == 1} == final
