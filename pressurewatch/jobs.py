@@ -725,3 +725,13 @@ def streaming_world_map(spark: SparkSession, data_dir: str, output: str | None =
     """The December map frames kept current while observations stream in."""
     root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
     return monitor_stream.world_map_table(spark, root)
+
+
+def crisis_episodes(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Episodes of consecutive months above the trigger, with span, peak and whether a crisis was declared."""
+    return reports.crisis_episodes(detection(spark, data_dir, params))
+
+
+def regional_pressure(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per region and month: reporting areas, mean finite pressure index and share above the trigger."""
+    return reports.regional_pressure(detection(spark, data_dir, params))

@@ -528,3 +528,22 @@ SWEEP_AGREEMENT_SQL = "WITH " + SWEEP_CTES + """
 SELECT code, year, month, count(*) AS scenarios, CAST(sum(cc) AS BIGINT) AS flagged,
        sum(cc) / count(*) AS share
 FROM sweep GROUP BY code, year, month HAVING sum(cc) > 0"""
+
+CRISIS_EPISODES_SQL = _MON + """,
+numbered AS (
+    SELECT *, coalesce(above_trigger, 0) = 1 AS breach,
+           row_number() OVER (PARTITION BY code ORDER BY year, month)
+           - row_number() OVER (PARTITION BY code, coalesce(above_trigger, 0) = 1 ORDER BY year, month) AS run
+    FROM monitor
+)
+SELECT code, any_value(country) AS country, min(date) AS start, max(date) AS "end", count(*) AS months,
+       max(erpi) AS peak_erpi, max(cc) = 1 AS declared
+FROM numbered WHERE breach
+GROUP BY code, run"""
+
+REGIONAL_PRESSURE_SQL = _MON + f"""
+SELECT region, date, count(*) AS areas,
+       avg(CASE WHEN {sql_is_finite('erpi')} THEN erpi END) AS mean_erpi,
+       CASE WHEN count(above_trigger) > 0
+            THEN count(*) FILTER (WHERE above_trigger = 1) / count(above_trigger) END AS share_above_trigger
+FROM monitor GROUP BY region, date"""

@@ -298,3 +298,46 @@ def active_areas_per_month_approx(clean: DataFrame, rsd: float = 0.01) -> DataFr
     present = clean.filter(F.col("value").isNotNull())
     return present.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("iso2c", rsd).alias("areas"))
+
+
+def crisis_episodes(monitor: DataFrame) -> DataFrame:
+    """Runs of consecutive monitor rows whose pressure index is above the trigger.
+
+    One row per area and run: first and last month, rows in the run, peak erpi and
+    whether the detector declared a crisis inside it.  The run number is the
+    difference between an area's row number and its row number among breach
+    rows (gaps and islands), so one window over the area's rows suffices.
+    """
+    w_all = Window.partitionBy("code").orderBy("year", "month")
+    w_breach = Window.partitionBy("code", "_breach").orderBy("year", "month")
+    marked = monitor.withColumn("_breach", F.coalesce(F.col("above_trigger"), F.lit(0)) == 1)
+    numbered = marked.withColumn("_run", F.row_number().over(w_all) - F.row_number().over(w_breach))
+    runs = numbered.filter(F.col("_breach")).groupBy("code", "_run").agg(
+        F.first("country").alias("country"),
+        F.min("date").alias("start"),
+        F.max("date").alias("end"),
+        F.count(F.lit(1)).alias("months"),
+        F.max("erpi").alias("peak_erpi"),
+        (F.max("cc") == 1).alias("declared"),
+    )
+    return runs.select("code", "country", "start", "end", "months", "peak_erpi", "declared")
+
+
+def regional_pressure(monitor: DataFrame) -> DataFrame:
+    """Per (region, month): reporting areas, mean finite pressure index, share above trigger.
+
+    A null region forms its own group.  The share counts areas whose index is
+    above the trigger among those where both are known.
+    """
+    finite = is_finite(F.col("erpi"))
+    known = F.col("above_trigger").isNotNull()
+    grouped = monitor.groupBy("region", "date").agg(
+        F.count(F.lit(1)).alias("areas"),
+        F.avg(F.when(finite, F.col("erpi"))).alias("mean_erpi"),
+        F.count_if(known).alias("_known"),
+        F.count_if(F.col("above_trigger") == 1).alias("_above"),
+    )
+    return grouped.select(
+        "region", "date", "areas", "mean_erpi",
+        F.when(F.col("_known") > 0, F.col("_above") / F.col("_known")).alias("share_above_trigger"),
+    )

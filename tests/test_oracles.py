@@ -32,6 +32,8 @@ CASES = [
     ("series_max", jobs.series_max, plan_sql.SERIES_MAX_SQL),
     ("revision_impact", jobs.revision_impact, plan_sql.REVISION_IMPACT_SQL),
     ("accepted_crisis_cooldown", jobs.accepted_crisis_cooldown, plan_sql.ACCEPTED_CRISIS_COOLDOWN_SQL),
+    ("crisis_episodes", jobs.crisis_episodes, plan_sql.CRISIS_EPISODES_SQL),
+    ("regional_pressure", jobs.regional_pressure, plan_sql.REGIONAL_PRESSURE_SQL),
 ]
 
 
