@@ -19,3 +19,11 @@ def test_detection_prunes_observation_columns(spark, small_dir):
     plan = _plan(jobs.detection(spark, small_dir))
     scan = [line for line in plan.splitlines() if "observations" in line and "ReadSchema" in line]
     assert scan and "loaded_at" not in scan[0]
+
+
+def test_single_country_filters_before_aggregation(spark, small_dir):
+    name = jobs.featured_country(spark, small_dir)
+    lines = _plan(jobs.single_country_detection(spark, small_dir, country=name)).splitlines()
+    semi = [i for i, line in enumerate(lines) if "LeftSemi" in line]
+    partial = [i for i, line in enumerate(lines) if "partial_max_by" in line]
+    assert semi and partial and min(semi) > max(partial), "the country restriction must precede the aggregation"
