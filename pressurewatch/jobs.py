@@ -578,7 +578,10 @@ def merge_into_monitor(spark: SparkSession, path: str, observations: DataFrame,
         return []
     scoped = observations.filter(maintenance.area_bucket("iso2c", buckets).isin(touched))
     rows = _bucketed_detection(spark, scoped, catalog, areas, params, buckets)
-    maintenance.write_buckets(rows, path, touched, schemas.MONITOR)
+    staging = f"{path.rstrip('/')}_merge_staging"
+    sinks.write_table(rows, staging)
+    staged = sinks.read_back(spark, staging, maintenance.with_bucket(schemas.MONITOR))
+    maintenance.write_buckets(staged, path, touched, schemas.MONITOR)
     return touched
 
 

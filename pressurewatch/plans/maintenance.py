@@ -31,8 +31,9 @@ def with_bucket(schema: StructType) -> StructType:
 def write_buckets(rows: DataFrame, path: str, touched: list[int], schema: StructType) -> None:
     """Replace the partitions ``touched`` of the bucketed table at ``path`` with ``rows``.
 
-    ``rows`` must hold every row of those buckets and the ``area_bucket`` column;
-    it should be materialised (checkpointed) when it was derived from ``path``.
+    ``rows`` must hold every row of those buckets and the ``area_bucket`` column.
+    It should be materialised (written to the shared folder and read back): it is
+    read twice, and it must not be derived from ``path`` itself.
     """
     spark = rows.sparkSession
     cols = [f.name for f in schema.fields] + [BUCKET]
