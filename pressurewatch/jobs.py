@@ -493,8 +493,9 @@ def parameter_sweep(spark: SparkSession, data_dir: str, output: str | None = Non
     out = output or workspace.output_path(spark, data_dir, "sweep")
     invalid = sweep_plans.invalid_scenarios(scenarios)
     sinks.write_table(invalid, _sibling(out, "invalid_scenarios"))
-    for row in invalid.collect():
-        _log.warning("skipping scenario %r: invalid %s", row["scenario"], row["reason"])
+    for row in invalid.limit(100).collect():
+        _log.warning("skipping scenario %r: invalid %s (all invalid scenarios are in %s)",
+                     row["scenario"], row["reason"], _sibling(out, "invalid_scenarios"))
     with workspace.session_settings(spark, SWEEP_SETTINGS):
         stages = _Stages(_sibling(out, "stages"))
         result = sweep_plans.parameter_sweep(stages(panel(spark, data_dir)), tables.read_areas(spark, data_dir),
