@@ -80,7 +80,10 @@ class MonitorStream:
         return table.filter(F.col(maintenance.BUCKET).isin(touched))
 
     def _stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        path = self.path(f"staging/{name}/batch_id={batch_id}")
+        """Materialise an intermediate of the current batch.  One folder per table is
+        reused by every batch (and by a replay), so staging does not grow with the
+        stream."""
+        path = self.path(f"staging/{name}")
         sinks.write_table(df, path)
         return sinks.read_back(df.sparkSession, path, df.schema)
 
