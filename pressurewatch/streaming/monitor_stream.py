@@ -79,7 +79,7 @@ class MonitorStream:
         table = maintenance.read_buckets(spark, path, schema)
         return table.filter(F.col(maintenance.BUCKET).isin(touched))
 
-    def _stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
         """Materialise an intermediate of the current batch.  One folder per table is
         reused by every batch (and by a replay), so staging does not grow with the
         stream."""
@@ -106,16 +106,16 @@ class MonitorStream:
         existing = self._read_buckets(spark, "clean", CLEAN_ROWS, touched).drop(maintenance.BUCKET)
         incoming = good.select(*[f.name for f in CLEAN_ROWS.fields])
         merged = ingest.newest_vintage(existing.unionByName(incoming)).withColumn(maintenance.BUCKET, bucket)
-        merged = self._stage(merged, "clean", batch_id)
+        merged = self._stage(merged, "clean")
         maintenance.write_buckets(merged, self.path("clean"), touched, CLEAN_ROWS)
 
         panel = panel_src.panel_from_clean(merged, self.codes)
         panel = panel.withColumn(maintenance.BUCKET, maintenance.area_bucket("code", self.buckets))
-        panel = self._stage(panel, "panel", batch_id)
+        panel = self._stage(panel, "panel")
         maintenance.write_buckets(panel, self.path("panel"), touched, schemas.PANEL)
 
         monitor = crisis_detection(panel, self.areas, self.params, keep=(maintenance.BUCKET,))
-        monitor = self._stage(monitor, "monitor", batch_id)
+        monitor = self._stage(monitor, "monitor")
         alerts_path = self.path(f"alerts/batch_id={batch_id}")
         if not sinks.path_exists(spark, alerts_path, "_SUCCESS"):
             before = self._read_buckets(spark, "monitor", schemas.MONITOR, touched)
