@@ -525,14 +525,16 @@ def _valid_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.filter(F.col("valid")).select("scenario")
 
 
-def sweep_crisis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_crisis_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Crises and affected countries found by each valid scenario."""
-    return sweep_plans.sweep_crisis_counts(parameter_sweep(spark, data_dir), _valid_names(spark, data_dir))
+    out = output or workspace.output_path(spark, data_dir, "sweep_for_counts")
+    return sweep_plans.sweep_crisis_counts(parameter_sweep(spark, data_dir, out), _valid_names(spark, data_dir))
 
 
-def sweep_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def sweep_agreement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many scenarios flag each crisis month, out of those that hold it."""
-    return sweep_plans.sweep_agreement(parameter_sweep(spark, data_dir))
+    out = output or workspace.output_path(spark, data_dir, "sweep_for_agreement")
+    return sweep_plans.sweep_agreement(parameter_sweep(spark, data_dir, out))
 
 
 # ----------------------------------------------------------------------------
@@ -662,21 +664,21 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, params: DetectorParams
 # ----------------------------------------------------------------------------
 
 
-def _stream_root(spark: SparkSession, data_dir: str, output: str | None) -> str:
-    """Default state folder of the stream jobs: one per application, shared by the
-    stream views, so each reads the tables one stream run maintains."""
-    return output or workspace.output_path(spark, data_dir, f"stream-{spark.sparkContext.applicationId}")
+def _stream_root(spark: SparkSession, data_dir: str, output: str | None, job: str = "stream") -> str:
+    """Default state folder of a stream job: one per application and job, so jobs never
+    share a checkpoint; pass the same ``output`` to resume a stream across runs."""
+    return output or workspace.output_path(spark, data_dir, f"{job}-{spark.sparkContext.applicationId}")
 
 
 def run_monitor_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                        params: DetectorParams = DEFAULT_PARAMS, max_files_per_trigger: int | None = None,
-                       source: str | None = None) -> str:
+                       source: str | None = None, job: str = "stream") -> str:
     """Process every observation landed so far as a stream and return the state folder.
 
     ``source`` defaults to the landing folder's observations; a rerun with the same
     ``output`` resumes from its checkpoint.
     """
-    root = _stream_root(spark, data_dir, output)
+    root = _stream_root(spark, data_dir, output, job)
     monitor_stream.run(
         spark,
         source or tables.table_path(data_dir, "observations"),
@@ -692,42 +694,48 @@ def run_monitor_stream(spark: SparkSession, data_dir: str, output: str | None =
 def streaming_refresh(spark: SparkSession, data_dir: str, output: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the monitor table current from the observation stream; returns the table."""
-    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger,
+                              job="streaming_refresh")
     return monitor_stream.monitor_table(spark, root)
 
 
 def streaming_latest_panel(spark: SparkSession, data_dir: str, output: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """The newest-vintage panel maintained from the stream by upserting each batch."""
-    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger,
+                              job="streaming_latest_panel")
     return monitor_stream.panel_table(spark, root)
 
 
 def streaming_quarantine(spark: SparkSession, data_dir: str, output: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Bad observation rows diverted from the stream, each exactly once."""
-    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger,
+                              job="streaming_quarantine")
     return monitor_stream.quarantine_table(spark, root)
 
 
 def streaming_crisis_alerts(spark: SparkSession, data_dir: str, output: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for months a stream batch made a new crisis or retracted, with the batch id."""
-    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger,
+                              job="streaming_crisis_alerts")
     return monitor_stream.alerts_table(spark, root)
 
 
 def landing_volume_daily(spark: SparkSession, data_dir: str, output: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed rows and distinct areas per UTC landing day and indicator, from the stream."""
-    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger,
+                              job="landing_volume_daily")
     return monitor_stream.landing_volume(spark, root)
 
 
 def streaming_world_map(spark: SparkSession, data_dir: str, output: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """The December map frames kept current while observations stream in."""
-    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger)
+    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger,
+                              job="streaming_world_map")
     return monitor_stream.world_map_table(spark, root)
 
 
