@@ -15,7 +15,10 @@ def sql_is_nan(x: str) -> str:
 
 
 def sql_is_finite(x: str) -> str:
-    return f"({x} IS NOT NULL AND lower(CAST({x} AS VARCHAR)) NOT LIKE '%nan' AND lower(CAST({x} AS VARCHAR)) NOT LIKE '%inf')"
+    """A number that is neither null, NaN nor infinite (tested on the text form, as above)."""
+    text = f"lower(CAST({x} AS VARCHAR))"
+    return f"({x} IS NOT NULL AND {text} NOT LIKE '%nan' AND {text} NOT LIKE '%inf')"
+
 
 # Monthly rows with parsed periods and the rejection reason.
 CHECKED_CTES = """
