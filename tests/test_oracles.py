@@ -33,6 +33,21 @@ CASES = [
     ("revision_impact", jobs.revision_impact, plan_sql.REVISION_IMPACT_SQL),
     ("accepted_crisis_cooldown", jobs.accepted_crisis_cooldown, plan_sql.ACCEPTED_CRISIS_COOLDOWN_SQL),
     ("crisis_episodes", jobs.crisis_episodes, plan_sql.CRISIS_EPISODES_SQL),
+    ("world_map_frames", jobs.world_map_frames, plan_sql.WORLD_MAP_FRAMES_SQL),
+    ("export_world_table_csv", jobs.export_world_table_csv, plan_sql.WORLD_TABLE_SQL),
+    ("country_table", jobs.country_table, plan_sql.COUNTRY_TABLE_SQL),
+    ("pressure_series", jobs.pressure_series, plan_sql.PRESSURE_SERIES_SQL),
+    ("crisis_calendar", jobs.crisis_calendar, plan_sql.CRISIS_CALENDAR_SQL),
+    ("crisis_counts_by_country", jobs.crisis_counts_by_country, plan_sql.CRISIS_COUNTS_BY_COUNTRY_SQL),
+    ("crisis_counts_by_continent_year", jobs.crisis_counts_by_continent_year,
+     plan_sql.CRISIS_COUNTS_BY_CONTINENT_YEAR_SQL),
+    ("simultaneous_crises", jobs.simultaneous_crises, plan_sql.SIMULTANEOUS_CRISES_SQL),
+    ("top_pressure_months", jobs.top_pressure_months, plan_sql.TOP_PRESSURE_MONTHS_SQL),
+    ("year_end_by_continent", jobs.year_end_by_continent, plan_sql.YEAR_END_BY_CONTINENT_SQL),
+    ("panel_coverage", jobs.panel_coverage, plan_sql.PANEL_COVERAGE_SQL),
+    ("area_dimension_check", jobs.area_dimension_check, source_sql.AREA_DIMENSION_CHECK_SQL),
+    ("rolling_zscore", jobs.rolling_zscore, plan_sql.ROLLING_ZSCORE_SQL),
+    ("rolling_apply", jobs.rolling_apply, plan_sql.ROLLING_APPLY_SQL),
     ("regional_pressure", jobs.regional_pressure, plan_sql.REGIONAL_PRESSURE_SQL),
 ]
 
