@@ -126,11 +126,17 @@ def crisis_cooldown(df: DataFrame, acc_stress: int, keys: Sequence[str] = KEYS,
     The quiet period looks at candidates, not at accepted crises, so a suppressed
     candidate still blocks later ones; the first row of a series never fires.
     ``acc_above_cc`` is the candidate count over the current and ``acc_stress - 1``
-    earlier rows; the previous row's value of it is the quiet-period count.
+    earlier rows; the quiet-period count is the candidate sum over the ``acc_stress``
+    rows before the current one (null, so not quiet, on a series' first row).
     """
-    df = df.withColumn("acc_above_cc", W.rolling_count_sum("candidate", acc_stress, keys, order))
-    quiet = W.lag_value("acc_above_cc", keys, order) == 0
-    df = df.withColumn("cc", flag_or_zero((F.col("candidate") == 1) & quiet))
+    before = W.series_window(keys, order).rowsBetween(-acc_stress, -1)
+    df = df.withColumns(
+        {
+            "acc_above_cc": W.rolling_count_sum("candidate", acc_stress, keys, order),
+            "_quiet": F.sum("candidate").over(before) == 0,
+        }
+    )
+    df = df.withColumn("cc", flag_or_zero((F.col("candidate") == 1) & F.col("_quiet"))).drop("_quiet")
     return df.withColumn("acc_cc", W.cumulative_sum("cc", keys, order).cast("bigint"))
 
 
