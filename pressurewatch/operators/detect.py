@@ -178,13 +178,16 @@ def baseline_cooldown(df: DataFrame, delta: float, acc_stress: int, keys: Sequen
     suppress later crises.  Its marker is the series' largest erpi plus 0.01,
     blank for a series with any missing erpi.
     """
-    df = df.withColumn(
-        "acc_above_trigger",
-        W.rolling_count_sum(F.coalesce(F.col("above_trigger"), F.lit(0)), acc_stress, keys, order),
+    breach = F.coalesce(F.col("above_trigger"), F.lit(0))
+    before = W.series_window(keys, order).rowsBetween(-acc_stress, -1)
+    df = df.withColumns(
+        {
+            "acc_above_trigger": W.rolling_count_sum(breach, acc_stress, keys, order),
+            "_quiet": F.sum(breach).over(before) == 0,
+        }
     )
-    quiet = W.lag_value("acc_above_trigger", keys, order) == 0
-    cc = flag_or_zero((F.col("erpi") > F.lit(float(delta))) & quiet & (F.col("above_trigger") == 1))
-    df = df.withColumn("cc", cc)
+    cc = flag_or_zero((F.col("erpi") > F.lit(float(delta))) & F.col("_quiet") & (F.col("above_trigger") == 1))
+    df = df.withColumn("cc", cc).drop("_quiet")
     df = df.withColumn("acc_cc", W.cumulative_sum("cc", keys, order).cast("bigint"))
     on = F.col("cc") == 1
     return df.withColumns(
