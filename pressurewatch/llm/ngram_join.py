@@ -12,8 +12,8 @@ nodes pass on counts and a spanning forest, never their pairs.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +26,13 @@ from pressurewatch.llm.shared import runs, staged
 
 TREES = 16
 DEPTH = 8
-WORD = re.compile(r"\w+")
 #: Texts compared with each other in one task at a time; larger trie nodes are split into pairs of blocks.
 BLOCK = 1024
-REMEMBERED_WORDS = 200_000
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(1, 2**63, TREES * DEPTH, np.uint64) | np.uint64(1)
 _TERMS = _RANDOM.integers(0, 2**63, TREES * DEPTH, np.uint64)
+_PLACES = _RANDOM.integers(1, 2**63, 64, np.uint64) | np.uint64(1)
 
 
 def prefix_length(threshold: float, recall: float) -> int:
@@ -44,40 +43,43 @@ def prefix_length(threshold: float, recall: float) -> int:
     return depth
 
 
-class Shingler:
-    """Hashes of the distinct word n-grams of texts."""
-
-    def __init__(self, n: int):
-        self.n, self.seen = n, {}
-
-    def words(self, text: str | None) -> np.ndarray:
-        seen, out = self.seen, []
-        for word in WORD.findall((text or "").lower()):
-            value = seen.get(word)
-            if value is None:
-                if len(seen) >= REMEMBERED_WORDS:
-                    seen.clear()
-                value = seen[word] = xxhash.xxh3_64_intdigest(word)
-            out.append(value)
-        return np.array(out, np.uint64)
-
-    def shingles(self, words: np.ndarray) -> np.ndarray:
-        """Sorted; a text of fewer than n words has one n-gram, of all its words."""
-        if not len(words):
-            return words
-        n = min(self.n, len(words))
-        mixed = np.zeros(len(words) - n + 1, np.uint64)
-        for i in range(n):
-            mixed = (mixed ^ words[i: len(words) - n + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
-        return np.unique(mixed)
-
-
-def signature(shingles: np.ndarray) -> np.ndarray:
+@lru_cache(maxsize=1)
+def _word_characters() -> np.ndarray:
+    """Whether each code point belongs to words: letters, digits and the underscore."""
+    return np.array([c == 95 or chr(c).isalnum() for c in range(0x110000)])
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word of the text, in order, whatever its case."""
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
+    inside = _word_characters()[codes]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    lengths = edges[1::2] - edges[::2]
+    if not len(lengths):
+        return np.zeros(0, np.uint64)
+    begins = np.cumsum(lengths) - lengths
+    place = np.arange(begins[-1] + lengths[-1]) - np.repeat(begins, lengths)
+    mixed = np.add.reduceat((codes[inside] + np.uint64(1)) * _PLACES[place & 63], begins)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def shingles(words: np.ndarray, n: int) -> np.ndarray:
+    """Sorted hashes of the distinct word n-grams; a text of fewer than n words has one, of all its words."""
+    if not len(words):
+        return words
+    n = min(n, len(words))
+    mixed = np.zeros(len(words) - n + 1, np.uint64)
+    for i in range(n):
+        mixed = (mixed ^ words[i: len(words) - n + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return np.unique(mixed)
+
+
+def signature(hashes: np.ndarray) -> np.ndarray:
     """TREES * DEPTH minima, 16 bits each."""
     least = np.full(TREES * DEPTH, np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(shingles), 512):
-        part = shingles[start: start + 512]
+    for start in range(0, len(hashes), 512):
+        part = hashes[start: start + 512]
         np.minimum(least, (_FACTORS[:, None] * part[None, :] + _TERMS[:, None]).min(axis=1), out=least)
     # The minima differ in their low bits; their high bits are all close to zero.
     return ((least * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48)).astype(np.uint16)
@@ -85,13 +87,12 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _signatures(n: int):
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(n)
         for batch in batches:
             keys, labels = [], []
             for value in batch.column("text"):
-                words = shingler.words(value.as_py())
+                words = word_hashes(value.as_py())
                 keys.append(xxhash.xxh3_128_digest(words.tobytes()))
-                labels.append(signature(shingler.shingles(words)).tobytes() if len(words) else None)
+                labels.append(signature(shingles(words, n)).tobytes() if len(words) else None)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(keys, pa.binary()), pa.array(labels, pa.binary())], ["id", "words", "labels"])
 
     return signed
@@ -115,7 +116,7 @@ def _first_meetings(node: pa.Table, depth: int) -> np.ndarray:
     In a node made of two parts of a larger one, only pairs across the parts count.
     """
     labels = np.frombuffer(b"".join(node.column("labels").to_pylist()), np.uint16).reshape(-1, TREES, DEPTH)
-    prefixes = np.ascontiguousarray(labels[:, :, :depth]).view(np.dtype((np.void, 2 * depth)))[..., 0]
+    prefixes = (labels[:, :, :depth] * _FACTORS[:depth]).sum(axis=2)
     tree = node.column("tree")[0].as_py()
     size = len(prefixes)
     pairs = np.triu(np.ones((size, size), bool), 1)
@@ -123,8 +124,7 @@ def _first_meetings(node: pa.Table, depth: int) -> np.ndarray:
         part = node.column("part").to_numpy()
         pairs &= part[:, None] != part[None, :]
     for earlier in range(tree):
-        _, codes = np.unique(prefixes[:, earlier], return_inverse=True)
-        pairs &= codes[:, None] != codes[None, :]
+        pairs &= prefixes[:, earlier, None] != prefixes[None, :, earlier]
     return pairs
 
 
@@ -132,9 +132,8 @@ def _verified(n: int, threshold: float, depth: int):
     """Per member of a node: its similar texts there, and the least id it is connected with."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(n)
         for node in runs(batches, "node"):
-            sets = [shingler.shingles(shingler.words(value.as_py())) for value in node.column("text")]
+            sets = [shingles(word_hashes(value.as_py()), n) for value in node.column("text")]
             similar = _similar(sets, threshold) & _first_meetings(node, depth)
             similar |= similar.T
             ids = node.column("id").to_numpy()

@@ -15,7 +15,10 @@ from __future__ import annotations
 import heapq
 import math
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +28,20 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Stands for a U+2581 of the text itself; no valid text holds a lone surrogate.
 LITERAL = "\ud800"
+_ROLL, _TOP = np.uint64(0x9E3779B97F4A7C15), np.uint64(44)
 _PARTS = re.compile(r"\n| *[^ \n]+| +")
 #: Parts remembered per Python worker; more are forgotten, not left out.
-REMEMBERED_PARTS = 100_000
-#: Parts beyond this length are searched but not remembered.
-REMEMBERED_LENGTH = 64
+REMEMBERED_PARTS = 250_000
+#: Longer parts are searched one by one.
+JOINT_LENGTH = 40
+TEXTS_AT_ONCE = 500
+
+
+def _rolled(piece: str) -> int:
+    value = 0
+    for character in piece:
+        value = (value + ord(character)) * int(_ROLL) % 2**64
+    return value
 
 
 class Vocabulary:
@@ -53,23 +65,59 @@ class Vocabulary:
         scores = {i: model.get_score(i) for i in usable}
         ranked = min(scores.values()) < -1000  # merge ranks
         total = math.log(math.log(len(scores)) + 0.58)
-        self.scores = {self.pieces[i]: (i, -math.log(2 + max(0.0, min(-s, len(scores)))) - total if ranked else s) for i, s in scores.items()}
-        self.longest = max(map(len, self.scores))
+        self.scores = {self.pieces[i]: ((i,), -math.log(2 + max(0.0, min(-s, len(scores)))) - total if ranked else s) for i, s in scores.items()}
+        #: Length of the longest piece by its first two characters.
+        self.reaches: dict[str, int] = {}
+        for piece in self.scores:
+            self.reaches[piece[:2]] = max(len(piece), self.reaches.get(piece[:2], 1))
         self.byte_score = min(s for _, s in self.scores.values()) - 1
+        self.longest = max(map(len, self.scores))
+        self.characters = {p for p in self.scores if len(p) == 1} - {SPACE} | {" "}
+        hashed = sorted((_rolled(p), i[0], score) for p, (i, score) in self.scores.items())
+        #: For looking up many substrings at once; the last entry only stops the search.
+        self.hashes = np.array([h for h, _, _ in hashed] + [2**64 - 1], np.uint64)
+        self.likely = np.zeros(1 << 20, bool)  # by the top 20 bits of a hash
+        self.likely[self.hashes[:-1] >> _TOP] = True
+        self.hash_ids = np.array([i for _, i, _ in hashed] + [0], np.int32)
+        self.hash_scores = np.array([s for _, _, s in hashed] + [-np.inf])
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in self.scores):
             raise ValueError("pieces that reach over a space or line break aren't supported")
 
-    def edges(self, text: str, start: int) -> Iterator[tuple[int, tuple[int, ...], float]]:
+    def covers(self, part: str) -> bool:
+        """Whether every character has a piece of its own."""
+        return self.characters.issuperset(part)
+
+    def edges(self, text: str, start: int) -> list[tuple[int, tuple[int, ...], float]]:
         """Pieces that begin at ``start``: (end, ids, score).  A literal U+2581 is always bytes."""
-        found = False
-        for end in range(start + 1, min(len(text), start + self.longest) + 1):
-            known = self.scores.get(text[start:end])
-            if known:
-                found |= end == start + 1
-                yield end, (known[0],), known[1]
-        if not found:
+        get = self.scores.get
+        longest = self.reaches.get(text[start: start + 2], 1)
+        found = [(end, *known) for end in range(start + 1, min(len(text), start + longest) + 1) if (known := get(text[start:end]))]
+        if not found or found[0][0] != start + 1:
             raw = text[start].encode("utf-8", "replace") if text[start] != LITERAL else SPACE.encode()
-            yield start + 1, tuple(self.bytes[b] for b in raw), self.byte_score * len(raw)
+            found.append((start + 1, tuple(self.bytes[b] for b in raw), self.byte_score * len(raw)))
+        return found
+
+
+def viterbi(text: str, vocabulary: Vocabulary) -> tuple[tuple[int, ...], float, float]:
+    """Ids and score of the best segmentation, and the score of the second best (-inf if there is none)."""
+    size = len(text)
+    best, second = [-math.inf] * (size + 1), [-math.inf] * (size + 1)
+    back: list[tuple[int, tuple[int, ...]]] = [(0, ())] * (size + 1)
+    best[0] = 0.0
+    for start in range(size):
+        here, next_best = best[start], second[start]
+        for end, ids, score in vocabulary.edges(text, start):
+            total = here + score
+            if total > best[end]:
+                second[end] = max(best[end], next_best + score)
+                best[end], back[end] = total, (start, ids)
+            elif total > second[end]:
+                second[end] = total
+    pieces, at = [], size
+    while at:
+        at, ids = back[at]
+        pieces.append(ids)
+    return tuple(i for ids in reversed(pieces) for i in ids), best[size], second[size]
 
 
 def nbest(text: str, n: int, vocabulary: Vocabulary) -> list[tuple[float, tuple[int, ...]]]:
@@ -80,18 +128,10 @@ def nbest(text: str, n: int, vocabulary: Vocabulary) -> list[tuple[float, tuple[
     size = len(text)
     reach = [0.0] + [-math.inf] * size
     into: list[list[tuple[int, tuple[int, ...], float]]] = [[] for _ in range(size + 1)]
-    back = [0] * (size + 1)
     for start in range(size):
         for end, ids, score in vocabulary.edges(text, start):
             into[end].append((start, ids, score))
-            if reach[start] + score > reach[end]:
-                reach[end], back[end] = reach[start] + score, len(into[end]) - 1
-    if n == 1:
-        ids, at = [], size
-        while at:
-            at, piece, _ = into[at][back[at]]
-            ids.append(piece)
-        return [(reach[size], tuple(i for piece in reversed(ids) for i in piece))]
+            reach[end] = max(reach[end], reach[start] + score)
     # -(score so far + best possible rest), order of arrival, pieces from here to the end, position, score so far
     agenda: list[tuple[float, int, tuple, int, float]] = [(-reach[size], 0, (), size, 0.0)]
     pushed = 0
@@ -111,43 +151,100 @@ def nbest(text: str, n: int, vocabulary: Vocabulary) -> list[tuple[float, tuple[
     return found
 
 
+def viterbi_together(parts: list[str], vocabulary: Vocabulary) -> list[tuple[bytes, float, float]]:
+    """``viterbi`` of many parts of one length whose characters all have pieces, as int32 bytes."""
+    count, size = len(parts), len(parts[0])
+    codes = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32).reshape(count, size).T.astype(np.uint64)
+    best, second = np.full((size + 1, count), -np.inf), np.full((size + 1, count), -np.inf)
+    piece, length = np.zeros((size + 1, count), np.int32), np.zeros((size + 1, count), np.int32)
+    best[0] = 0
+    for start in range(size):
+        rolled = np.zeros(count, np.uint64)
+        for end in range(start + 1, min(size, start + vocabulary.longest) + 1):
+            rolled = (rolled + codes[end - 1]) * _ROLL
+            hit = np.flatnonzero(vocabulary.likely[rolled >> _TOP])
+            found = np.searchsorted(vocabulary.hashes, rolled[hit])
+            known = vocabulary.hashes[found] == rolled[hit]
+            hit, found = hit[known], found[known]
+            score = vocabulary.hash_scores[found]
+            total, held = best[start, hit] + score, best[end, hit]
+            better = total > held
+            second[end, hit] = np.where(better, np.maximum(held, second[start, hit] + score), np.maximum(second[end, hit], total))
+            hit, found = hit[better], found[better]
+            best[end, hit], piece[end, hit], length[end, hit] = total[better], vocabulary.hash_ids[found], end - start
+    ids, used, at, rows = np.zeros((count, size), np.int32), np.zeros(count, np.int64), np.full(count, size), np.arange(count)
+    while len(rows):
+        used[rows] += 1
+        ids[rows, size - used[rows]] = piece[at[rows], rows]
+        at[rows] -= length[at[rows], rows]
+        rows = rows[at[rows] > 0]
+    raw, width = ids.tobytes(), 4 * size
+    return [(raw[(row + 1) * width - 4 * n: (row + 1) * width], score, score - other)
+            for row, (n, score, other) in enumerate(zip(used.tolist(), best[size].tolist(), second[size].tolist()))]
+
+
 class Encoder:
-    def __init__(self, vocabulary: Vocabulary, n: int):
-        self.vocabulary, self.n = vocabulary, n
-        self.seen: dict[str, tuple[bytes, float, float, list]] = {}
-
-    def part(self, part: str) -> tuple[bytes, float, float, list]:
-        """Best ids as bytes, their score, loss of the second best, and all of the part's list."""
-        found = nbest(part.replace(SPACE, LITERAL).replace(" ", SPACE), self.n, self.vocabulary)
-        lists = [(score, np.array(ids, np.int32).tobytes()) for score, ids in found]
-        entry = (lists[0][1], lists[0][0], lists[0][0] - lists[1][0] if len(lists) > 1 else math.inf, lists)
-        if len(part) <= REMEMBERED_LENGTH:
-            if len(self.seen) >= REMEMBERED_PARTS:
-                self.seen.clear()
-            self.seen[part] = entry
-        return entry
-
-    def encode(self, text: str | None) -> tuple[float, bytes, list[tuple[float, list[tuple[int, int, bytes]]]]]:
-        """Score and ids of the best segmentation of the whole text, then the others, best first.
+    """Remembers the best segmentation of frequent parts for as long as its Python worker lives."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.seen: dict[str, tuple[bytes, float, float]] = {}
+        self.lists = lru_cache(maxsize=20_000)(lambda part, n: nbest(_marked(part), n, vocabulary))
+
+    def learn(self, parts: set[str]) -> None:
+        """Best ids of new parts as bytes, their score, and what the second best choice loses against it."""
+        alike: dict[int, list[str]] = defaultdict(list)
+        for part in parts:
+            if len(part) <= JOINT_LENGTH and self.vocabulary.covers(part):
+                alike[len(part)].append(part)
+            else:
+                ids, score, second = viterbi(_marked(part), self.vocabulary)
+                self.seen[part] = (array("i", ids).tobytes(), score, score - second)
+        for group in alike.values():
+            self.seen.update(zip(group, viterbi_together([p.replace(" ", SPACE) for p in group], self.vocabulary)))
+
+    def encode(self, texts: list[str | None], n: int) -> list[tuple[float, bytes, list]]:
+        """Score and ids of each text's best segmentation, then n - 1 others, best first.
 
         Each other one is given by its score and its edits: start, length and new ids of the
         ranges in which it differs from the best.
         """
-        seen, fresh = self.seen, self.part
-        parts = [seen[p] if p in seen else fresh(p) for p in _PARTS.findall(" " + text if text else "")]
-        total, ids = sum(p[1] for p in parts), [p[0] for p in parts]
+        cut = [_PARTS.findall(" " + text) if text else [] for text in texts]
+        parts = set().union(*cut)
+        new = parts.difference(self.seen)
+        if len(self.seen) + len(new) > REMEMBERED_PARTS:
+            self.seen.clear()
+            new = parts
+        self.learn(new)
+        return [self._merged(parts, n) for parts in cut]
+
+    def _merged(self, parts: list[str], n: int) -> tuple[float, bytes, list[tuple[float, list[tuple[int, int, bytes]]]]]:
+        if not parts:
+            return 0.0, b"", []
+        ids, scores, losses = zip(*map(self.seen.__getitem__, parts))
+        total = math.fsum(scores)
         # Only the n - 1 parts that lose least by their second choice can differ among the best n.
-        losses = [p[2] for p in parts]
-        free = heapq.nsmallest(self.n - 1, range(len(parts)), key=losses.__getitem__)
+        free = heapq.nsmallest(n - 1, zip(losses, range(len(parts))))
+        choices = {i: self.lists(parts[i], n) for loss, i in free if loss < math.inf}
         best: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        for i in free:
-            choices = [(parts[i][1] - score, c) for c, (score, _) in enumerate(parts[i][3])]
-            best = heapq.nsmallest(self.n, ((lost + more, (*chosen, (i, c)) if c else chosen) for lost, chosen in best for more, c in choices))
+        for i, found in choices.items():
+            best = heapq.nsmallest(n, ((lost + found[0][0] - score, (*chosen, (i, c)) if c else chosen)
+                                       for lost, chosen in best for c, (score, _) in enumerate(found)))
         starts = {i: sum(map(len, ids[:i])) // 4 for i in {i for _, chosen in best for i, _ in chosen}}
-        others = [(total - lost, [(starts[i], len(ids[i]) // 4, parts[i][3][c][1]) for i, c in sorted(chosen)]) for lost, chosen in best[1:]]
+        others = [(total - lost, [(starts[i], len(ids[i]) // 4, array("i", choices[i][c][1]).tobytes()) for i, c in sorted(chosen)])
+                  for lost, chosen in best[1:]]
         return total, b"".join(ids), others
 
 
+def _marked(part: str) -> str:
+    return part.replace(SPACE, LITERAL).replace(" ", SPACE)
+
+
+@lru_cache(maxsize=1)
+def encoder(model_file: str) -> Encoder:
+    return Encoder(Vocabulary(model_file))
+
+
 def decode(ids: list[int] | np.ndarray, vocabulary: Vocabulary) -> str:
     """The text that was encoded; exact for every text."""
     out: list[bytes] = []
@@ -170,9 +267,10 @@ def encode_nbest(text: Column, model_file: str, n: int = 4) -> Column:
     @F.arrow_udf("struct<score: double, ids: array<int>, others: array<struct<score: double, edits: "
                  "array<struct<start: int, length: int, ids: array<int>>>>>>")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(model_file), n)
+        pieces = encoder(model_file)
         for column in columns:
-            found = [encoder.encode(value.as_py()) for value in column]
+            texts = column.to_pylist()
+            found = [f for i in range(0, len(texts), TEXTS_AT_ONCE) for f in pieces.encode(texts[i: i + TEXTS_AT_ONCE], n)]
             ends = np.concatenate([[0], np.cumsum([len(ids) // 4 for _, ids, _ in found])])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(f[1] for f in found), np.int32)))
             others = [[{"score": s, "edits": [{"start": a, "length": k, "ids": np.frombuffer(new, np.int32)} for a, k, new in edits]}
@@ -187,7 +285,7 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(model_file)
+        vocabulary = encoder(model_file).vocabulary
         for column in columns:
             yield pa.array([None if not value.is_valid else decode(value.values.to_numpy(), vocabulary) for value in column], pa.string())
 

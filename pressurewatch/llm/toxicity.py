@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -123,9 +124,16 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
     Near copies mostly share it.  Their common words would otherwise look like the mark of a label.
     """
-    words = F.split(F.lower("text"), r"\s+")
-    pairs = F.transform(words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))
-    return sample.withColumn("least_pair", F.array_min(pairs)).dropDuplicates(["least_pair"]).drop("least_pair")
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = []
+            for text in batch.column("text").to_pylist():
+                words = WORD.findall(text.lower())
+                keys.append(min((crc32(f"{a} {b}".encode()) for a, b in zip(words, words[1:])), default=0))
+            yield batch.append_column("least_pair", pa.array(keys, pa.int64()))
+
+    return sample.mapInArrow(keyed, "text string, label int, least_pair long").dropDuplicates(["least_pair"]).drop("least_pair")
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,7 +169,7 @@ def term_log_odds(counts: DataFrame, prior_share: float, min_odds: float, min_z:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", label: str = "toxic",
-                 per_class: int = 6000, prior_share: float = 0.05, min_odds: float = 2.0, min_z: float = 4.0,
+                 per_class: int = 6000, prior_share: float = 0.05, min_odds: float = 2.0, min_z: float = 3.0,
                  max_terms: int = 20_000, cost: float = 0.05) -> ToxicityModel:
     """Learn toxic words from a sample of at most 4 * ``per_class`` labelled documents.
 
@@ -210,12 +218,12 @@ def _calibrated(plain: ToxicityModel, sample: list) -> ToxicityModel:
     y = np.array([float(r.label) for r in sample])
     if not len(y) or y.min() == y.max():
         return ToxicityModel(plain.terms, plain.cost, decay, scale, 1.0, -5.0)
-    weights = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
+    weights = np.full(len(y), 1 / len(y))
     design, beta = np.stack([x, np.ones_like(x)], 1), np.zeros(2)
-    for _ in range(50):  # ridge-penalised Newton steps; both classes weigh the same
+    for _ in range(50):  # ridge-penalised Newton steps
         p = 1 / (1 + np.exp(-design @ beta))
-        gradient = design.T @ (weights * (p - y)) + 1e-3 * beta
-        hessian = (design * (weights * p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
+        gradient = design.T @ (weights * (p - y)) + 1e-4 * beta
+        hessian = (design * (weights * p * (1 - p))[:, None]).T @ design + 1e-4 * np.eye(2)
         beta -= np.linalg.solve(hessian, gradient)
     return ToxicityModel(plain.terms, plain.cost, decay, scale, float(beta[0]), float(beta[1]))
 
