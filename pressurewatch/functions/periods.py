@@ -9,7 +9,7 @@ unsigned integer, or a month outside 1-12, gives null.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UNSIGNED = "^[0-9]+$"
+_UNSIGNED = r"^[0-9]+\z"
 
 
 def _unsigned_int(part: Column) -> Column:

@@ -472,35 +472,31 @@ def _window_median(c):
 SWEEP_SCHEMA = StructType(schemas.MONITOR.fields + [StructField("scenario", StringType(), True)])
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable, survives executor loss)."""
-    workspace.ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # The sweep's stages are unions of many small, CPU-bound window branches; adaptive
 # coalescing would merge their shuffle partitions into a few tasks, so it is off
 # for this job (adaptive execution itself stays on).
 SWEEP_SETTINGS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def parameter_sweep(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the detector once per valid scenario in one job; invalid scenarios are
-    reported (logged and written beside the sweep) and skipped.  The sweep table
-    is written partitioned by scenario."""
-    scenarios = tables.read_scenarios(spark, data_dir)
-    runs = sweep_plans.valid_scenarios(scenarios)
+def _sweep_rows(spark: SparkSession, data_dir: str, stages: str) -> DataFrame:
+    """The sweep with its last stage still lazy: callers pay only for the columns they use."""
+    grid = sweep_plans.valid_scenarios(tables.read_scenarios(spark, data_dir))
+    staged = _Stages(stages)
+    return sweep_plans.parameter_sweep(staged(panel(spark, data_dir)), tables.read_areas(spark, data_dir), grid, materialize=staged)
+
+
+def parameter_sweep(spark: SparkSession, data_dir: str, output: str | None = None, files_per_scenario: int = 1) -> DataFrame:
+    """Run the detector once per valid scenario in one job; invalid scenarios are counted in
+    the log, written beside the sweep with their reasons, and skipped.  The sweep table is
+    written partitioned by scenario, with ``files_per_scenario`` files for each."""
     out = output or workspace.output_path(spark, data_dir, "sweep")
-    invalid = sweep_plans.invalid_scenarios(scenarios)
+    invalid = sweep_plans.invalid_scenarios(tables.read_scenarios(spark, data_dir))
     sinks.write_table(invalid, _sibling(out, "invalid_scenarios"))
-    for row in invalid.limit(100).collect():
-        _log.warning("skipping scenario %r: invalid %s (all invalid scenarios are in %s)",
-                     row["scenario"], row["reason"], _sibling(out, "invalid_scenarios"))
+    _log.warning("skipping %d invalid scenarios, listed in %s", invalid.count(), _sibling(out, "invalid_scenarios"))
     with workspace.session_settings(spark, SWEEP_SETTINGS):
-        stages = _Stages(_sibling(out, "stages"))
-        result = sweep_plans.parameter_sweep(stages(panel(spark, data_dir)), tables.read_areas(spark, data_dir),
-                                             runs, materialize=stages)
-        sinks.write_table(result, out, partition_by=["scenario"])
+        result = _sweep_rows(spark, data_dir, _sibling(out, "stages"))
+        part = F.pmod(F.xxhash64("code"), F.lit(files_per_scenario))
+        sinks.write_table(result.repartition("scenario", part), out, partition_by=["scenario"])
     back = spark.read.schema(SWEEP_SCHEMA).parquet(out)
     return back.select("scenario", *[f.name for f in schemas.MONITOR.fields])
 
@@ -528,13 +524,16 @@ def _valid_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def sweep_crisis_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Crises and affected countries found by each valid scenario."""
     out = output or workspace.output_path(spark, data_dir, "sweep_for_counts")
-    return sweep_plans.sweep_crisis_counts(parameter_sweep(spark, data_dir, out), _valid_names(spark, data_dir))
+    with workspace.session_settings(spark, SWEEP_SETTINGS):
+        rows = _sweep_rows(spark, data_dir, _sibling(out, "stages"))
+    return sweep_plans.sweep_crisis_counts(rows, _valid_names(spark, data_dir))
 
 
 def sweep_agreement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """How many scenarios flag each crisis month, out of those that hold it."""
     out = output or workspace.output_path(spark, data_dir, "sweep_for_agreement")
-    return sweep_plans.sweep_agreement(parameter_sweep(spark, data_dir, out))
+    with workspace.session_settings(spark, SWEEP_SETTINGS):
+        return sweep_plans.sweep_agreement(_sweep_rows(spark, data_dir, _sibling(out, "stages")))
 
 
 # ----------------------------------------------------------------------------
@@ -551,6 +550,7 @@ def revision_impact(spark: SparkSession, data_dir: str, params: DetectorParams =
     areas = tables.read_areas(spark, data_dir)
     key = ["code", "year", "month"]
     both = panel_src.panel_both_vintages(good, codes)
+    both = sinks.publish(both, workspace.output_path(spark, data_dir, "revision_panels"))  # one scan for both detectors
     latest = monitor_plans.crisis_detection(both.select(*key, "e", "fx"), areas, params)
     first_panel = both.select(*key, F.col("e_first").alias("e"), F.col("fx_first").alias("fx"))
     first = monitor_plans.crisis_detection(first_panel, areas, params)
@@ -598,11 +598,11 @@ def detection_upsert(spark: SparkSession, data_dir: str, split_at: str = "2026-0
     obs = tables.read_observations(spark, data_dir)
     catalog = tables.read_catalog(spark, data_dir)
     areas = tables.read_areas(spark, data_dir)
-    landed_us = F.unix_micros(F.col("loaded_at"))
+    cutoff = F.timestamp_micros(F.lit(cutoff_us))  # compared with the stored column, so the scan can skip row groups
     out = output or workspace.output_path(spark, data_dir, "monitor_upsert")
-    initial = _bucketed_detection(spark, obs.filter(landed_us < cutoff_us), catalog, areas, params, buckets)
+    initial = _bucketed_detection(spark, obs.filter(F.col("loaded_at") < cutoff), catalog, areas, params, buckets)
     initial.write.mode("overwrite").partitionBy(maintenance.BUCKET).parquet(out)
-    merge_into_monitor(spark, out, obs, obs.filter(landed_us >= cutoff_us), catalog, areas, params, buckets)
+    merge_into_monitor(spark, out, obs, obs.filter(F.col("loaded_at") >= cutoff), catalog, areas, params, buckets)
     return maintenance.read_buckets(spark, out, schemas.MONITOR).drop(maintenance.BUCKET)
 
 
@@ -672,7 +672,7 @@ def _stream_root(spark: SparkSession, data_dir: str, output: str | None, job: st
 
 def run_monitor_stream(spark: SparkSession, data_dir: str, output: str | None = None,
                        params: DetectorParams = DEFAULT_PARAMS, max_files_per_trigger: int | None = None,
-                       source: str | None = None, job: str = "stream") -> str:
+                       source: str | None = None, job: str = "stream", detect_crises: bool = True) -> str:
     """Process every observation landed so far as a stream and return the state folder.
 
     ``source`` defaults to the landing folder's observations; a rerun with the same
@@ -687,6 +687,7 @@ def run_monitor_stream(spark: SparkSession, data_dir: str, output: str | None =
         tables.read_areas(spark, data_dir),
         params,
         max_files_per_trigger,
+        detect_crises=detect_crises,
     )
     return root
 
@@ -711,7 +712,7 @@ def streaming_quarantine(spark: SparkSession, data_dir: str, output: str | None
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Bad observation rows diverted from the stream, each exactly once."""
     root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger,
-                              job="streaming_quarantine")
+                              job="streaming_quarantine", detect_crises=False)
     return monitor_stream.quarantine_table(spark, root)
 
 
@@ -727,7 +728,7 @@ def landing_volume_daily(spark: SparkSession, data_dir: str, output: str | None
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed rows and distinct areas per UTC landing day and indicator, from the stream."""
     root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger,
-                              job="landing_volume_daily")
+                              job="landing_volume_daily", detect_crises=False)
     return monitor_stream.landing_volume(spark, root)
 
 

@@ -69,16 +69,6 @@ def newest_vintage(good: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
-def oldest_vintage(good: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """As newest_vintage, but the lowest revision wins (first-published values)."""
-    keys = keys or SERIES_KEY
-    return good.groupBy(*keys).agg(
-        nan_to_null(F.min_by("value", "revision")).alias("value"),
-        F.min("revision").alias("revision"),
-        F.min_by("loaded_at", "revision").alias("loaded_at"),
-    )
-
-
 def clean_observations(observations: DataFrame) -> DataFrame:
     """The clean table: newest good vintage of every monthly (iso2c, year, month, indicator)."""
     return newest_vintage(good_monthly(observations)).select(*SERIES_KEY, "value", "revision", "loaded_at")

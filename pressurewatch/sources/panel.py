@@ -21,8 +21,6 @@ INDICATOR_DESCRIPTIONS = {
     "fx": "Total International Reserves, US Dollars (gold at 35 SDRs per ounce)",
 }
 
-MAX_MATCHED_INDICATORS = 1000
-
 
 def indicator_lookup(catalog: DataFrame) -> DataFrame:
     """Catalog rows whose description equals one of the two texts exactly, with their symbol."""
@@ -39,9 +37,7 @@ def resolve_indicator_codes(catalog: DataFrame) -> dict[str, list[str]]:
     The matched rows are a handful of catalog entries, so they are brought to the
     driver and used as literals: the observation scan then filters on them.
     """
-    rows = indicator_lookup(catalog).limit(MAX_MATCHED_INDICATORS + 1).collect()
-    if len(rows) > MAX_MATCHED_INDICATORS:
-        raise ValueError("indicator catalog matches too many codes")
+    rows = indicator_lookup(catalog).collect()
     codes: dict[str, list[str]] = {sym: [] for sym in INDICATOR_DESCRIPTIONS}
     for row in rows:
         codes[row["symbol"]].append(row["codes"])

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -50,6 +50,8 @@ def export_csv(table: DataFrame, path: str, labels: dict[str, str]) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -63,6 +65,9 @@ def read_csv_export(spark: SparkSession, path: str, labels: dict[str, str]) -> D
         .option("nullValue", "")
         .option("emptyValue", "")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
         .csv(path)
     )
     back = {label: name for name, label in labels.items()}

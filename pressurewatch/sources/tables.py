@@ -8,8 +8,6 @@ lets filters and column pruning reach the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pressurewatch import schemas
 from pressurewatch.functions import period_year
+from pressurewatch.sources.sinks import path_exists
 
 _SCHEMAS = {
     "observations": schemas.OBSERVATIONS,
@@ -28,11 +27,9 @@ _SCHEMAS = {
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of a landed table: ``<data_dir>/<name>.parquet`` or ``<data_dir>/<name>``."""
-    candidate = f"{data_dir.rstrip('/')}/{name}.parquet"
-    local = candidate[len("file:"):] if candidate.startswith("file:") else candidate
-    if "://" in candidate or os.path.exists(local):
-        return candidate
-    return f"{data_dir.rstrip('/')}/{name}"
+    folder = f"{data_dir.rstrip('/')}/{name}"
+    candidate = f"{folder}.parquet"
+    return candidate if path_exists(SparkSession.active(), candidate) else folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

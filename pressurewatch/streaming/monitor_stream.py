@@ -16,8 +16,8 @@ as a streaming aggregation.  Instead each micro-batch (``foreachBatch``):
 
 No watermark is used and nothing is dropped as late.  Every write of a batch
 replaces what an earlier attempt of the same batch wrote, and merges keep the
-newest revision, so replaying a batch or restarting from the checkpoint leads to
-the same tables.  Intermediate results are written to the shared folder before
+newest revision.  A replayed batch goes on from the merged rows that its first attempt
+wrote in full, so stopping at any point and restarting leads to the same tables.  Intermediate results are written to the shared folder before
 they replace the tables they were read from.
 """
 
@@ -62,12 +62,14 @@ class MonitorStream:
     """The micro-batch handler; ``root`` is a folder of the shared workspace."""
 
     def __init__(self, root: str, catalog: DataFrame, areas: DataFrame,
-                 params: DetectorParams = DEFAULT_PARAMS, buckets: int = maintenance.DEFAULT_BUCKETS):
+                 params: DetectorParams = DEFAULT_PARAMS, buckets: int = maintenance.DEFAULT_BUCKETS,
+                 detect_crises: bool = True):
         self.root = root.rstrip("/")
         self.codes = panel_src.resolve_indicator_codes(catalog)
         self.areas = areas
         self.params = params.validate()
         self.buckets = buckets
+        self.detect_crises = detect_crises
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -87,6 +89,19 @@ class MonitorStream:
         sinks.write_table(df, path)
         return sinks.read_back(df.sparkSession, path, df.schema)
 
+    def _merged_earlier(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The merged clean rows of this batch, if an earlier attempt wrote them in full.
+
+        That attempt may have stopped while replacing clean buckets, so those can't be merged again.
+        """
+        path = self.path("staging/clean")
+        if not sinks.path_exists(spark, path, "_SUCCESS"):
+            return None
+        schema = StructType([*maintenance.with_bucket(CLEAN_ROWS).fields, StructField("batch_id", LongType(), True)])
+        staged = sinks.read_back(spark, path, schema)
+        first = staged.select("batch_id").first()
+        return staged if first and first[0] == batch_id else None
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         landed_path = self.path(f"landed/batch_id={batch_id}")
@@ -97,16 +112,20 @@ class MonitorStream:
         volume = landed.groupBy(landing_day().alias("day"), "indicator", "iso2c").agg(F.count(F.lit(1)).alias("rows"))
         sinks.write_table(volume, self.path(f"volume/batch_id={batch_id}"))
 
+        if not self.detect_crises:
+            return
         good = panel_src.scoped_good_rows(landed, self.codes)
         touched = maintenance.touched_buckets(good.select("iso2c"), "iso2c", self.buckets)
         if not touched:
             return
         bucket = maintenance.area_bucket("iso2c", self.buckets)
 
-        existing = self._read_buckets(spark, "clean", CLEAN_ROWS, touched).drop(maintenance.BUCKET)
-        incoming = good.select(*[f.name for f in CLEAN_ROWS.fields])
-        merged = ingest.newest_vintage(existing.unionByName(incoming)).withColumn(maintenance.BUCKET, bucket)
-        merged = self._stage(merged, "clean")
+        merged = self._merged_earlier(spark, batch_id)
+        if merged is None:
+            existing = self._read_buckets(spark, "clean", CLEAN_ROWS, touched).drop(maintenance.BUCKET)
+            incoming = good.select(*[f.name for f in CLEAN_ROWS.fields])
+            merged = ingest.newest_vintage(existing.unionByName(incoming)).withColumn(maintenance.BUCKET, bucket)
+            merged = self._stage(merged.withColumn("batch_id", F.lit(batch_id).cast("long")), "clean")
         maintenance.write_buckets(merged, self.path("clean"), touched, CLEAN_ROWS)
 
         panel = panel_src.panel_from_clean(merged, self.codes)
@@ -156,9 +175,9 @@ def observation_stream(spark: SparkSession, source: str, max_files_per_trigger:
 
 def run(spark: SparkSession, source: str, root: str, catalog: DataFrame, areas: DataFrame,
         params: DetectorParams = DEFAULT_PARAMS, max_files_per_trigger: int | None = None,
-        buckets: int = maintenance.DEFAULT_BUCKETS) -> None:
+        buckets: int = maintenance.DEFAULT_BUCKETS, detect_crises: bool = True) -> None:
     """Process everything landed so far (``availableNow``), resuming from the checkpoint."""
-    handler = MonitorStream(root, catalog, areas, params, buckets)
+    handler = MonitorStream(root, catalog, areas, params, buckets, detect_crises)
     query = (
         observation_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(handler)

@@ -1,47 +1,24 @@
 """Where jobs write their tables.
 
 Jobs that publish tables write them below a shared folder that every executor
-can reach.  The folder is the cluster's ``spark.checkpoint.dir``; a local session
-without that setting gets a fresh private folder.  A cluster session without it
-is an error, because a machine-local folder would not survive the loss of an
-executor.
+can reach: the session's ``spark.checkpoint.dir``.  A session without it is an
+error, because a machine-local folder would not survive the loss of an executor.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
 
 def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    key = id(sc)
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="pressurewatch-")
-        sc.setCheckpointDir(_LOCAL_ROOTS[key])
-    return _LOCAL_ROOTS[key]
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure DataFrame.checkpoint() has a reliable folder; return it."""
-    root = shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
-    return root
+    return configured.rstrip("/")
 
 
 def dataset_tag(data_dir: str) -> str:

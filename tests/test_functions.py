@@ -12,6 +12,7 @@ from pressurewatch.plans.views import country_summary
     [
         ("2001-03", 2001, 3),
         ("2001-3", 2001, 3),
+        ("2001-3\n", 2001, None),
         ("2001M03", 2001, 3),
         ("2001/03", 2001, 3),
         ("2001-03-01", 2001, 3),

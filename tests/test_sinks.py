@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from pressurewatch import jobs, schemas
+from pressurewatch.params import params_from_row
 from pressurewatch.plans import reference_sql as plan_sql
 from pressurewatch.plans.views import DISPLAY_LABELS
 from pressurewatch.sources import reference_sql as source_sql
@@ -23,14 +24,15 @@ def test_panel_snapshot_replaces_earlier_content(spark, small_dir, scratch):
 
 def test_csv_round_trip_keeps_commas_and_quotes(spark, scratch):
     # made-up display rows for the test
-    rows = [('Land, "North"', "2001", "1", "1 000.00", "$1,000.00", "0.100", None, "0")]
+    rows = [('Land, "North"', "2001", "1", "1 000.00", "$1,000.00", "0.100", None, "0"),
+            (" Land\nSouth ", "2001", "2", "1 000.00", "$1,000.00", "0.100", None, "0")]
     table = spark.createDataFrame(rows, schemas.DISPLAY_TABLE)
     out = os.path.join(scratch, "csv")
     sinks.export_csv(table, out, DISPLAY_LABELS)
     sinks.export_csv(table, out, DISPLAY_LABELS)
     back = sinks.read_csv_export(spark, out, DISPLAY_LABELS)
     assert back.columns == list(DISPLAY_LABELS)
-    assert [tuple(r) for r in back.collect()] == rows
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     header = open([os.path.join(out, f) for f in os.listdir(out) if f.endswith(".csv")][0]).readline()
     assert header.startswith("Country,Year,Month,Exchange Rate (LCU/USD)")
 
@@ -51,7 +53,7 @@ def test_sweep_scenario_equals_single_run(spark, small_dir):
     from pressurewatch.plans import sweep
 
     sweep_rows = jobs.parameter_sweep(spark, small_dir)
-    runs = dict(sweep.valid_scenarios(jobs.tables.read_scenarios(spark, small_dir)))
+    runs = {r["scenario"]: params_from_row(r) for r in sweep.valid_scenarios(jobs.tables.read_scenarios(spark, small_dir)).collect()}
     assert "bad_eta" not in runs and "Tuned " in runs and "tuned" in runs
     for name in ["default", "Tuned ", "grid_019"]:
         mine = sweep_rows.filter(F.col("scenario") == name).drop("scenario")
@@ -61,6 +63,14 @@ def test_sweep_scenario_equals_single_run(spark, small_dir):
     assert set(counts) == set(runs)
 
 
+def test_sweep_without_valid_scenarios_is_empty(spark, small_dir):
+    from pressurewatch.plans import sweep
+
+    none = sweep.valid_scenarios(jobs.tables.read_scenarios(spark, small_dir).filter("sd_w < 2"))
+    found = sweep.parameter_sweep(jobs.panel(spark, small_dir), jobs.tables.read_areas(spark, small_dir), none)
+    assert found.columns == ["scenario", *[f.name for f in schemas.MONITOR.fields]] and not found.collect()
+
+
 def test_startup_and_dashboard_refresh(spark, small_dir, scratch):
     countries = jobs.startup_refresh(spark, small_dir, output=os.path.join(scratch, "startup"))
     assert_matches_sql(countries, small_dir, plan_sql.COUNTRY_LIST_SQL)

@@ -2,6 +2,7 @@
 and survive a restart and a replayed batch."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 
@@ -60,3 +61,20 @@ def test_alerts_net_to_final_crises(spark, small_dir, scratch):
         assert 0 <= net[key] <= 1, "a month is announced twice or retracted before announced"
     final = {(r["code"], r["date"]) for r in monitor_stream.monitor_table(spark, root).filter("cc = 1").collect()}
     assert {k for k, v in net.items() if v == 1} == final
+
+
+def test_replay_after_a_stop_while_replacing_clean_buckets(spark, small_dir, scratch):
+    source = os.path.join(scratch, "landing_stop")
+    _split(os.path.join(small_dir, "observations.parquet"), source, 2)
+    catalog, areas = jobs.tables.read_catalog(spark, small_dir), jobs.tables.read_areas(spark, small_dir)
+    batches = [spark.read.schema(schemas.OBSERVATIONS).parquet(os.path.join(source, f"part-00{i}.parquet")) for i in (0, 1)]
+    root, stopped = os.path.join(scratch, "whole_state"), os.path.join(scratch, "stopped_state")
+    handler = monitor_stream.MonitorStream(root, catalog, areas)
+    for i, batch in enumerate(batches):
+        handler(batch, i)
+    bucket = monitor_stream.maintenance.read_buckets(spark, f"{root}/monitor", schemas.MONITOR).first()["area_bucket"]
+    shutil.copytree(root, stopped, ignore=lambda folder, names: [
+        n for n in names if n == f"area_bucket={bucket}" and folder.endswith("/clean") and "staging" not in folder])
+    assert not os.path.exists(f"{stopped}/clean/area_bucket={bucket}")
+    monitor_stream.MonitorStream(stopped, catalog, areas)(batches[1], 1)
+    assert_matches_sql(monitor_stream.monitor_table(spark, stopped), small_dir, plan_sql.CRISIS_DETECTION_SQL)
