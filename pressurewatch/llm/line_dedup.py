@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Tasks over which the pages of one host are spread.
+SPREAD = 64
+
 
 def _line_keys(text: Column) -> Column:
     """A 64-bit hash of each line without outer spaces; null for blank lines."""
@@ -40,9 +43,12 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
     null, and rows without a host stay as they are.  ``dropped`` names an added column with the
     number of lines removed.
     """
+    # Every host's lines are copied to SPREAD keys, so the pages of a large host are joined by many tasks.
     found = boilerplate_lines(pages, host, text, ratio, min_pages).select(
-        F.col("host").alias("__boilerplate_host"), F.col("lines").alias("__boilerplate_lines"))
-    joined = pages.join(found, pages[host] == found["__boilerplate_host"], "left")
+        F.col("host").alias("__boilerplate_host"), F.col("lines").alias("__boilerplate_lines"),
+        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("__boilerplate_part"))
+    part = F.pmod(F.xxhash64(*[pages[c] for c, kind in pages.dtypes if "map<" not in kind]), F.lit(SPREAD))
+    joined = pages.join(found, (pages[host] == found["__boilerplate_host"]) & (part == found["__boilerplate_part"]), "left")
     common = F.coalesce(F.col("__boilerplate_lines"), F.array().cast("array<bigint>"))
     kept = F.filter(F.split(F.col(text), "\n"),
                     lambda line: (F.trim(line) == "") | ~F.array_contains(common, F.xxhash64(F.trim(line))))

@@ -63,7 +63,7 @@ def document_tokens(spark: SparkSession, path: str, separator: int, token_type:
     before = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     stitched = blocks.select(
         "file", "ends",
-        (F.coalesce(F.max(F.element_at("ends", -1)).over(before), F.lit(-1)) + 1).alias("open"),
+        (F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before), F.lit(-1)) + 1).alias("open"),
         F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"),
         F.when(F.lead("first").over(Window.partitionBy("file").orderBy("first")).isNull(), F.col("first") + F.col("tokens")).alias("file_end"))
     begins = F.concat(F.array("open"), F.transform("ends", lambda end: end + 1))
