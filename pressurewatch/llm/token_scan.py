@@ -66,7 +66,8 @@ def document_tokens(spark: SparkSession, path: str, separator: int, token_type:
         (F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before), F.lit(-1)) + 1).alias("open"),
         F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"),
         F.when(F.lead("first").over(Window.partitionBy("file").orderBy("first")).isNull(), F.col("first") + F.col("tokens")).alias("file_end"))
-    begins = F.concat(F.array("open"), F.transform("ends", lambda end: end + 1))
+    stitched = stitched.withColumn("begins", F.concat(F.array("open"), F.transform("ends", lambda end: end + 1)))
+    begins = F.col("begins")
     closed = F.transform("ends", lambda end, i: F.struct(
         (F.col("earlier") + i).alias("document"), F.get(begins, i).alias("start"),
         (end - F.get(begins, i)).alias("tokens"), F.lit(True).alias("closed")))
