@@ -29,6 +29,10 @@ DEPTH = 8
 #: Texts compared with each other in one task at a time; larger trie nodes are split into pairs of blocks.
 BLOCK = 1024
 
+#: What is known of a text in a trie node; ``words`` tells texts apart, as rows may share an id.
+MEMBER = ["node", "tree", "part", "across", "id", "words", "labels"]
+TEXT = "struct<id: long, words: binary>"
+
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(1, 2**63, TREES * DEPTH, np.uint64) | np.uint64(1)
 _TERMS = _RANDOM.integers(0, 2**63, TREES * DEPTH, np.uint64)
@@ -85,13 +89,17 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return ((least * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48)).astype(np.uint16)
 
 
+def _digest(words: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(words.tobytes())
+
+
 def _signatures(n: int):
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, labels = [], []
             for value in batch.column("text"):
                 words = word_hashes(value.as_py())
-                keys.append(xxhash.xxh3_128_digest(words.tobytes()))
+                keys.append(_digest(words))
                 labels.append(signature(shingles(words, n)).tobytes() if len(words) else None)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(keys, pa.binary()), pa.array(labels, pa.binary())], ["id", "words", "labels"])
 
@@ -105,7 +113,7 @@ def _meetings(depth: int):
         for node in runs(batches, "node"):
             first = _first_meetings(node, depth)
             keep = pa.array(first.any(axis=1) | first.any(axis=0))
-            yield from node.select(["node", "tree", "part", "across", "id", "labels"]).filter(keep).combine_chunks().to_batches()
+            yield from node.select(MEMBER).filter(keep).combine_chunks().to_batches()
 
     return met
 
@@ -129,21 +137,33 @@ def _first_meetings(node: pa.Table, depth: int) -> np.ndarray:
 
 
 def _verified(n: int, threshold: float, depth: int):
-    """Per member of a node: its similar texts there, and the least id it is connected with."""
+    """Per member of a node: its similar texts there, and the first member it is connected with."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node in runs(batches, "node"):
-            sets = [shingles(word_hashes(value.as_py()), n) for value in node.column("text")]
+            node, sets = _read(node, n)
             similar = _similar(sets, threshold) & _first_meetings(node, depth)
             similar |= similar.T
-            ids = node.column("id").to_numpy()
             links = similar.sum(axis=1)
-            linked = links > 0
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(links[linked].astype(np.int64)), pa.array(_least(ids, similar)[linked])], ["id", "links", "least"])
+            member = node.select(["id", "words"]).combine_chunks().to_struct_array().combine_chunks()
+            linked = np.flatnonzero(links)
+            yield pa.RecordBatch.from_arrays(
+                [member.take(pa.array(linked)), pa.array(links[linked]), member.take(pa.array(_first(similar)[linked]))], ["member", "links", "first"])
 
     return verify
 
 
+def _read(node: pa.Table, n: int) -> tuple[pa.Table, list[np.ndarray]]:
+    """The members of a node with their n-grams, each once: texts came by id, which rows may share."""
+    sets: dict[bytes, tuple[int, np.ndarray]] = {}
+    for row, (words, value) in enumerate(zip(node.column("words").to_pylist(), node.column("text"))):
+        if words not in sets:
+            hashes = word_hashes(value.as_py())
+            if _digest(hashes) == words:
+                sets[words] = row, shingles(hashes, n)
+    return node.take([row for row, _ in sets.values()]), [found for _, found in sets.values()]
+
+
 def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which sets have a Jaccard similarity of at least ``threshold``."""
     sizes = np.array([len(s) for s in sets])
@@ -164,14 +184,14 @@ def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-3
 
 
-def _least(ids: np.ndarray, similar: np.ndarray) -> np.ndarray:
-    """The least id that each text reaches over similar pairs."""
-    least = ids.copy()
+def _first(similar: np.ndarray) -> np.ndarray:
+    """The first row that each row reaches over similar pairs."""
+    first = np.arange(len(similar))
     while True:
-        reached = np.minimum(least, np.where(similar, least[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (reached == least).all():
-            return least
-        least = reached
+        reached = np.minimum(first, np.where(similar, first[None, :], len(first)).min(axis=1, initial=len(first)))
+        if (reached == first).all():
+            return first
+        first = reached
 
 
 def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text", n: int = 5,
@@ -181,7 +201,8 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
     ``copy_of`` is the least id with the same words (case and punctuation aside); ``links`` counts the
     other such groups whose n-gram sets are similar, and ``class_id`` is the least id that can be
     reached over copies and links.  Texts without words, null ones included, are copies of each
-    other and similar to nothing else.  Repeated rows stay; ids must be whole numbers, and rows
+    other and similar to nothing else.  Repeated rows stay and add no links; rows that share an id
+    but not their text each get the result of their own text.  Ids must be whole numbers, and rows
     without one are left out.
     """
     depth = prefix_length(threshold, recall)
@@ -189,11 +210,11 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
     signed = staged(own.mapInArrow(_signatures(n), "id long, words binary, labels binary"), "signatures")
     groups = staged(signed.groupBy("words").agg(F.min("id").alias("id"), F.max("labels").alias("labels")), "distinct-texts")
     links = _links(groups, own, n, threshold, depth)
-    classes = connected_components(links.filter("least < id").select(F.col("id").alias("a"), F.col("least").alias("b")))
-    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
+    classes = connected_components(links.filter("first < member").select(F.col("member").alias("a"), F.col("first").alias("b")))
+    counts = links.groupBy("member.words").agg(F.sum("links").alias("links"))
     found = (groups.select("words", F.col("id").alias("copy_of"))
-             .join(counts.withColumnRenamed("id", "copy_of"), "copy_of", "left")
-             .join(classes.select(F.col("node").alias("copy_of"), "component"), "copy_of", "left"))
+             .join(counts, "words", "left")
+             .join(classes.select("node.words", F.col("component.id").alias("component")), "words", "left"))
     return signed.select("id", "words").join(found, "words").select(
         F.col("id").alias(id_column), F.coalesce("component", "copy_of").alias("class_id"), "copy_of",
         F.coalesce("links", F.lit(0)).alias("links"))
@@ -202,23 +223,23 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", text: st
 def _links(groups: DataFrame, texts: DataFrame, n: int, threshold: float, depth: int) -> DataFrame:
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1)))
     known = groups.filter("labels IS NOT NULL")
-    nodes = known.select("id", tree.alias("tree"), "labels").select(
-        "id", "tree", F.xxhash64("tree", F.expr(f"substring(labels, tree * {2 * DEPTH} + 1, {2 * depth})")).alias("node"))
+    nodes = known.select("words", tree.alias("tree"), "labels").select(
+        "words", "tree", F.xxhash64("tree", F.expr(f"substring(labels, tree * {2 * DEPTH} + 1, {2 * depth})")).alias("node"))
     crowded = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     # A large node becomes pairs of parts; each text goes to every pair that has its part.
     parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    part = F.pmod(F.xxhash64("id", F.lit(1)), parts).cast("int")
-    members = nodes.join(crowded, "node").select("id", "tree", "node", parts.alias("parts"), part.alias("part"))
-    members = members.select("id", "tree", "part", "node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    members = members.select("id", "tree", "part", (F.col("part") != F.col("other")).alias("across"),
+    part = F.pmod(F.xxhash64("words"), parts).cast("int")
+    members = nodes.join(crowded, "node").select("words", "tree", "node", parts.alias("parts"), part.alias("part"))
+    members = members.select("words", "tree", "part", "node", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    members = members.select("words", "tree", "part", (F.col("part") != F.col("other")).alias("across"),
                              F.xxhash64("node", F.least("part", "other"), F.greatest("part", "other")).alias("node"))
-    labelled = members.join(known.select("id", "labels"), "id")
-    meeting = labelled.select("node", "tree", "part", "across", "id", "labels").repartition("node").sortWithinPartitions("node").mapInArrow(
-        _meetings(depth), "node long, tree int, part int, across boolean, id long, labels binary")
+    labelled = members.join(known, "words")
+    meeting = labelled.select(MEMBER).repartition("node").sortWithinPartitions("node").mapInArrow(
+        _meetings(depth), "node long, tree int, part int, across boolean, id long, words binary, labels binary")
     meeting = staged(meeting, "meetings")
-    worded = meeting.join(texts, "id").select("node", "tree", "part", "across", "id", "labels", "text")
-    return staged(worded.repartition("node").sortWithinPartitions("node", "id").mapInArrow(
-        _verified(n, threshold, depth), "id long, links long, least long"), "links")
+    worded = meeting.join(texts, "id").select(*MEMBER, "text")
+    return staged(worded.repartition("node").sortWithinPartitions("node", "id", "words").mapInArrow(
+        _verified(n, threshold, depth), f"member {TEXT}, links long, first {TEXT}"), "links")
 
 
 def keep_first(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text", n: int = 5,
@@ -226,7 +247,9 @@ def keep_first(documents: DataFrame, *, id_column: str = "doc_id", text: str = "
     """``documents`` with only the document of least id from each class of near-duplicates.
 
     Of texts without words, one stays.  All rows of a kept id stay, and so do rows without an id.
+    An id whose rows hold different texts goes only if each of them has a match that stays.
     """
     classes = near_duplicates(documents, id_column=id_column, text=text, n=n, threshold=threshold)
-    extra = classes.filter(F.col("class_id") != F.col(id_column)).select(F.col(id_column).alias("__extra")).distinct()
+    extra = classes.groupBy(F.col(id_column).alias("__extra")).agg(
+        F.bool_and(F.col("class_id") != F.col(id_column)).alias("__matched")).filter("__matched").select("__extra")
     return documents.join(extra, documents[id_column] == extra["__extra"], "left_anti")

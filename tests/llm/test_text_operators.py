@@ -78,6 +78,16 @@ def test_keep_first_keeps_columns_and_one_of_each_class(spark):
     assert ngram_join.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_repeated_rows_and_ids_add_no_links(spark):
+    words = _words(2, 60)
+    near, other = " ".join(words[:30] + ["new"] + words[31:]), " ".join(_words(3, 60))
+    rows = [(0, " ".join(words)), (0, " ".join(words)), (1, near), (1, other), (2, other), (2, other), (3, near)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(r) for r in ngram_join.near_duplicates(docs).collect())
+    assert found == [(0, 0, 0, 1), (0, 0, 0, 1), (1, 0, 1, 1), (1, 1, 1, 0), (2, 1, 1, 0), (2, 1, 1, 0), (3, 0, 1, 1)]
+    assert sorted(r[0] for r in ngram_join.keep_first(docs).collect()) == [0, 0, 1, 1]
+
+
 # ---- toxicity
 
 
