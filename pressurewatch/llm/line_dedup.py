@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Tasks over which the pages of one host are spread.
+#: Keys over which the pages of one host are spread; adaptive execution splits those that are still large.
 SPREAD = 64
 
 

@@ -3,8 +3,8 @@
 A flat token file is nothing but token ids of a fixed width; an end-of-document id
 closes each document, and no index says where.  Files are read in blocks by many
 tasks, each of which finds the separators of its block with one vectorised
-comparison.  A prefix scan over the blocks of a file then tells every block where the
-document that reaches into it began.
+comparison.  A prefix scan over one short row per block then tells every block where the
+document that reaches into it began; the separators themselves stay where they were found.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pressurewatch.llm.shared import staged
+
 WIDTHS = {"uint16": 2, "uint32": 4}
 
 
@@ -59,14 +61,17 @@ def document_tokens(spark: SparkSession, path: str, separator: int, token_type:
     tokens.  Tokens after a file's last separator are a document that isn't ``closed``.  A
     document may span any number of blocks.  Empty files have no documents.
     """
-    blocks = separators(spark, path, separator, token_type, block_tokens)
-    before = Window.partitionBy("file").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = blocks.select(
-        "file", "ends",
-        (F.coalesce(F.max(F.try_element_at("ends", F.lit(-1))).over(before), F.lit(-1)) + 1).alias("open"),
-        F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("earlier"),
-        F.when(F.lead("first").over(Window.partitionBy("file").orderBy("first")).isNull(), F.col("first") + F.col("tokens")).alias("file_end"))
-    stitched = stitched.withColumn("begins", F.concat(F.array("open"), F.transform("ends", lambda end: end + 1)))
+    blocks = separators(spark, path, separator, token_type, block_tokens).withColumns(
+        {"closing": F.size("ends"), "last": F.try_element_at("ends", F.lit(-1))})
+    blocks = staged(blocks, "separators")
+    in_file = Window.partitionBy("file").orderBy("first")
+    before = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    reached = blocks.select(
+        "file", "first",
+        (F.coalesce(F.max("last").over(before), F.lit(-1)) + 1).alias("open"),
+        F.coalesce(F.sum("closing").over(before), F.lit(0)).alias("earlier"),
+        F.when(F.lead("first").over(in_file).isNull(), F.col("first") + F.col("tokens")).alias("file_end"))
+    stitched = blocks.select("file", "first", "ends").join(reached, ["file", "first"]).withColumn("begins", F.concat(F.array("open"), F.transform("ends", lambda end: end + 1)))
     begins = F.col("begins")
     closed = F.transform("ends", lambda end, i: F.struct(
         (F.col("earlier") + i).alias("document"), F.get(begins, i).alias("start"),
