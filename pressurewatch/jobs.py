@@ -28,7 +28,7 @@ from pressurewatch.functions import period_month, period_year
 from pressurewatch.operators import detect, geography, windows
 from pressurewatch.params import BASELINE_PARAMS, DEFAULT_PARAMS, DetectorParams, scenario_checks
 from pressurewatch.plans import monitor as monitor_plans
-from pressurewatch.plans import maintenance, reports, views
+from pressurewatch.plans import events, maintenance, reports, views
 from pressurewatch.plans import sweep as sweep_plans
 from pressurewatch.sources import ingest, sinks, tables
 from pressurewatch.sources import panel as panel_src
@@ -536,6 +536,13 @@ def sweep_agreement(spark: SparkSession, data_dir: str, output: str | None = Non
         return sweep_plans.sweep_agreement(_sweep_rows(spark, data_dir, _sibling(out, "stages")))
 
 
+def scenario_sensitivity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Which share of the valid scenarios flags a crisis in each area and year."""
+    out = output or workspace.output_path(spark, data_dir, "sweep_for_sensitivity")
+    with workspace.session_settings(spark, SWEEP_SETTINGS):
+        return sweep_plans.scenario_sensitivity(_sweep_rows(spark, data_dir, _sibling(out, "stages")))
+
+
 # ----------------------------------------------------------------------------
 # Revisions and incremental maintenance
 # ----------------------------------------------------------------------------
@@ -748,3 +755,68 @@ def crisis_episodes(spark: SparkSession, data_dir: str, params: DetectorParams =
 def regional_pressure(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
     """Per region and month: reporting areas, mean finite pressure index and share above the trigger."""
     return reports.regional_pressure(detection(spark, data_dir, params))
+
+
+# ----------------------------------------------------------------------------
+# Around crises and ahead of them
+# ----------------------------------------------------------------------------
+
+
+def _all_years(spark: SparkSession, data_dir: str, params: DetectorParams) -> DataFrame:
+    return detection(spark, data_dir, params.with_display(None, None))
+
+
+def crisis_durations(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """How long the pressure index stays above its trigger after each crisis."""
+    return events.crisis_durations(_all_years(spark, data_dir, params))
+
+
+def crisis_event_study(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """The typical path of rate, reserves and pressure index around a crisis."""
+    return events.crisis_event_study(_all_years(spark, data_dir, params))
+
+
+def early_warning_signals(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Noise-to-signal ratio of every landed indicator's unusual yearly changes."""
+    clean = ingest.clean_observations(tables.read_observations(spark, data_dir))
+    return events.early_warning_signals(_all_years(spark, data_dir, params), clean, tables.read_areas(spark, data_dir))
+
+
+def early_warning_model(spark: SparkSession, data_dir: str, output: str | None = None,
+                        params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Each area's current chance of a crisis within its next 12 rows.
+
+    The fitted model is written to ``output`` for later scoring.  Without a row to learn from,
+    there is no model and the result is empty.
+    """
+    out = output or workspace.output_path(spark, data_dir, "warning_model")
+    rows = events.warning_rows(_all_years(spark, data_dir, params))
+    rows = sinks.publish(rows, _sibling(out, "rows"))  # the fit reads them many times
+    if rows.filter("complete").isEmpty():
+        return rows.limit(0).select("code", "country", "date", F.lit(0.0).alias("probability"))
+    model = events.fit_warning_model(rows)
+    model.write().overwrite().save(out)
+    return events.latest_warnings(rows, model)
+
+
+def crisis_publication_history(spark: SparkSession, data_dir: str, output: str | None = None,
+                               params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """When each crisis first appeared in the monthly editions of the monitor, and whether it was withdrawn.
+
+    An edition is the monitor from all rows landed by the end of a UTC month.  Each is written whole
+    to its own folder below ``output``, so a rerun replaces it.
+    """
+    out = output or workspace.output_path(spark, data_dir, "editions")
+    obs, catalog, areas = (read(spark, data_dir) for read in (tables.read_observations, tables.read_catalog, tables.read_areas))
+    landed = obs.select(F.trunc(monitor_stream.landing_day(), "month").alias("edition")).distinct()
+    months = sorted(r[0] for r in landed.collect() if r[0] is not None)  # bounded by the calendar
+    published = None
+    for month in months:
+        following = (month + dt.timedelta(days=32)).replace(day=1)
+        known = obs.filter(F.col("loaded_at") < F.timestamp_micros(F.lit(_utc_micros(f"{following}T00:00:00"))))
+        edition = monitor_plans.crisis_detection(panel_src.build_panel(known, catalog), areas, params)
+        edition = sinks.publish(edition, f"{out}/{month:%Y-%m}", schemas.MONITOR).withColumn("edition", F.lit(month))
+        published = edition if published is None else published.unionByName(edition)
+    if published is None:
+        published = detection(spark, data_dir, params).limit(0).withColumn("edition", F.col("date"))
+    return events.publication_history(published, F.lit(months[-1] if months else None).cast("date"))
