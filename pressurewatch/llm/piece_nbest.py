@@ -35,6 +35,8 @@ REMEMBERED_PARTS = 250_000
 #: Longer parts are searched one by one.
 JOINT_LENGTH = 40
 TEXTS_AT_ONCE = 500
+_EDIT = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
+_OTHERS = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(_EDIT))]))
 
 
 def _rolled(piece: str) -> int:
@@ -254,6 +256,15 @@ def decode(ids: list[int] | np.ndarray, vocabulary: Vocabulary) -> str:
     return b"".join(out).decode("utf-8", "replace")[1:]
 
 
+def _segmentations(found: list[tuple[float, bytes, list]]) -> pa.StructArray:
+    """Results of ``Encoder.encode`` as an array of score, ids and others."""
+    ends = np.concatenate([[0], np.cumsum([len(ids) // 4 for _, ids, _ in found])])
+    ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(f[1] for f in found), np.int32)))
+    others = [[{"score": s, "edits": [{"start": a, "length": k, "ids": np.frombuffer(new, np.int32)} for a, k, new in edits]}
+               for s, edits in more] for _, _, more in found]
+    return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.float64()), ids, pa.array(others, _OTHERS)], ["score", "ids", "others"])
+
+
 def encode_nbest(text: Column, model_file: str, n: int = 4) -> Column:
     """Struct of score and ids of the best segmentation, and up to n - 1 ``others``.
 
@@ -261,21 +272,17 @@ def encode_nbest(text: Column, model_file: str, n: int = 4) -> Column:
     ``start`` (counted from 0) of the best one, which keeps results small for long texts.  Null and
     empty texts have one segmentation, without ids.  ``model_file`` must be readable on every executor.
     """
-    edit = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
-    other = pa.list_(pa.struct([("score", pa.float64()), ("edits", pa.list_(edit))]))
 
     @F.arrow_udf("struct<score: double, ids: array<int>, others: array<struct<score: double, edits: "
                  "array<struct<start: int, length: int, ids: array<int>>>>>>")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = encoder(model_file)
         for column in columns:
-            texts = column.to_pylist()
-            found = [f for i in range(0, len(texts), TEXTS_AT_ONCE) for f in pieces.encode(texts[i: i + TEXTS_AT_ONCE], n)]
-            ends = np.concatenate([[0], np.cumsum([len(ids) // 4 for _, ids, _ in found])])
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(f[1] for f in found), np.int32)))
-            others = [[{"score": s, "edits": [{"start": a, "length": k, "ids": np.frombuffer(new, np.int32)} for a, k, new in edits]}
-                       for s, edits in more] for _, _, more in found]
-            yield pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.float64()), ids, pa.array(others, other)], ["score", "ids", "others"])
+            # Python objects exist for a few texts at a time only; whole batches of them would stay with the worker.
+            parts = [_segmentations(pieces.encode(column.slice(i, TEXTS_AT_ONCE).to_pylist(), n)) for i in range(0, len(column), TEXTS_AT_ONCE)]
+            yield pa.concat_arrays(parts or [_segmentations([])])
+        # Python workers live on for tasks of other stages, which need the memory.
+        pa.default_memory_pool().release_unused()
 
     return encoded(text)
 
