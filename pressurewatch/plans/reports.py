@@ -228,12 +228,14 @@ def unknown_area_codes(observations: DataFrame, areas: DataFrame) -> DataFrame:
 def data_quality_report(observations: DataFrame) -> DataFrame:
     """Problem counts per (indicator, freq) of the landed observations.
 
-    One scan: rows are first grouped by all their columns with a copy count
-    (partial aggregation collapses exact repeats on the map side); every counter
+    One scan: rows are first grouped by their key and revision with a copy count
+    (rows equal in these are copies, so partial aggregation collapses them on the
+    map side, and the landing time is never read); every counter
     is then a sum over those distinct rows, and the superseded count uses the
     same shuffle output (Spark reuses the exchange).
     """
-    copies = observations.groupBy(*ingest.OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    copies = observations.groupBy("freq", "indicator", "iso2c", "year_month", "revision").agg(
+        F.any_value("value").alias("value"), F.count(F.lit(1)).alias("_n"))
     checked = ingest.with_period(copies)
     is_m = F.col("freq") == "M"
     n = F.col("_n")
