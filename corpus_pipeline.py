@@ -23,10 +23,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops lines that are common on their source; documents that consist of nothing else go too."""
-    cleaned = line_dedup.drop_boilerplate(docs, host="source", dropped="__dropped")
-    left = cleaned.filter((F.col("__dropped") == 0) | (F.trim("text") != "")).drop("__dropped")
-    return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
+    """Drops lines that are common on their source; copies of a document stay whole for the next stage."""
+    cleaned = line_dedup.drop_boilerplate(docs, host="source")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

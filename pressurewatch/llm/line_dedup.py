@@ -3,6 +3,9 @@
 For every host, the pages that contain a line are divided by all pages of the host.
 Lines above a ratio (menus, licence notes, footers) are dropped from that host's
 texts; the same line on a host where it is rare stays.
+
+Copies of a page are no sign of boilerplate: pages with the same lines count once, and a
+page that would lose nearly all of its text stays whole, to be joined with its copies.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Keys over which the pages of one host are spread; adaptive execution splits those that are still large.
 SPREAD = 64
+#: Share of its characters that a page must keep; with less, it is a copy of others rather than a page with boilerplate.
+OWN_SHARE = 0.2
 
 
 def _line_keys(text: Column) -> Column:
@@ -23,25 +28,30 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", text: str = "text"
                       min_pages: int = 5) -> DataFrame:
     """Per host, the hashes of the lines on more than ``ratio`` of its pages and on ``min_pages`` at least.
 
-    A page counts once for a line, however often it repeats it.  At most (lines per page / ratio)
+    Pages with the same lines count as one, and a page counts once for a line, however often it
+    repeats it.  At most (lines per page / ratio)
     lines of a host can pass, so the result stays small for each host.  Counts are summed before
     the shuffle, so neither a large host nor a very common line gathers its rows in one task.
     """
-    own = pages.select(F.col(host).alias("host"), F.col(text).alias("text")).filter("host IS NOT NULL")
+    own = pages.filter(F.col(host).isNotNull()).select(F.col(host).alias("host"), _line_keys(F.col(text)).alias("lines")).distinct()
     totals = own.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    lines = own.select("host", F.explode(F.array_distinct(_line_keys(F.col("text")))).alias("line"))
+    lines = own.select("host", F.explode(F.array_distinct("lines")).alias("line"))
     counts = lines.filter("line IS NOT NULL").groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
     common = counts.filter(F.col("with_line") >= min_pages).join(totals, "host").filter(F.col("with_line") > ratio * F.col("pages"))
     return common.groupBy("host").agg(F.collect_set("line").alias("lines"))
 
 
+def _characters(text: Column) -> Column:
+    return F.length(F.translate(text, " \n", ""))
+
+
 def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1,
                      min_pages: int = 5, dropped: str | None = None) -> DataFrame:
     """``pages`` with boilerplate lines removed from ``text``; all other columns and rows unchanged.
 
     Other lines keep their order and their spaces.  Blank lines are never dropped.  Null texts stay
-    null, and rows without a host stay as they are.  ``dropped`` names an added column with the
-    number of lines removed.
+    null, and rows without a host stay as they are, as do pages that would keep less than OWN_SHARE
+    of their characters.  ``dropped`` names an added column with the number of lines removed.
     """
     # Every host's lines are copied to SPREAD keys, so the pages of a large host are joined by many tasks.
     found = boilerplate_lines(pages, host, text, ratio, min_pages).select(
@@ -52,8 +62,10 @@ def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text",
     common = F.coalesce(F.col("__boilerplate_lines"), F.array().cast("array<bigint>"))
     kept = F.filter(F.split(F.col(text), "\n"),
                     lambda line: (F.trim(line) == "") | ~F.array_contains(common, F.xxhash64(F.trim(line))))
-    cleaned = F.when(F.size(common) > 0, F.array_join(kept, "\n")).otherwise(F.col(text))
-    columns = [cleaned.alias(text) if c == text else F.col(f"`{c}`") for c in pages.columns]
+    joined = joined.withColumn("__boilerplate_free", F.when(F.size(common) > 0, F.array_join(kept, "\n")))
+    free = F.col("__boilerplate_free")
+    changed = _characters(free) >= OWN_SHARE * _characters(F.col(text))
+    columns = [F.when(changed, free).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in pages.columns]
     if dropped:
-        columns.append(F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(F.col(text), "\n")) - F.size(kept)).alias(dropped))
+        columns.append(F.when(changed, F.size(F.split(F.col(text), "\n")) - F.size(kept)).otherwise(0).alias(dropped))
     return joined.select(*columns)

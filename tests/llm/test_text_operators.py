@@ -248,6 +248,21 @@ def test_boilerplate_goes_only_where_it_is_common(spark):
     assert line_dedup.drop_boilerplate(pages.limit(0)).columns == pages.columns
 
 
+def test_groups_of_copies_keep_one_whole_text(spark):
+    lines = [" ".join(_words(line, 12)) for line in range(10)]
+    near = ["\n".join(lines[:i % 10] + [f"{lines[i % 10]} edit{i}"] + lines[i % 10 + 1:]) for i in range(20)]
+    exact = "\n".join(" ".join(_words(line, 12)) for line in range(20, 24))
+    shares_a_line = exact.split("\n")[0] + "\n" + " ".join(_words(30, 20))
+    others = [f"menu\n{' '.join(_words(100 + i, 20))}" for i in range(40)]
+    pages = _documents(spark, [exact] * 30 + near + [shares_a_line] + others)
+    cleaned = line_dedup.drop_boilerplate(pages)
+    found = {r["doc_id"]: r["text"] for r in cleaned.collect()}
+    assert [found[i] for i in range(51)] == [exact] * 30 + near + [shares_a_line]
+    assert [found[51 + i] for i in range(40)] == [text.removeprefix("menu\n") for text in others]
+    kept = [r["text"] for r in ngram_join.keep_first(cleaned).collect()]
+    assert len(kept) == 43 and exact in kept and near[0] in kept
+
+
 # ---- pieces
 
 
