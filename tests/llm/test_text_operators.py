@@ -177,6 +177,17 @@ def test_fingerprints_and_likeness(spark):
     assert [got[i]["near"] for i in (0, 2, 3, 4, 5)] == [1, 0, 1, 0, 1] and 0.3 < got[1]["near"] < 1
 
 
+def test_likeness_counts_every_shared_sentence(spark):
+    sentences = [f" {' '.join(_words(i, 6))}." for i in range(3000)]
+    edited = [s if i % 20 else f" Changed {i}." for i, s in enumerate(sentences)]
+    one = " ".join(_words(5000, 20))
+    rows = [("".join(sentences), "".join(edited)), ("".join(sentences[:1500]), "".join(sentences[1500:])),
+            (one, one[:60] + " ".join(_words(5001, 10))), ("".join(sentences[:100]), "".join(sentences[:50] + sentences[200:250]))]
+    df = spark.createDataFrame(rows, "a string, b string")
+    near = [r[0] for r in df.select(paragraph_sketch.text_likeness(F.col("a"), F.col("b"))).collect()]
+    assert near[0] == pytest.approx(0.95) and near[1] == 0 and 0.4 < near[2] < 0.7 and near[3] == 0.5
+
+
 # ---- token files
 
 
