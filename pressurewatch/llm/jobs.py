@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressurewatch.llm import decontamination, language_id, line_dedup, ngram_join, piece_nbest, quality_cnn, toxicity
+from pressurewatch.llm import decontamination, language_id, line_dedup, near_copies, ngram_join, piece_nbest, quality_cnn, toxicity
 from pressurewatch.llm.shared import read_corpus
 
 #: Name of the SentencePiece vocabulary in the folder of tokenizer files.
@@ -78,3 +78,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", decontamination.hit_words(F.col("spans")).alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, and whether it is the one to keep."""
+    found = near_copies.near_copies(read_corpus(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
