@@ -31,14 +31,14 @@ def row_digest(*columns: Column) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in text]), 256)
 
 
-def position(level, index, leaves: int):
-    """Place in the log of a block of ``leaves`` of the node ``index`` (from 0) of ``level``; arrays work too.
+def position(level: int, index: np.ndarray, leaves: int) -> np.ndarray:
+    """Places in the log of a block of ``leaves`` of the nodes ``index`` (from 0) of ``level``.
 
     Before a whole subtree are all nodes that its last leaf follows; subtrees that lack leaves
     are completed after the last leaf, lowest first.
     """
     last = ((index + 1) << level) - 1
-    whole = 2 * last - np.bitwise_count(last) + level
+    whole = 2 * last - np.bitwise_count(last).astype(np.int64) + level
     lowest = (leaves & -leaves).bit_length()  # first level with an incomplete subtree
     return np.where(last < leaves, whole, 2 * leaves - leaves.bit_count() + level - lowest)
 
@@ -46,19 +46,24 @@ def position(level, index, leaves: int):
 def log_nodes(leaves: list[str], height: int) -> list[str]:
     """The digests of a block's nodes in the order in which they are complete."""
     log: list[str] = []
-    count = len(leaves)
-
-    def join(level: int, index: int) -> None:
-        children = [c for c in (2 * index, 2 * index + 1) if c << (level - 1) < count]
-        both = "".join(log[int(position(level - 1, c, count))] for c in children)
-        log.append(hashlib.sha256(both.encode()).hexdigest())
-
-    for i, leaf in enumerate(leaves, 1):
-        log.append(leaf)
-        for level in range(1, (i & -i).bit_length()):
-            join(level, (i >> level) - 1)
-    for level in range((count & -count).bit_length(), height + 1):
-        join(level, count >> level)
+    waiting: list[tuple[int, str]] = []  # whole subtrees without their right sibling: level and digest
+
+    def complete(level: int, digest: str) -> None:
+        log.append(digest)
+        waiting.append((level, digest))
+
+    def join() -> None:
+        level, digest = waiting.pop()
+        if waiting and waiting[-1][0] == level:
+            digest = waiting.pop()[1] + digest
+        complete(level + 1, hashlib.sha256(digest.encode()).hexdigest())
+
+    for leaf in leaves:
+        complete(0, leaf)
+        while len(waiting) > 1 and waiting[-2][0] == waiting[-1][0]:
+            join()
+    while waiting[-1][0] < height:
+        join()
     return log
 
 

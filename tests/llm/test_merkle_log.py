@@ -3,6 +3,7 @@
 import hashlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,12 +26,12 @@ def _tree(leaves):
 
 
 def test_log_positions_and_tops():
-    for height in range(6):
-        for count in range(1, 2**height + 1):
+    for height in range(10):
+        for count in [*range(1, min(2**height, 33) + 1), *{2**height - 5, 2**height} - set(range(-9, 34))]:
             leaves = [_hash(str(i)) for i in range(count)]
             log, level = merkle_log.log_nodes(leaves, height), leaves
             for h in range(height + 1):
-                assert [log[int(merkle_log.position(h, i, count))] for i in range(len(level))] == level
+                assert [log[i] for i in merkle_log.position(h, np.arange(len(level)), count)] == level
                 top = level
                 level = [_hash(*level[i:i + 2]) for i in range(0, len(level), 2)]
             assert log[-1] == top[0]
