@@ -31,40 +31,45 @@ BAND_BINS = 4
 SPREAD = 16
 #: Sets compared with each other in one task; a larger bucket is split into pairs of blocks.
 BLOCK = 512
-#: Hashes of words are remembered per Python worker, up to this many.
-REMEMBERED_WORDS = 200_000
 
 _BINS = BANDS * BAND_BINS
 _EDGES = (np.arange(_BINS, dtype=object) * 2**64 // _BINS).astype(np.uint64)
 _LENDERS = np.random.default_rng(12).permuted(np.tile(np.arange(_BINS), (_BINS, 1)), axis=1)
 _FACTORS = np.random.default_rng(13).integers(1, 2**63, (BANDS, BAND_BINS), np.uint64) | np.uint64(1)
 
-NODE = "struct<id: long, mark: long>"
-
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_PLACES = np.random.default_rng(14).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 
-class Shingles:
-    """Turns texts into sets of hashed word shingles."""
+NODE = "struct<id: long, mark: long>"
 
-    def __init__(self, size: int):
-        self.size, self.seen = size, {}
 
-    def of(self, text: str | None) -> np.ndarray:
-        """Sorted hashes of the distinct shingles; of the whole text, if it has fewer words."""
-        if len(self.seen) >= REMEMBERED_WORDS:
-            self.seen.clear()
-        words = (text or "").encode("utf-8", "replace").lower().split()  # bytes know ASCII letters and spaces only
-        for word in words:
-            if word not in self.seen:
-                self.seen[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(self.seen.__getitem__, words), np.uint64, len(words))
-        size = min(self.size, len(words))
-        if not size:
-            return hashes
-        mixed = np.zeros(len(words) - size + 1, np.uint64)
-        for i in range(size):
-            mixed = (mixed ^ hashes[i: len(words) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(32)
-        return np.unique(mixed * np.uint64(0xD6E8FEB86659FD93))
+def word_hashes(text: str | None) -> np.ndarray:
+    """A 64-bit hash of each word between ASCII white space; A-Z count as lower case."""
+    codes = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)  # bytes know ASCII letters only
+    inside = ~_SPACE[codes]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    if not len(edges):
+        return np.zeros(0, np.uint64)
+    lengths = edges[1::2] - edges[::2]
+    begins = np.cumsum(lengths) - lengths
+    place = np.arange(begins[-1] + lengths[-1], dtype=np.int32) - np.repeat(begins.astype(np.int32), lengths)
+    mixed = np.add.reduceat((codes[inside] + np.uint64(1)) * _PLACES[place & 255], begins)
+    return mixed ^ (mixed >> np.uint64(31))
+
+
+def shingles(text: str | None, size: int) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of ``size`` words; a shorter text is one shingle."""
+    words = word_hashes(text)
+    size = min(size, len(words))
+    if not size:
+        return words
+    mixed = np.zeros(len(words) - size + 1, np.uint64)
+    for i in range(size):
+        mixed = (mixed ^ words[i: len(words) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
 
 
 def bands(hashes: np.ndarray) -> np.ndarray:
@@ -98,11 +103,10 @@ def _mark(digest: bytes) -> int:
 
 def _signed(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles(size)
         for batch in batches:
             sets = []
             for value in batch.column("text"):
-                hashes = shingles.of(value.as_py())
+                hashes = shingles(value.as_py(), size)
                 digest = _digest(hashes)
                 sets.append((len(hashes), digest, _mark(digest), bands(hashes)) if len(hashes) else (0, None, None, None))
             columns = [pa.array([s[i] for s in sets], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64())))]
@@ -115,11 +119,11 @@ def _star_links(size: int, percent: int):
     """Compares the sets of each star with its hub, which comes first; only the hub's set is held."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, star, hub = Shingles(size), None, None
+        star, hub = None, None
         for batch in batches:
             found = []
             for row, node, text in zip(batch.select(["hub", "part", "outer"]).to_pylist(), batch.column("node").to_pylist(), batch.column("text")):
-                hashes = shingles.of(text.as_py())
+                hashes = shingles(text.as_py(), size)
                 if _mark(_digest(hashes)) != node["mark"]:
                     continue  # another text of the same id
                 if not row["outer"]:
@@ -163,11 +167,10 @@ def _remaining_links(size: int, percent: int):
     """Links between sets of a bucket that are not connected yet; what a link connects is not compared again."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles(size)
         for bucket in runs(batches, "bucket"):
             sets, rows = [], []
             for row, (mark, text) in enumerate(zip(bucket.column("mark").to_pylist(), bucket.column("text"))):
-                hashes = shingles.of(text.as_py())
+                hashes = shingles(text.as_py(), size)
                 if _mark(_digest(hashes)) == mark:
                     sets.append(hashes)
                     rows.append(row)

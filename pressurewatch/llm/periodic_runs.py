@@ -14,8 +14,9 @@ are left out of all greater lengths, which leaves little to do in ordinary prose
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import compress
+from itertools import chain, compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -92,8 +93,8 @@ def _groups(texts: pa.Array) -> Iterator[list[bytes]]:
 def _searched(texts: list[bytes], times: int, least: int) -> pa.StructArray:
     words = [text.split() for text in texts]  # bytes are split at ASCII white space only
     ends = np.cumsum([0, *map(len, words)])
-    known: dict[bytes, int] = {}
-    names = np.fromiter((known.setdefault(w, len(known)) for own in words for w in own), np.int64, int(ends[-1]))
+    known: dict[bytes, int] = defaultdict(count().__next__)  # a word's number is given when it is first looked up
+    names = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.int64, int(ends[-1]))
     # Names differ between texts, so no run goes beyond its own text.
     runs = repeated_stretches(names + np.repeat(np.arange(len(words)) * len(known), np.diff(ends)), times, least)
     owner = np.searchsorted(ends, runs[:, 0], side="right") - 1
