@@ -479,10 +479,10 @@ SWEEP_SETTINGS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def _sweep_rows(spark: SparkSession, data_dir: str, stages: str) -> DataFrame:
-    """The sweep with its last stage still lazy: callers pay only for the columns they use."""
+    """The sweep over a written panel, itself still lazy: callers pay only for the columns they use."""
     grid = sweep_plans.valid_scenarios(tables.read_scenarios(spark, data_dir))
-    staged = _Stages(stages)
-    return sweep_plans.parameter_sweep(staged(panel(spark, data_dir)), tables.read_areas(spark, data_dir), grid, materialize=staged)
+    written = sinks.publish(panel(spark, data_dir), f"{stages}/panel", schemas.PANEL)
+    return sweep_plans.parameter_sweep(written, tables.read_areas(spark, data_dir), grid)
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str, output: str | None = None, files_per_scenario: int = 1) -> DataFrame:
@@ -501,21 +501,6 @@ def parameter_sweep(spark: SparkSession, data_dir: str, output: str | None = Non
     return back.select("scenario", *[f.name for f in schemas.MONITOR.fields])
 
 
-class _Stages:
-    """Materialises successive intermediate results as Parquet tables below one folder
-    of the shared workspace: a lineage cut that survives the loss of an executor."""
-
-    def __init__(self, root: str):
-        self.root = root
-        self.count = 0
-
-    def __call__(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        path = f"{self.root}/stage{self.count}"
-        sinks.write_table(df, path)
-        return sinks.read_back(df.sparkSession, path, df.schema)
-
-
 def _valid_names(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = scenario_checks(tables.read_scenarios(spark, data_dir))
     return checked.filter(F.col("valid")).select("scenario")

@@ -76,9 +76,13 @@ def pressure_index(panel: DataFrame, sd_w: int, start: int | Column, keys: Seque
     the arithmetic is undefined (for example an infinite change times a zero sd).
     """
     df = level_statistics(filter_start_year(panel, start), sd_w, keys, order, with_means)
-    df = drop_missing_changes(df)
+    return drop_missing_changes(df).withColumn("erpi", pressure_of())
+
+
+def pressure_of() -> Column:
+    """The pressure index from the changes and the sds of the levels."""
     weight = safe_ratio(F.col("e_sd"), F.col("fx_sd"))
-    return df.withColumn("erpi", nan_to_null(F.col("e_chg") - weight * F.col("fx_chg")))
+    return nan_to_null(F.col("e_chg") - weight * F.col("fx_chg"))
 
 
 def erpi_statistics(df: DataFrame, erpi_w: int, keys: Sequence[str] = KEYS,

@@ -85,6 +85,62 @@ def rolling_zscore(col: str, width: int, keys=DEFAULT_KEYS, order=DEFAULT_ORDER)
     return safe_ratio(F.col(col) - rolling_mean(col, width, keys, order), rolling_sd(col, width, keys, order))
 
 
+def numbered(df: DataFrame, output: str, keys=DEFAULT_KEYS, order=DEFAULT_ORDER) -> DataFrame:
+    """Add ``output``: each row's number in its series, from 0."""
+    return df.withColumn(output, F.row_number().over(series_window(keys, order)) - 1)
+
+
+def value_before(value: str | Column, steps: Column, row: str, keys=DEFAULT_KEYS) -> Column:
+    """The value ``steps`` rows earlier in the series, where ``steps`` (1 or more) may differ between series.
+
+    ``F.lag`` takes a fixed offset only.  Rows whose numbers differ by ``steps`` leave the same
+    remainder, so the wanted row is the previous one among those.
+    """
+    return F.lag(value).over(Window.partitionBy(*keys, F.pmod(F.col(row), steps)).orderBy(row))
+
+
+def rolling_moments(df: DataFrame, columns: Sequence[str], width: int | Column, row: str, keys=DEFAULT_KEYS) -> DataFrame:
+    """Add ``<column>_mean`` and ``<column>_sd``, as ``rolling_mean`` and ``rolling_sd`` give them.
+
+    The effort per row is the same for every width, and the width may be a column that is constant
+    in each series.  A series is cut into blocks of one width.  A trailing window then is the end of one block
+    and the beginning of the next; count, sum, squared deviations and range of both come from
+    running statistics in either direction.  ``row`` is the row's number in its series (``numbered``).
+    """
+    width = width if isinstance(width, Column) else F.lit(width)
+    block = F.floor(F.col(row) / width)
+    forward = Window.partitionBy(*keys, block).orderBy(row).rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy(*keys, block).orderBy(F.desc(row)).rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(column: str, window: WindowSpec) -> Column:
+        n = F.count(column).over(window)
+        return F.struct(n.alias("n"), F.coalesce(F.sum(column).over(window), F.lit(0.0)).alias("sum"),
+                        F.coalesce(F.var_pop(column).over(window) * n, F.lit(0.0)).alias("squares"),
+                        F.min(column).over(window).alias("low"), F.max(column).over(window).alias("high"))
+
+    df = df.withColumns({f"_head_{c}": running(c, forward) for c in columns})
+    df = df.withColumns({f"_tail_{c}": running(c, backward) for c in columns})
+    # The window begins in the block before, unless it is the row's own block from its start.
+    spans = F.pmod(F.col(row), width) < width - 1
+    tails = value_before(F.struct(*[f"_tail_{c}" for c in columns]), F.greatest(width - 1, F.lit(1)), row, keys)
+    df = df.withColumn("_tails", F.when(spans, tails))
+    for c in columns:
+        head, tail = F.col(f"_head_{c}"), F.col(f"_tails._tail_{c}")
+        both = (head["n"] > 0) & (tail["n"] > 0)
+        low = F.least(head["low"], tail["low"])
+        # Small steps: an expression that is too long for the JVM's compiler makes all of this slow.
+        df = df.withColumns({
+            "_n": head["n"] + F.coalesce(tail["n"], F.lit(0)), "_sum": head["sum"] + F.coalesce(tail["sum"], F.lit(0.0)),
+            "_squares": head["squares"] + F.coalesce(tail["squares"], F.lit(0.0)),
+            "_apart": F.when(both, head["sum"] / head["n"] - tail["sum"] / tail["n"]),
+            "_pairs": F.when(both, head["n"] * tail["n"]),
+            "_flat": (low == F.greatest(head["high"], tail["high"])) & (F.abs(low) < float("inf"))})
+        between = F.coalesce(F.col("_apart") * F.col("_apart") * F.col("_pairs") / F.nullif("_n", F.lit(0)), F.lit(0.0))
+        sd = F.when(F.col("_flat"), F.lit(0.0)).otherwise(nan_to_null(F.sqrt((F.col("_squares") + between) / (F.col("_n") - 1))))
+        df = df.withColumns({f"{c}_mean": F.when(F.col("_n") > 0, nan_to_null(F.col("_sum") / F.col("_n"))), f"{c}_sd": F.when(F.col("_n") > 1, sd)})
+    return df.drop("_tails", "_n", "_sum", "_squares", "_apart", "_pairs", "_flat", *[f"_{part}_{c}" for part in ("head", "tail") for c in columns])
+
+
 def rolling_apply(
     df: DataFrame,
     col: str,

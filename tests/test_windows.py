@@ -1,8 +1,10 @@
 """Rolling operators on a small keyed series built here, against plain Python."""
 
 import math
+import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -61,3 +63,22 @@ def test_rolling_apply_with_builtin_and_pandas_function(spark):
     a = sorted(tuple(r) for r in built_in.collect())
     b = sorted(tuple(r) for r in vectorised.collect())
     assert a == b
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 7, 12, 60, 500])
+def test_rolling_moments_equal_sliding_windows(spark, width):
+    rng = random.Random(width)
+    rows = []
+    for code in ("a", "b", "flat", "short"):
+        for i in range(3 if code == "short" else 150):
+            x = 3.7 if code == "flat" or 40 < i < 80 else rng.choice((None, float("nan"), rng.uniform(1, 9), 1e6 + rng.random(), float("inf") if i > 120 else 0.0))
+            rows.append((code, 2000 + i // 12, 1 + i % 12, x, width))
+    df = spark.createDataFrame(rows, "code string, year int, month int, x double, width int").withColumn("x", F.nanvl("x", F.lit(None)))
+    df = df.withColumns({"mean": windows.rolling_mean("x", width), "sd": windows.rolling_sd("x", width)})
+    found = windows.rolling_moments(windows.numbered(df, "row"), ["x"], F.col("width"), "row").collect()
+    assert len(found) == len(rows)
+    for r in found:
+        for new, old in ((r["x_mean"], r["mean"]), (r["x_sd"], r["sd"])):
+            assert (new is None) == (old is None) and (new is None or new == old or math.isclose(new, old, rel_tol=1e-8)), r
+        if r["code"] == "flat" and width > 1 and r["row"]:
+            assert r["x_sd"] == 0
