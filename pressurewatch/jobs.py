@@ -28,9 +28,9 @@ from pressurewatch.functions import period_month, period_year
 from pressurewatch.operators import detect, geography, windows
 from pressurewatch.params import BASELINE_PARAMS, DEFAULT_PARAMS, DetectorParams, scenario_checks
 from pressurewatch.plans import monitor as monitor_plans
-from pressurewatch.plans import events, maintenance, reports, views
+from pressurewatch.plans import events, maintenance, reports, spread, views
 from pressurewatch.plans import sweep as sweep_plans
-from pressurewatch.sources import ingest, sinks, tables
+from pressurewatch.sources import history, ingest, sinks, tables
 from pressurewatch.sources import panel as panel_src
 from pressurewatch.streaming import monitor_stream
 
@@ -60,6 +60,17 @@ def observation_quarantine(spark: SparkSession, data_dir: str, output: str | Non
     return sinks.publish(ingest.quarantine(obs), out, schemas.QUARANTINE)
 
 
+def observation_validity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write and return the history table: each landed value and the time span in which it was the newest."""
+    out = output or workspace.output_path(spark, data_dir, "observation_history")
+    return sinks.publish(history.observation_validity(tables.read_observations(spark, data_dir)), out)
+
+
+def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every delivery batch brought: added, changed and repeated values, and rejected rows."""
+    return history.delivery_report(tables.read_observations(spark, data_dir))
+
+
 def parse_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct period text with its year, month and validity."""
     texts = tables.read_observations(spark, data_dir).select("year_month").filter(
@@ -761,6 +772,29 @@ def crisis_event_study(spark: SparkSession, data_dir: str, params: DetectorParam
     return events.crisis_event_study(_all_years(spark, data_dir, params))
 
 
+def crisis_waves(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Crises of a region that follow each other closely, with start, end and areas hit."""
+    return spread.crisis_waves(_all_years(spark, data_dir, params))
+
+
+def crisis_contagion(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
+    """Whether the risk of a crisis is higher after a recent one elsewhere in the region."""
+    # Written once: the counts need the rows themselves and their sums by region.
+    rows = sinks.publish(_all_years(spark, data_dir, params), workspace.output_path(spark, data_dir, "contagion_monitor"), schemas.MONITOR)
+    return spread.crisis_contagion(rows)
+
+
+def crisis_eta_curve(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS,
+                     etas: tuple[float, ...] = (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0)) -> DataFrame:
+    """How many crises every country has at each value of eta."""
+    return spread.crisis_eta_curve(panel(spark, data_dir), tables.read_areas(spark, data_dir), params, etas)
+
+
+def exchange_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of pegged and of floating exchange rate in every area's history."""
+    return spread.exchange_regimes(panel(spark, data_dir))
+
+
 def early_warning_signals(spark: SparkSession, data_dir: str, params: DetectorParams = DEFAULT_PARAMS) -> DataFrame:
     """Noise-to-signal ratio of every landed indicator's unusual yearly changes."""
     clean = ingest.clean_observations(tables.read_observations(spark, data_dir))

@@ -63,3 +63,28 @@ SCENARIO_SENSITIVITY_SQL = "WITH " + SWEEP_CTES + """,
 years AS (SELECT code, country, year, scenario, max(cc) AS flagged FROM sweep GROUP BY ALL)
 SELECT code, country, year, count(*) AS scenarios, CAST(sum(flagged) AS BIGINT) AS flagged, sum(flagged) / count(*) AS share
 FROM years GROUP BY code, country, year"""
+
+CRISIS_WAVES_SQL = _ROWS + """,
+crises AS (SELECT region, code, date, year * 12 + month AS month_number FROM monitor WHERE cc = 1 AND region IS NOT NULL),
+months AS (SELECT DISTINCT region, month_number FROM crises),
+marked AS (SELECT *, CASE WHEN month_number - lag(month_number) OVER (PARTITION BY region ORDER BY month_number) < 6 THEN 0 ELSE 1 END AS starts FROM months),
+numbered_waves AS (SELECT *, sum(starts) OVER (PARTITION BY region ORDER BY month_number) AS wave FROM marked),
+waves AS (SELECT c.*, w.wave FROM crises c JOIN numbered_waves w ON w.region = c.region AND w.month_number = c.month_number)
+SELECT region, min(date) AS first_month, max(date) AS last_month, count(*) AS crises, list_sort(list_distinct(list(code))) AS codes
+FROM waves GROUP BY region, wave"""
+
+CRISIS_CONTAGION_SQL = _ROWS + """,
+placed AS (SELECT *, year * 12 + month AS at FROM monitor WHERE region IS NOT NULL),
+judged AS (
+    SELECT r.region, r.cc, EXISTS (SELECT 1 FROM placed o WHERE o.region = r.region AND o.code <> r.code AND o.cc = 1
+                                   AND o.at BETWEEN r.at - 6 AND r.at - 1) AS exposed
+    FROM placed r
+),
+counts AS (
+    SELECT region, count(*) FILTER (WHERE exposed) AS exposed_rows, count(*) FILTER (WHERE exposed AND cc = 1) AS exposed_crises,
+           count(*) FILTER (WHERE NOT exposed) AS other_rows, count(*) FILTER (WHERE NOT exposed AND cc = 1) AS other_crises
+    FROM judged GROUP BY region
+)
+SELECT *, CASE WHEN exposed_rows > 0 AND other_rows > 0 AND other_crises > 0
+               THEN (exposed_crises / exposed_rows) / (other_crises / other_rows) END AS risk_ratio
+FROM counts"""

@@ -3,7 +3,9 @@
 import pytest
 
 from pressurewatch import jobs
+from pressurewatch.plans import events_sql
 from pressurewatch.plans import reference_sql as plan_sql
+from pressurewatch.sources import history_sql
 from pressurewatch.sources import reference_sql as source_sql
 from tests.helpers import assert_matches_sql
 
@@ -48,6 +50,20 @@ CASES = [
     ("area_dimension_check", jobs.area_dimension_check, source_sql.AREA_DIMENSION_CHECK_SQL),
     ("rolling_zscore", jobs.rolling_zscore, plan_sql.ROLLING_ZSCORE_SQL),
     ("rolling_apply", jobs.rolling_apply, plan_sql.ROLLING_APPLY_SQL),
+    ("crisis_candidates", jobs.crisis_candidates, plan_sql.CRISIS_CANDIDATES_SQL),
+    ("crisis_markers", jobs.crisis_markers, plan_sql.CRISIS_MARKERS_SQL),
+    ("detection_vs_baseline", jobs.detection_vs_baseline, plan_sql.DETECTION_VS_BASELINE_SQL),
+    ("exchange_rate_series", jobs.exchange_rate_series, plan_sql.EXCHANGE_RATE_SERIES_SQL),
+    ("reserves_series", jobs.reserves_series, plan_sql.RESERVES_SERIES_SQL),
+    ("country_list", jobs.country_list, plan_sql.COUNTRY_LIST_SQL),
+    ("rolling_mean", jobs.rolling_mean, plan_sql.ROLLING_MEAN_SQL),
+    ("rolling_sd", jobs.rolling_sd, plan_sql.ROLLING_SD_SQL),
+    ("rolling_sum", jobs.rolling_sum, plan_sql.ROLLING_SUM_SQL),
+    ("cumulative_sum", jobs.cumulative_sum, plan_sql.CUMULATIVE_SUM_SQL),
+    ("observation_validity", jobs.observation_validity, history_sql.OBSERVATION_VALIDITY_SQL),
+    ("delivery_report", jobs.delivery_report, history_sql.DELIVERY_REPORT_SQL),
+    ("crisis_waves", jobs.crisis_waves, events_sql.CRISIS_WAVES_SQL),
+    ("crisis_contagion", jobs.crisis_contagion, events_sql.CRISIS_CONTAGION_SQL),
     ("regional_pressure", jobs.regional_pressure, plan_sql.REGIONAL_PRESSURE_SQL),
 ]
 
@@ -63,6 +79,9 @@ def test_odd_tables(spark, data_root):
     assert_matches_sql(jobs.detection(spark, odd), odd, plan_sql.CRISIS_DETECTION_SQL)
     assert_matches_sql(jobs.observation_quarantine(spark, odd), odd, source_sql.OBSERVATION_QUARANTINE_SQL)
     assert_matches_sql(jobs.data_quality_report(spark, odd), odd, source_sql.DATA_QUALITY_REPORT_SQL)
+    assert_matches_sql(jobs.observation_validity(spark, odd), odd, history_sql.OBSERVATION_VALIDITY_SQL)
+    assert_matches_sql(jobs.delivery_report(spark, odd), odd, history_sql.DELIVERY_REPORT_SQL)
+    assert_matches_sql(jobs.crisis_waves(spark, odd), odd, events_sql.CRISIS_WAVES_SQL)
 
 
 def test_approximate_quantiles_within_bounds(spark, medium_dir):
