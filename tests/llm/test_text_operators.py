@@ -154,38 +154,43 @@ def test_chat_examples_round_trip_and_train_each_reply_once(spark):
 # ---- paragraph sketches
 
 
-def test_sketches_recover_exactly_the_differing_paragraphs(spark):
-    rng = random.Random(3)
-    rows = []
-    for common, left, right in [(0, 0, 0), (5, 0, 0), (8, 3, 0), (10, 2, 9), (0, 30, 30), (40, 60, 1)]:
-        values = [rng.getrandbits(63) for _ in range(common + left + right)]
-        rows.append((values[:common + left], values[:common] + values[common + left:]))
-    df = spark.createDataFrame(rows, "a array<bigint>, b array<bigint>")
-    found = df.select(paragraph_sketch.differing_paragraphs(F.col("a"), F.col("b"))).collect()
-    for (a, b), r in zip(rows, found):
-        assert {(d["digest"], d["side"]) for d in r[0]} == {(x, 1) for x in set(a) - set(b)} | {(x, -1) for x in set(b) - set(a)}
+def _compared(spark, pairs):
+    """For each pair of texts: fingerprints, number of differing passages, whether it is exact, and likeness."""
+    rows = spark.createDataFrame([(i, side, t) for i, pair in enumerate(pairs) for side, t in zip("ab", pair)], "id long, side string, text string")
+    prints = paragraph_sketch.fingerprints(rows, ["id", "side"]).cache()
+    both = prints.filter("side = 'a'").select("id", F.col("fingerprint").alias("a")).join(prints.filter("side = 'b'").select("id", F.col("fingerprint").alias("b")), "id")
+    found = both.join(paragraph_sketch.differences(both, ["id"]), "id", "left")
+    return found.withColumn("near", paragraph_sketch.likeness(F.col("a"), F.col("b"), F.col("differing"))).orderBy("id").collect()
+
+
+def test_differences_equal_those_of_the_sets_of_passages(spark):
+    rng, pairs = random.Random(3), []
+    for common, left, right in [(0, 1, 0), (5, 0, 0), (8, 3, 0), (10, 2, 9), (0, 30, 30), (40, 60, 1), (300, 200, 250), (3000, 40, 2), (1, 700, 700)] * 3:
+        lines = [f"line {rng.random()}\n" for _ in range(common + left + right)]
+        pairs.append(("".join(lines[:common + left]), "".join(lines[:common] + lines[common + left:])))
+    sets = spark.createDataFrame(pairs, "a string, b string").select(*[paragraph_sketch.passages(F.col(c)) for c in "ab"]).collect()
+    for (a, b), r in zip(sets, _compared(spark, pairs)):
+        differing = len(set(a) ^ set(b))
+        assert (r["differing"] or 0) == differing and r["exact"] in (None, True)
+        assert r["near"] == pytest.approx(1 - differing / (len(a) + len(b)))
 
 
 def test_fingerprints_and_likeness(spark):
     text = " ".join(f"{w.capitalize()} is here." for w in _words(9, 200))
-    rows = [(text, text), (text, text[:3000] + "Other end."), (text, "Nothing. Alike."), ("", None), ("", "A."), ("x" * 100_000, "x" * 100_000)]
-    df = spark.createDataFrame(rows, "a string, b string").select(
-        (paragraph_sketch.fingerprint(F.col("a")) == paragraph_sketch.fingerprint(F.col("b"))).alias("same"),
-        *[paragraph_sketch.sentence_digests(F.col(c)).alias(c) for c in "ab"])
-    got = df.select("same", paragraph_sketch.likeness(F.col("a"), F.col("b")).alias("near")).collect()
-    assert [r["same"] for r in got] == [True, False, False, True, False, True]
-    assert [got[i]["near"] for i in (0, 2, 3, 4, 5)] == [1, 0, 1, 0, 1] and 0.3 < got[1]["near"] < 1
-
-
-def test_likeness_counts_every_shared_sentence(spark):
-    sentences = [f" {' '.join(_words(i, 6))}." for i in range(3000)]
-    edited = [s if i % 20 else f" Changed {i}." for i, s in enumerate(sentences)]
-    one = " ".join(_words(5000, 20))
-    rows = [("".join(sentences), "".join(edited)), ("".join(sentences[:1500]), "".join(sentences[1500:])),
-            (one, one[:60] + " ".join(_words(5001, 10))), ("".join(sentences[:100]), "".join(sentences[:50] + sentences[200:250]))]
-    df = spark.createDataFrame(rows, "a string, b string")
-    near = [r[0] for r in df.select(paragraph_sketch.text_likeness(F.col("a"), F.col("b"))).collect()]
-    assert near[0] == pytest.approx(0.95) and near[1] == 0 and 0.4 < near[2] < 0.7 and near[3] == 0.5
+    long_text = " ".join(_words(4, 60_000))
+    pairs = [(text, text), (text, text[:3000] + "Other end."), (text, "Nothing. Alike."), ("", None), ("", "A."), ("x" * 100_000, "x" * 100_000),
+             ("One. Two. Two. Two. ", "One. Two. "), (long_text, long_text), (long_text, text), (None, None)]
+    found = _compared(spark, pairs)
+    assert [r["a"] == r["b"] for r in found] == [True, False, False, True, False, True, True, True, False, True]
+    assert all(r["near"] == 1 for r in found if r["a"] == r["b"])
+    assert [found[i]["near"] for i in (2, 4)] == [0, 0] and 0.3 < found[1]["near"] < 1
+    assert found[8]["near"] < 0.1  # lengths too different to read all back
+
+
+def test_passages_cover_the_whole_text(spark):
+    texts = ["", " .. lead", "a b c d e f g h i j. k\nl  m!? n", "3.14 and so on...", "\u4e00" * 100, "tab\tand\r\nline\n\n", text := " ".join(_words(1, 3000)), text]
+    cut = spark.createDataFrame([(t,) for t in texts], "t string").select(F.regexp_extract_all("t", F.lit(paragraph_sketch.PASSAGE), F.lit(0)))
+    assert ["".join(r[0]) for r in cut.collect()] == texts
 
 
 # ---- token files
