@@ -160,7 +160,7 @@ def _compared(spark, pairs):
     prints = paragraph_sketch.fingerprints(rows, ["id", "side"]).cache()
     both = prints.filter("side = 'a'").select("id", F.col("fingerprint").alias("a")).join(prints.filter("side = 'b'").select("id", F.col("fingerprint").alias("b")), "id")
     found = both.join(paragraph_sketch.differences(both, ["id"]), "id", "left")
-    return found.withColumn("near", paragraph_sketch.likeness(F.col("a"), F.col("b"), F.col("differing"))).orderBy("id").collect()
+    return found.withColumn("near", paragraph_sketch.likeness(F.col("a.passages"), F.col("b.passages"), F.col("differing"))).orderBy("id").collect()
 
 
 def test_differences_equal_those_of_the_sets_of_passages(spark):
