@@ -91,9 +91,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, id_column:
                        items_at_once: int = 20_000) -> DataFrame:
     """``id_column``, ``n_words``, ``spans`` (hit word ranges) and ``item_ids`` for every row of ``documents``.
 
-    The items go to the tasks in blocks of ``items_at_once``, each read against all documents, so a
-    benchmark of any size works in bounded memory; with one block, the usual case, there is no
-    shuffle.  Null texts have no words.  Repeated items count once; items without an id mark words
+    The items go to the tasks in blocks of ``items_at_once``, each read against all documents, so tasks
+    hold one block's tables at a time.  All items pass through Spark's driver and must fit there.  Null texts have no words.  Repeated items count once; items without an id mark words
     but aren't listed.  Repeated document rows each keep their row.
     """
     items = benchmark.select(F.col(item_id).cast("string"), F.col(item_text))
