@@ -79,16 +79,19 @@ def maximal_segments(scores: Iterable[tuple[int, float]], cost: float) -> list[t
     return [(start, end, after - before) for start, end, before, after, _ in kept]
 
 
-def _evidence(segments: list[tuple[int, int, float]], words: int, model: ToxicityModel) -> float:
-    """How unlikely the passages are in clean text: -ln of the smallest chance over their ranks."""
-    best = 0.0
-    for rank, score in enumerate(sorted((s[2] for s in segments), reverse=True)[:20], 1):
-        log_mean = math.log(model.scale * max(words, 1)) - model.decay * score
-        if log_mean > 3:
-            break
-        # Poisson chance of `rank` or more such passages, by its leading term.
-        best = max(best, min(700.0, -(rank * log_mean - math.lgamma(rank + 1))))
-    return best
+def _evidence(scores: list[float], words: int, model: ToxicityModel) -> float:
+    """How unlikely passages with these scores are in clean text: -ln of the smallest chance over their ranks.
+
+    By chance, the number of passages that score as much as the k-th follows a Poisson distribution;
+    its tail from k on is bounded by the leading term.  Ranks at or below the mean are no evidence.
+    """
+    if not scores:
+        return 0.0
+    log_means = math.log(model.scale * max(words, 1)) - model.decay * np.sort(scores)[::-1]
+    ranks = np.arange(1, len(scores) + 1)
+    means = np.exp(np.minimum(log_means, 700))
+    chances = means - ranks * log_means + np.cumsum(np.log(ranks))
+    return float(min(700.0, np.max(chances, where=ranks > means, initial=0.0)))
 
 
 class _Scorer:
@@ -197,7 +200,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, id_column: str = "d
             found = [scorer.segments(t) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array([n for _, n in found], pa.int64()),
-                 pa.array([sorted((s[2] for s in segments), reverse=True)[:20] for segments, _ in found], pa.list_(pa.float64()))],
+                 pa.array([[s[2] for s in segments] for segments, _ in found], pa.list_(pa.float64()))],
                 ["label", "words", "scores"])
 
     return _calibrated(plain, sample.mapInArrow(passages, "label int, words long, scores array<double>").collect())
@@ -214,7 +217,7 @@ def _calibrated(plain: ToxicityModel, sample: list) -> ToxicityModel:
     decay = float(min(max(decay, 0.2), 3.0))
     scale = (len(scores) + 0.5) / words * math.exp(decay * floor)
     model = ToxicityModel(plain.terms, plain.cost, decay, scale, 1.0, -2.0)
-    x = np.array([math.log1p(_evidence([(0, 0, s) for s in r.scores], r.words, model)) for r in sample])
+    x = np.array([math.log1p(_evidence(r.scores, r.words, model)) for r in sample])
     y = np.array([float(r.label) for r in sample])
     if not len(y) or y.min() == y.max():
         return ToxicityModel(plain.terms, plain.cost, decay, scale, 1.0, -5.0)
@@ -243,7 +246,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
             for value in column:
                 segments, words = scorer.segments(value.as_py())
                 worst = max(segments, key=lambda s: (s[2], -s[0]), default=(None, None, 0.0))
-                out.append({"score": _probability(_evidence(segments, words, model), model), "passages": len(segments),
+                out.append({"score": _probability(_evidence([s[2] for s in segments], words, model), model), "passages": len(segments),
                             "worst_start": worst[0], "worst_end": worst[1]})
             yield pa.array(out, pa.struct([("score", pa.float64()), ("passages", pa.int32()),
                                            ("worst_start", pa.int32()), ("worst_end", pa.int32())]))
