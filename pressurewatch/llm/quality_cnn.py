@@ -63,29 +63,19 @@ def _pooled(chunks: np.ndarray, tables: np.ndarray, bias: np.ndarray) -> np.ndar
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", label: str = "quality",
-                per_class: int = 1500, chunks_per_text: int = 12, filters: int = 16, epochs: int = 12,
-                seed: int = 7) -> ByteNetwork:
+                per_class: int = 1500, filters: int = 16, epochs: int = 12, seed: int = 7) -> ByteNetwork:
     """Train the network on at most 4 * ``per_class`` labelled texts.
 
-    From a training text longer than ``chunks_per_text`` chunks, that many are taken at even
-    distances; scoring always reads all of them.  Without labels of both kinds the network
-    answers with the one label it has seen, or 0.5.
+    Training reads whole texts, as scoring does; they are sent to the driver, so ``per_class``
+    bounds what it holds.  Without labels of both kinds the network answers with the one label it
+    has seen, or 0.5.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for text in batch.column("text").to_pylist():
-                chunks = byte_chunks(text)
-                out.append(chunks[np.unique(np.linspace(0, len(chunks) - 1, chunks_per_text).astype(int))].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary()), batch.column("label")], ["chunks", "label"])
-
     sample = labelled_texts(documents, labels, label, per_class, id_column)
-    rows = sorted((bytes(r.chunks), r.label) for r in sample.mapInArrow(cut, "chunks binary, label int").collect())
-    return train(rows, filters, epochs, seed)
+    return train(sorted((r.text, r.label) for r in sample.collect()), filters, epochs, seed)
 
 
-def train(rows: list[tuple[bytes, int]], filters: int, epochs: int, seed: int) -> ByteNetwork:
+def train(rows: list[tuple[str, int]], filters: int, epochs: int, seed: int) -> ByteNetwork:
     """Adam on the logistic loss, both labels weighted alike; gradients pass through the pooled positions."""
     random = np.random.default_rng(seed)
     params = {"filters": random.normal(0, 0.15, (WIDTH, 256, filters)).astype(np.float32),
@@ -95,7 +85,7 @@ def train(rows: list[tuple[bytes, int]], filters: int, epochs: int, seed: int) -
     if not len(y) or y.min() == y.max():
         offset = 0.0 if not len(y) else (4.0 if y[0] == 1 else -4.0)
         return ByteNetwork(params["filters"], params["bias"], np.zeros(2 * filters, np.float32), offset)
-    texts = [np.frombuffer(data, np.uint8).reshape(-1, CHUNK + WIDTH - 1) for data, _ in rows]
+    texts = [byte_chunks(text) for text, _ in rows]
     importance = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y).mean())
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in params.items()}
     step = 0
@@ -118,9 +108,12 @@ def _gradients(params: dict, texts: list[np.ndarray], y: np.ndarray, importance:
     sizes = np.array([len(t) for t in texts])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     n = params["filters"].shape[2]
-    responses = _responses(chunks, _pair_tables(params["filters"]))
-    where = responses.argmax(axis=1)
-    pooled = np.take_along_axis(responses, where[:, None, :], 1)[:, 0] + params["bias"]
+    tables, where, pooled = _pair_tables(params["filters"]), [], []
+    for i in range(0, len(chunks), CHUNKS_AT_ONCE):
+        responses = _responses(chunks[i: i + CHUNKS_AT_ONCE], tables)
+        where.append(responses.argmax(axis=1))
+        pooled.append(np.take_along_axis(responses, where[-1][:, None, :], 1)[:, 0])
+    where, pooled = np.concatenate(where), np.concatenate(pooled) + params["bias"]
     active = pooled > 0
     pooled = np.maximum(pooled, 0)
     mean, top = np.add.reduceat(pooled, starts) / sizes[:, None], np.maximum.reduceat(pooled, starts)
