@@ -66,10 +66,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_segmentations(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """The best segmentation of every document into vocabulary pieces, and the next best ones."""
-    documents = read_corpus(spark, data_dir, "documents")
-    pieces = piece_nbest.encode_nbest(F.col("text"), model_file or tokenizer_file())
-    return documents.select("doc_id", pieces.alias("found")).select("doc_id", "found.score", "found.ids", "found.others")
+    """The best segmentation of every document into vocabulary pieces, the next best ones, and whether it decodes to the text."""
+    return piece_nbest.segment_documents(read_corpus(spark, data_dir, "documents"), model_file or tokenizer_file())
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
@@ -62,7 +62,9 @@ class Vocabulary:
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(self.pieces) if model.is_byte(i)}
         if len(self.bytes) != 256:
             raise ValueError("the vocabulary needs a piece for every byte")
-        self.byte_values = {i: b for b, i in self.bytes.items()}
+        values = {i: bytes([b]) for b, i in self.bytes.items()}
+        #: What each piece stands for in the decoded text.
+        self.written = [values.get(i, p.replace(SPACE, " ").encode()) for i, p in enumerate(self.pieces)]
         usable = [i for i in range(len(self.pieces)) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         scores = {i: model.get_score(i) for i in usable}
         ranked = min(scores.values()) < -1000  # merge ranks
@@ -249,11 +251,7 @@ def encoder(model_file: str) -> Encoder:
 
 def decode(ids: list[int] | np.ndarray, vocabulary: Vocabulary) -> str:
     """The text that was encoded; exact for every text."""
-    out: list[bytes] = []
-    for i in np.asarray(ids).tolist():
-        byte = vocabulary.byte_values.get(i)
-        out.append(bytes([byte]) if byte is not None else vocabulary.pieces[i].replace(SPACE, " ").encode())
-    return b"".join(out).decode("utf-8", "replace")[1:]
+    return b"".join(map(vocabulary.written.__getitem__, np.asarray(ids).tolist())).decode("utf-8", "replace")[1:]
 
 
 def _segmentations(found: list[tuple[float, bytes, list]]) -> pa.StructArray:
@@ -297,3 +295,13 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
             yield pa.array([None if not value.is_valid else decode(value.values.to_numpy(), vocabulary) for value in column], pa.string())
 
     return decoded(ids)
+
+
+def segment_documents(documents: DataFrame, model_file: str, *, id_column: str = "doc_id", text: str = "text", n: int = 4) -> DataFrame:
+    """``id_column``, ``score``, ``ids`` and ``others`` of every document, as ``encode_nbest`` gives them, and ``restored``.
+
+    ``restored`` tells whether decoding the ids gives the text back; null counts as empty text.
+    """
+    found = documents.select(F.col(id_column), F.col(text).alias("text"), encode_nbest(F.col(text), model_file, n).alias("found"))
+    back = decode_pieces(F.col("found.ids"), model_file) == F.coalesce("text", F.lit(""))
+    return found.select(id_column, "found.score", "found.ids", "found.others", back.alias("restored"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import math
 import random
 
 import numpy as np
@@ -126,6 +127,16 @@ def test_toxicity_learns_stems_and_leaves_clean_texts_alone(spark):
     assert unlabelled.terms == {}
 
 
+def test_every_passage_of_a_long_text_is_evidence():
+    model = toxicity.ToxicityModel({}, 0.05, 1.0, 0.001, 1.0, 0.0)
+    words = 100_000  # by chance, about 37 passages that score 1
+    assert toxicity._evidence([1.0] * 30, words, model) == 0 and toxicity._evidence([], 0, model) == 0
+    few, many = (toxicity._evidence([1.0] * n, words, model) for n in (60, 300))
+    assert 0 < few < many
+    exact = -math.log(1 - sum(math.exp(-36.79) * 36.79**k / math.factorial(k) for k in range(60)))
+    assert few == pytest.approx(exact, rel=0.15)
+
+
 # ---- chat examples
 
 
@@ -271,14 +282,37 @@ def test_groups_of_copies_keep_one_whole_text(spark):
     shares_a_line = exact.split("\n")[0] + "\n" + " ".join(_words(30, 20))
     others = [f"menu\n{' '.join(_words(100 + i, 20))}" for i in range(40)]
     pages = _documents(spark, [exact] * 30 + near + [shares_a_line] + others)
-    cleaned = line_dedup.drop_boilerplate(pages)
+    cleaned = line_dedup.drop_boilerplate(pages, leave_one="doc_id")
     found = {r["doc_id"]: r["text"] for r in cleaned.collect()}
     assert [found[i] for i in range(51)] == [exact] * 30 + near + [shares_a_line]
-    assert [found[51 + i] for i in range(40)] == [text.removeprefix("menu\n") for text in others]
+    assert [found[51 + i] for i in range(40)] == others[:1] + [text.removeprefix("menu\n") for text in others[1:]]
     kept = [r["text"] for r in ngram_join.keep_first(cleaned).collect()]
     assert len(kept) == 43 and exact in kept and near[0] in kept
 
 
+def test_news_below_a_long_menu_stay_apart(spark):
+    menu = "\n".join(" ".join(_words(1000 + i, 6)) for i in range(20))
+    news = [" ".join(_words(i, 15)) for i in range(200)]
+    pages = _documents(spark, [f"{menu}\n{item}" for item in news])
+    cleaned = line_dedup.drop_boilerplate(pages, leave_one="doc_id")
+    assert [r["text"] for r in ngram_join.keep_first(cleaned).orderBy("doc_id").collect()] == [f"{menu}\n{news[0]}"] + news[1:]
+    assert [r["text"] for r in line_dedup.drop_boilerplate(pages).orderBy("doc_id").collect()] == news
+
+
+def test_shared_paragraphs_survive_once(spark):
+    shared = "\n".join(" ".join(_words(2000 + i, 40)) for i in range(2))
+    own = [" ".join(_words(i, 40)) for i in range(160)]
+    pages = _documents(spark, [f"{shared}\n{text}" if i < 60 else text for i, text in enumerate(own)])
+    cleaned = line_dedup.drop_boilerplate(pages, leave_one="doc_id")
+    assert [r["text"] for r in ngram_join.keep_first(cleaned).orderBy("doc_id").collect()] == [f"{shared}\n{own[0]}"] + own[1:]
+
+
+def test_boilerplate_without_ids_and_repeated_rows(spark):
+    rows = [(None, f"menu\nown {i} text", "a") for i in range(9)] + [(7, "menu\nlast one", "b")] * 3 + [(None, None, None)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert sorted(map(str, line_dedup.drop_boilerplate(pages, leave_one="doc_id").collect())) == sorted(map(str, pages.collect()))
+
+
 # ---- pieces
 
 
@@ -314,6 +348,16 @@ def test_text_nbest_and_round_trip(pieces):
             assert piece_nbest.decode(changed, pieces.vocabulary) == text and changed != best
 
 
+def test_segmented_documents_decode_to_their_texts(spark):
+    texts = ["", None, "  two  spaces ", "\u2581 literal \n\n\ttab", "na\u00efve \u6771\u4eac \U0001f600 \x00 end", "y" * 5000, "same", "same"]
+    docs = _documents(spark, texts).withColumn("found", F.lit(1)).withColumn("ids", F.lit(2))
+    rows = piece_nbest.segment_documents(docs, tokenizer_file()).orderBy("doc_id").collect()
+    assert len(rows) == len(texts) and all(r["restored"] for r in rows)
+    lost = spark.createDataFrame([(None,)], "ids array<int>").select(piece_nbest.decode_pieces(F.col("ids"), tokenizer_file()))
+    assert lost.first()[0] is None
+    assert piece_nbest.segment_documents(docs.limit(0), tokenizer_file()).count() == 0
+
+
 # ---- benchmark passages
 
 
