@@ -23,8 +23,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_site_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops lines that are common on their source; copies of a document stay whole for the next stage."""
-    cleaned = line_dedup.drop_boilerplate(docs, host="source")
+    """Leaves lines that are common on their source in one document; copies stay whole for the next stage."""
+    cleaned = line_dedup.drop_boilerplate(docs, host="source", leave_one="doc_id")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
@@ -39,9 +39,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Writes each text as the ids of its best segmentation, with the next best ones."""
-    found = docs.select("doc_id", piece_nbest.encode_nbest(F.col("text"), tokenizer_file()).alias("found"))
-    return found.select("doc_id", "found.score", "found.ids", "found.others")
+    """Writes each text as the ids of its best segmentation, with the next best ones, and decodes it again."""
+    return piece_nbest.segment_documents(docs, tokenizer_file())
 
 
 STAGES = [
