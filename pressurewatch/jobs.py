@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from pressurewatch.plans import events, maintenance, reports, spread, views
 from pressurewatch.plans import sweep as sweep_plans
 from pressurewatch.sources import history, ingest, sinks, tables
 from pressurewatch.sources import panel as panel_src
-from pressurewatch.streaming import monitor_stream
+from pressurewatch.streaming import monitor_stream, panel_stream
 
 _log = logging.getLogger(__name__)
 
@@ -85,15 +86,24 @@ def indicator_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_src.indicator_lookup(tables.read_catalog(spark, data_dir))
 
 
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly panel ``code, year, month, e, fx`` (lazy, not written)."""
-    return panel_src.build_panel(tables.read_observations(spark, data_dir), tables.read_catalog(spark, data_dir))
+def panel(spark: SparkSession, data_dir: str, areas: Sequence[str] | None = None, first_year: int | None = None,
+          last_year: int | None = None) -> DataFrame:
+    """The monthly panel ``code, year, month, e, fx`` (lazy, not written), of all or of chosen area codes and years."""
+    chosen = tables.scan_observations(spark, data_dir, areas=areas, first_year=first_year, last_year=last_year)
+    return panel_src.build_panel(chosen, tables.read_catalog(spark, data_dir))
 
 
-def build_panel(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def build_panel(spark: SparkSession, data_dir: str, output: str | None = None, areas: Sequence[str] | None = None,
+                first_year: int | None = None, last_year: int | None = None) -> DataFrame:
     """Build the panel from landed observations and write it for later jobs."""
     out = output or workspace.output_path(spark, data_dir, "panel")
-    return sinks.publish(panel(spark, data_dir), out, schemas.PANEL)
+    return sinks.publish(panel(spark, data_dir, areas, first_year, last_year), out, schemas.PANEL)
+
+
+def import_download(spark: SparkSession, download: str, output: str, e_code: str, fx_code: str, areas: Sequence[str] | None = None,
+                    first_year: int | None = 1950, last_year: int | None = None) -> DataFrame:
+    """Write the panel from a wide CSV download, for chosen indicators, area codes and years."""
+    return sinks.publish(tables.read_download(spark, download, e_code, fx_code, areas, first_year, last_year), output, schemas.PANEL)
 
 
 def panel_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -705,10 +715,10 @@ def streaming_refresh(spark: SparkSession, data_dir: str, output: str | None = N
 
 def streaming_latest_panel(spark: SparkSession, data_dir: str, output: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """The newest-vintage panel maintained from the stream by upserting each batch."""
-    root = run_monitor_stream(spark, data_dir, output, max_files_per_trigger=max_files_per_trigger,
-                              job="streaming_latest_panel")
-    return monitor_stream.panel_table(spark, root)
+    """The newest-vintage panel maintained from the stream by upserting the months that each batch changes."""
+    root = _stream_root(spark, data_dir, output, "streaming_latest_panel")
+    panel_stream.run(spark, tables.table_path(data_dir, "observations"), root, tables.read_catalog(spark, data_dir), max_files_per_trigger)
+    return panel_stream.latest_panel(spark, root)
 
 
 def streaming_quarantine(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -121,7 +121,7 @@ def normalize_panel(raw_wide: DataFrame, e_column: str = "ENDE_XDC_USD_RATE",
         F.col("iso2c").alias("code"),
         period_year(ym).alias("year"),
         period_month(ym).alias("month"),
-        nan_to_null(F.col(e_column).cast("double")).alias("e"),
-        nan_to_null(F.col(fx_column).cast("double")).alias("fx"),
+        nan_to_null(raw_wide[f"`{e_column}`"].cast("double")).alias("e"),
+        nan_to_null(raw_wide[f"`{fx_column}`"].cast("double")).alias("fx"),
     )
     return out.filter(F.col("year").isNotNull() & F.col("month").isNotNull())

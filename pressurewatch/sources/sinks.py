@@ -42,7 +42,7 @@ def export_csv(table: DataFrame, path: str, labels: dict[str, str]) -> None:
     Nulls are written as empty fields; fields holding commas or quotes are quoted
     (and quotes escaped by doubling), so they read back unchanged.
     """
-    renamed = table.select(*[table[c].alias(labels.get(c, c)) for c in table.columns])
+    renamed = table.select(*[table[f"`{c}`"].alias(labels.get(c, c)) for c in table.columns])
     (
         renamed.write.mode("overwrite")
         .option("header", True)

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pressurewatch import jobs, schemas
 from pressurewatch.plans import reference_sql as plan_sql
 from pressurewatch.sources import reference_sql as source_sql
-from pressurewatch.streaming import monitor_stream
+from pressurewatch.streaming import monitor_stream, panel_stream
 from tests.helpers import assert_matches_sql
 
 
@@ -78,3 +78,15 @@ def test_replay_after_a_stop_while_replacing_clean_buckets(spark, small_dir, scr
     assert not os.path.exists(f"{stopped}/clean/area_bucket={bucket}")
     monitor_stream.MonitorStream(stopped, catalog, areas)(batches[1], 1)
     assert_matches_sql(monitor_stream.monitor_table(spark, stopped), small_dir, plan_sql.CRISIS_DETECTION_SQL)
+
+
+def test_panel_stream_keeps_the_newest_revision_over_a_restart(spark, small_dir, scratch):
+    source, root = os.path.join(scratch, "landing_panel"), os.path.join(scratch, "stream_panel")
+    _split(os.path.join(small_dir, "observations.parquet"), source, 3)
+    catalog = jobs.tables.read_catalog(spark, small_dir)
+    assert panel_stream.latest_panel(spark, root).isEmpty()
+    panel_stream.run(spark, os.path.join(source, "part-001.parquet"), root, catalog)
+    panel_stream.run(spark, source, root, catalog, max_files_per_trigger=1)
+    panel_stream.run(spark, source, root, catalog)
+    assert len([n for n in os.listdir(f"{root}/changes") if n.startswith("batch_id=")]) >= 3
+    assert_matches_sql(panel_stream.latest_panel(spark, root), small_dir, source_sql.BUILD_PANEL_SQL)
