@@ -20,7 +20,7 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -833,19 +833,28 @@ def crisis_publication_history(spark: SparkSession, data_dir: str, output: str |
     """When each crisis first appeared in the monthly editions of the monitor, and whether it was withdrawn.
 
     An edition is the monitor from all rows landed by the end of a UTC month.  Each is written whole
-    to its own folder below ``output``, so a rerun replaces it.
+    to its own folder below ``output``, so a rerun replaces it.  The detector runs only for areas with
+    a new value in the month; the others keep their rows of the edition before.
     """
     out = output or workspace.output_path(spark, data_dir, "editions")
     obs, catalog, areas = (read(spark, data_dir) for read in (tables.read_observations, tables.read_catalog, tables.read_areas))
-    landed = obs.select(F.trunc(monitor_stream.landing_day(), "month").alias("edition")).distinct()
-    months = sorted(r[0] for r in landed.collect() if r[0] is not None)  # bounded by the calendar
-    published = None
+    months = sorted(r[0] for r in obs.select(_landing_month("loaded_at")).distinct().collect() if r[0] is not None)  # bounded by the calendar
+    codes = panel_src.resolve_indicator_codes(catalog)
+    values = history.observation_validity(obs.filter(F.col("indicator").isin(codes["e"] + codes["fx"])))
+    values = sinks.publish(values, _sibling(out, "edition_values"))
+    edition = published = spark.createDataFrame([], schemas.MONITOR).withColumn("edition", F.col("date"))
     for month in months:
         following = (month + dt.timedelta(days=32)).replace(day=1)
-        known = obs.filter(F.col("loaded_at") < F.timestamp_micros(F.lit(_utc_micros(f"{following}T00:00:00"))))
-        edition = monitor_plans.crisis_detection(panel_src.build_panel(known, catalog), areas, params)
-        edition = sinks.publish(edition, f"{out}/{month:%Y-%m}", schemas.MONITOR).withColumn("edition", F.lit(month))
-        published = edition if published is None else published.unionByName(edition)
-    if published is None:
-        published = detection(spark, data_dir, params).limit(0).withColumn("edition", F.col("date"))
+        last_moment = F.timestamp_micros(F.lit(_utc_micros(f"{following}T00:00:00") - 1))
+        changed = values.filter(_landing_month("valid_from") == F.lit(month)).select("iso2c").distinct()
+        known = history.as_of(values, last_moment).join(changed, "iso2c", "left_semi")
+        renewed = monitor_plans.crisis_detection(panel_src.panel_from_good_rows(known, codes), areas, params)
+        same = edition.drop("edition").join(areas.join(changed, "iso2c", "left_semi").select(F.col("iso3c").alias("code")), "code", "left_anti")
+        edition = sinks.publish(renewed.unionByName(same), f"{out}/{month:%Y-%m}", schemas.MONITOR).withColumn("edition", F.lit(month))
+        published = published.unionByName(edition)
     return events.publication_history(published, F.lit(months[-1] if months else None).cast("date"))
+
+
+def _landing_month(column: str) -> Column:
+    """First day of the UTC month of a timestamp."""
+    return F.trunc(monitor_stream.landing_day(column), "month")

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pressurewatch.operators import detect
@@ -192,6 +193,7 @@ def test_cooldown_laws_on_landed_data(spark, medium_dir):
 
     df = jobs.crisis_cooldown(spark, medium_dir).filter(F.col("cc") > F.col("candidate"))
     assert df.count() == 0
-    crises = jobs.crisis_cooldown(spark, medium_dir).filter(F.col("cc") == 1).select("code", "year", "month")
-    rows = sorted((r["code"], r["year"] * 12 + r["month"]) for r in crises.collect())
-    assert rows, "expected some crises"
+    series = Window.partitionBy("code").orderBy("year", "month")
+    crises = jobs.crisis_cooldown(spark, medium_dir).withColumn("place", F.row_number().over(series)).filter("cc = 1")
+    gaps = crises.select((F.col("place") - F.lag("place").over(series)).alias("gap")).filter("gap IS NOT NULL")
+    assert gaps.agg(F.min("gap")).first()[0] > jobs.DEFAULT_PARAMS.acc_stress

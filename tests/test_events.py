@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pressurewatch import jobs
 from pressurewatch.plans import events, events_sql
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_rows_match
 
 CASES = [
     ("crisis_durations", jobs.crisis_durations, events_sql.CRISIS_DURATIONS_SQL),
@@ -43,3 +43,15 @@ def test_crises_not_withdrawn_are_those_of_the_calendar(spark, small_dir):
     kept = {(r["code"], r["date"]) for r in history.filter("NOT withdrawn").collect()}
     assert kept == {(r["code"], r["date"]) for r in jobs.crisis_calendar(spark, small_dir).collect()}
     assert history.filter("first_edition > last_edition OR editions < 1").isEmpty()
+
+
+def test_editions_equal_the_monitor_of_what_had_landed(spark, small_dir, tmp_path):
+    jobs.crisis_publication_history(spark, small_dir, output=f"{tmp_path}/editions")
+    observations, catalog, areas = (read(spark, small_dir) for read in (jobs.tables.read_observations, jobs.tables.read_catalog, jobs.tables.read_areas))
+    months = sorted(p.name for p in (tmp_path / "editions").iterdir())
+    assert len(months) > 3
+    for month, following in [(months[1], months[2]), (months[-2], months[-1])]:
+        known = observations.filter(F.unix_micros("loaded_at") < jobs._utc_micros(f"{following}-01T00:00:00"))
+        expected = jobs.monitor_plans.crisis_detection(jobs.panel_src.build_panel(known, catalog), areas)
+        found = spark.read.parquet(f"{tmp_path}/editions/{month}")
+        assert_rows_match([tuple(r) for r in found.collect()], [tuple(r) for r in expected.select(*found.columns).collect()])

@@ -92,7 +92,7 @@ def test_area_check_fails_on_repeated_keys(spark, small_dir, scratch):
     areas = jobs.tables.read_areas(spark, small_dir)
     areas.unionByName(areas.limit(1)).toPandas().to_parquet(os.path.join(landing, "areas.parquet"))
     assert jobs.area_dimension_check(spark, landing).count() == 0
-    assert jobs.area_dimension_check(spark, small_dir).count() >= 0
+    assert not jobs.area_dimension_check(spark, small_dir).isEmpty()
 
 
 def test_scan_and_wide_panel(spark, small_dir):
