@@ -112,3 +112,11 @@ def test_scan_and_wide_panel(spark, small_dir):
 def test_sweep_matches_reference_sql(spark, small_dir):
     assert_matches_sql(jobs.parameter_sweep(spark, small_dir), small_dir, plan_sql.PARAMETER_SWEEP_SQL)
     assert_matches_sql(jobs.sweep_agreement(spark, small_dir), small_dir, plan_sql.SWEEP_AGREEMENT_SQL)
+
+
+def test_sweep_is_written_where_it_is_computed(spark, small_dir, scratch):
+    """One task writes all scenarios: no second shuffle deals the much larger result by scenario."""
+    out = os.path.join(scratch, "sweep_in_place")
+    jobs.parameter_sweep(spark, small_dir, output=out, files_per_scenario=1)
+    files = [name for _, _, names in os.walk(out) for name in names if name.endswith(".parquet")]
+    assert len(files) > 50 and {name[:10] for name in files} == {"part-00000"}
