@@ -120,3 +120,13 @@ def test_sweep_is_written_where_it_is_computed(spark, small_dir, scratch):
     jobs.parameter_sweep(spark, small_dir, output=out, files_per_scenario=1)
     files = [name for _, _, names in os.walk(out) for name in names if name.endswith(".parquet")]
     assert len(files) > 50 and {name[:10] for name in files} == {"part-00000"}
+
+
+def test_sweep_reports_keep_their_parts(spark, medium_dir, monkeypatch):
+    """The panel is small and what becomes of it is not, so Spark must not merge its parts into a few tasks."""
+    from pressurewatch.plans import sweep
+
+    monkeypatch.setattr(sweep, "SORTED_ROWS", 20_000)
+    rows, areas, grid = jobs._sweep_inputs(spark, medium_dir, jobs.workspace.output_path(spark, medium_dir, "parts"))
+    found = sweep.parameter_sweep(rows, areas, grid).select(F.spark_partition_id()).distinct().count()
+    assert sweep.partitions(rows, grid) > 8 and found > 8
