@@ -228,8 +228,11 @@ class Encoder:
         ids, scores, losses = zip(*map(self.seen.__getitem__, parts))
         total = math.fsum(scores)
         # Only the n - 1 parts that lose least by their second choice can differ among the best n.
-        free = heapq.nsmallest(n - 1, zip(losses, range(len(parts))))
-        choices = {i: self.lists(parts[i], n) for loss, i in free if loss < math.inf}
+        left, choices = list(losses), {}
+        while len(choices) < n - 1 and (least := min(left)) < math.inf:
+            i = left.index(least)
+            left[i] = math.inf
+            choices[i] = self.lists(parts[i], n)
         best: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
         for i, found in choices.items():
             best = heapq.nsmallest(n, ((lost + found[0][0] - score, (*chosen, (i, c)) if c else chosen)
@@ -276,9 +279,9 @@ def encode_nbest(text: Column, model_file: str, n: int = 4) -> Column:
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = encoder(model_file)
         for column in columns:
-            # Python objects exist for a few texts at a time only; whole batches of them would stay with the worker.
-            parts = [_segmentations(pieces.encode(column.slice(i, TEXTS_AT_ONCE).to_pylist(), n)) for i in range(0, len(column), TEXTS_AT_ONCE)]
-            yield pa.concat_arrays(parts or [_segmentations([])])
+            # Objects and results exist for a few texts at a time only; whole batches of them would stay with the worker.
+            for i in range(0, max(1, len(column)), TEXTS_AT_ONCE):
+                yield _segmentations(pieces.encode(column.slice(i, TEXTS_AT_ONCE).to_pylist(), n))
         # Python workers live on for tasks of other stages, which need the memory.
         pa.default_memory_pool().release_unused()
 
@@ -292,7 +295,9 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = encoder(model_file).vocabulary
         for column in columns:
-            yield pa.array([None if not value.is_valid else decode(value.values.to_numpy(), vocabulary) for value in column], pa.string())
+            for i in range(0, max(1, len(column)), TEXTS_AT_ONCE):
+                yield pa.array([None if not value.is_valid else decode(value.values.to_numpy(), vocabulary) for value in column.slice(i, TEXTS_AT_ONCE)], pa.string())
+        pa.default_memory_pool().release_unused()
 
     return decoded(ids)
 
