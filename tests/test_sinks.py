@@ -130,3 +130,14 @@ def test_sweep_reports_keep_their_parts(spark, medium_dir, monkeypatch):
     rows, areas, grid = jobs._sweep_inputs(spark, medium_dir, jobs.workspace.output_path(spark, medium_dir, "parts"))
     found = sweep.parameter_sweep(rows, areas, grid).select(F.spark_partition_id()).distinct().count()
     assert sweep.partitions(rows, grid) > 8 and found > 8
+
+
+def test_sweep_attaches_areas_before_the_scenarios(spark, medium_dir, monkeypatch):
+    """With too many areas to send to all tasks, the join shuffles the panel and not the rows of all scenarios."""
+    from pressurewatch.plans import sweep
+
+    monkeypatch.setattr(sweep, "SORTED_ROWS", 20_000)
+    rows, areas, grid = jobs._sweep_inputs(spark, medium_dir, jobs.workspace.output_path(spark, medium_dir, "placed"))
+    with jobs.workspace.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        crises = sweep.parameter_sweep(rows, areas, grid).groupBy(F.spark_partition_id().alias("part")).agg(F.sum("cc")).collect()
+    assert len(crises) > 8
