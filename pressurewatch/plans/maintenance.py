@@ -11,11 +11,15 @@ gives the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, IntegerType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 BUCKET = "area_bucket"
+#: Column of the stored files that names the write they come from; readers leave it out.
+WRITE = "write_id"
 DEFAULT_BUCKETS = 64
 
 
@@ -31,15 +35,17 @@ def with_bucket(schema: StructType) -> StructType:
 def write_buckets(rows: DataFrame, path: str, touched: list[int], schema: StructType) -> None:
     """Replace the partitions ``touched`` of the bucketed table at ``path`` with ``rows``.
 
-    ``rows`` must hold every row of those buckets and the ``area_bucket`` column.
-    It should be materialised (written to the shared folder and read back): it is
-    read twice, and it must not be derived from ``path`` itself.
+    ``rows`` must hold every row of those buckets and the ``area_bucket`` column.  It is computed once
+    and must not be derived from ``path`` itself.  Rows are brought together by bucket, so that not every task
+    leaves a file in every bucket.
     """
     spark = rows.sparkSession
     cols = [f.name for f in schema.fields] + [BUCKET]
-    rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        BUCKET).parquet(path)
-    present = {r[BUCKET] for r in rows.select(BUCKET).distinct().collect()}
+    write = uuid.uuid4().hex  # tells the new rows from those of buckets that end up without any
+    rows.select(*cols, F.lit(write).alias(WRITE)).hint("rebalance", BUCKET).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    stored = read_buckets(spark, path, StructType([StructField(WRITE, StringType(), True)]))
+    present = {r[BUCKET] for r in stored.filter(F.col(WRITE) == write).select(BUCKET).distinct().collect()}
     empty = spark.createDataFrame([], schema)
     for bucket in sorted(set(touched) - present):
         empty.write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")

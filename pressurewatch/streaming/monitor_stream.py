@@ -12,13 +12,13 @@ as a streaming aggregation.  Instead each micro-batch (``foreachBatch``):
    wins), for the area buckets it touches;
 4. recomputes the panel, the monitor and the December map frames of those
    buckets and replaces them (dynamic partition overwrite; emptied buckets are
-   cleared), after recording crisis alerts against the previous monitor rows.
+   cleared), and records crisis alerts against the previous crises, which it keeps for that.
 
 No watermark is used and nothing is dropped as late.  Every write of a batch
 replaces what an earlier attempt of the same batch wrote, and merges keep the
 newest revision.  A replayed batch goes on from the merged rows that its first attempt
-wrote in full, so stopping at any point and restarting leads to the same tables.  Intermediate results are written to the shared folder before
-they replace the tables they were read from.
+wrote in full, so stopping at any point and restarting leads to the same tables.  Merged rows are written to the shared folder before
+they replace the clean rows they were read from; the other tables are written once, from the table before them.
 """
 
 from __future__ import annotations
@@ -110,41 +110,56 @@ class MonitorStream:
 
         sinks.write_table(ingest.quarantine(landed), self.path(f"quarantine/batch_id={batch_id}"))
         volume = landed.groupBy(landing_day().alias("day"), "indicator", "iso2c").agg(F.count(F.lit(1)).alias("rows"))
-        sinks.write_table(volume, self.path(f"volume/batch_id={batch_id}"))
+        volume = sinks.publish(volume, self.path(f"volume/batch_id={batch_id}"), VOLUME_PARTIAL)
 
         if not self.detect_crises:
             return
         good = panel_src.scoped_good_rows(landed, self.codes)
-        touched = maintenance.touched_buckets(good.select("iso2c"), "iso2c", self.buckets)
+        # The counts tell the areas, without another pass over the landed rows.
+        counted = volume.filter(F.col("indicator").isin(self.codes["e"] + self.codes["fx"]) & (F.col("iso2c") != ""))
+        touched = maintenance.touched_buckets(counted, "iso2c", self.buckets)
         if not touched:
             return
         bucket = maintenance.area_bucket("iso2c", self.buckets)
 
+        incoming = good.select(*[f.name for f in CLEAN_ROWS.fields])
         merged = self._merged_earlier(spark, batch_id)
-        if merged is None:
+        if merged is None and not sinks.path_exists(spark, self.path("clean")):
+            merged = ingest.newest_vintage(incoming).withColumn(maintenance.BUCKET, bucket)
+        elif merged is None:
             existing = self._read_buckets(spark, "clean", CLEAN_ROWS, touched).drop(maintenance.BUCKET)
-            incoming = good.select(*[f.name for f in CLEAN_ROWS.fields])
             merged = ingest.newest_vintage(existing.unionByName(incoming)).withColumn(maintenance.BUCKET, bucket)
             merged = self._stage(merged.withColumn("batch_id", F.lit(batch_id).cast("long")), "clean")
-        maintenance.write_buckets(merged, self.path("clean"), touched, CLEAN_ROWS)
+        merged = self._replace(merged, "clean", touched, CLEAN_ROWS)
 
         panel = panel_src.panel_from_clean(merged, self.codes)
         panel = panel.withColumn(maintenance.BUCKET, maintenance.area_bucket("code", self.buckets))
-        panel = self._stage(panel, "panel")
-        maintenance.write_buckets(panel, self.path("panel"), touched, schemas.PANEL)
+        panel = self._replace(panel, "panel", touched, schemas.PANEL)
 
+        before = self._crises_before(spark, batch_id, touched)
         monitor = crisis_detection(panel, self.areas, self.params, keep=(maintenance.BUCKET,))
-        monitor = self._stage(monitor, "monitor")
+        monitor = self._replace(monitor, "monitor", touched, schemas.MONITOR)
         alerts_path = self.path(f"alerts/batch_id={batch_id}")
         if not sinks.path_exists(spark, alerts_path, "_SUCCESS"):
-            before = self._read_buckets(spark, "monitor", schemas.MONITOR, touched)
             sinks.write_table(crisis_alerts(before, monitor), alerts_path)
-        maintenance.write_buckets(monitor, self.path("monitor"), touched, schemas.MONITOR)
 
         frames = monitor.filter(F.col("month") == 12).select(
             "code", "country", "year", F.col("acc_cc").alias("Currency_Crisis"), maintenance.BUCKET)
         maintenance.write_buckets(frames, self.path("world_map"), touched, schemas.MAP_FRAMES)
 
+    def _replace(self, rows: DataFrame, name: str, touched: list[int], schema: StructType) -> DataFrame:
+        """Replace the touched buckets of a table and return them read back."""
+        maintenance.write_buckets(rows, self.path(name), touched, schema)
+        return self._read_buckets(rows.sparkSession, name, schema, touched)
+
+    def _crises_before(self, spark: SparkSession, batch_id: int, touched: list[int]) -> DataFrame:
+        """Crises stored before this batch.  They are written, since a replay may find the monitor replaced already."""
+        path = self.path(f"crises_before/batch_id={batch_id}")
+        if not sinks.path_exists(spark, path, "_SUCCESS"):
+            stored = self._read_buckets(spark, "monitor", schemas.MONITOR, touched)
+            sinks.write_table(stored.filter(F.col("cc") == 1).select("code", "date", "cc"), path)
+        return sinks.read_back(spark, path, StructType([schemas.MONITOR[c] for c in ("code", "date", "cc")]))
+
 
 def crisis_alerts(before: DataFrame, after: DataFrame) -> DataFrame:
     """'new' for months that became crises, 'retracted' for crises that no longer are."""
