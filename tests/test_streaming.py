@@ -90,3 +90,25 @@ def test_panel_stream_keeps_the_newest_revision_over_a_restart(spark, small_dir,
     panel_stream.run(spark, source, root, catalog)
     assert len([n for n in os.listdir(f"{root}/changes") if n.startswith("batch_id=")]) >= 3
     assert_matches_sql(panel_stream.latest_panel(spark, root), small_dir, source_sql.BUILD_PANEL_SQL)
+
+
+def test_a_batch_writes_few_files_and_each_table_once(spark, medium_dir, scratch):
+    root = os.path.join(scratch, "stream_files")
+    handler = monitor_stream.MonitorStream(root, jobs.tables.read_catalog(spark, medium_dir), jobs.tables.read_areas(spark, medium_dir))
+    handler(jobs.tables.read_observations(spark, medium_dir).repartition(8), 0)
+    for name in ("clean", "panel", "monitor", "world_map"):
+        files = [f for _, _, names in os.walk(f"{root}/{name}") for f in names if f.endswith(".parquet")]
+        assert len(files) <= handler.buckets
+    assert not os.path.exists(f"{root}/staging")
+
+
+def test_replay_after_a_stop_before_the_alerts(spark, small_dir, scratch):
+    root = os.path.join(scratch, "stream_before_alerts")
+    handler = monitor_stream.MonitorStream(root, jobs.tables.read_catalog(spark, small_dir), jobs.tables.read_areas(spark, small_dir))
+    landed = jobs.tables.read_observations(spark, small_dir)
+    handler(landed, 0)
+    crises = monitor_stream.monitor_table(spark, root).filter("cc = 1").count()
+    stopped = f"{root}_stopped"
+    shutil.copytree(root, stopped, ignore=lambda folder, names: [n for n in names if n in ("alerts", "world_map")])
+    monitor_stream.MonitorStream(stopped, jobs.tables.read_catalog(spark, small_dir), handler.areas)(landed, 0)
+    assert crises > 0 and monitor_stream.alerts_table(spark, stopped).count() == crises
