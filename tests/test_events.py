@@ -55,3 +55,12 @@ def test_editions_equal_the_monitor_of_what_had_landed(spark, small_dir, tmp_pat
         expected = jobs.monitor_plans.crisis_detection(jobs.panel_src.build_panel(known, catalog), areas)
         found = spark.read.parquet(f"{tmp_path}/editions/{month}")
         assert_rows_match([tuple(r) for r in found.collect()], [tuple(r) for r in expected.select(*found.columns).collect()])
+
+
+def test_an_edition_keeps_unchanged_rows_in_place(spark, small_dir, tmp_path, monkeypatch):
+    plans, publish = [], jobs.sinks.publish
+    monkeypatch.setattr(jobs.sinks, "publish", lambda df, *rest: plans.append(df._jdf.queryExecution().executedPlan().toString()) or publish(df, *rest))
+    with jobs.workspace.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        jobs.crisis_publication_history(spark, small_dir, output=f"{tmp_path}/editions")
+    joins = [line for line in plans[-1].splitlines() if "LeftAnti" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
