@@ -257,31 +257,36 @@ def decode(ids: list[int] | np.ndarray, vocabulary: Vocabulary) -> str:
     return b"".join(map(vocabulary.written.__getitem__, np.asarray(ids).tolist())).decode("utf-8", "replace")[1:]
 
 
-def _segmentations(found: list[tuple[float, bytes, list]]) -> pa.StructArray:
-    """Results of ``Encoder.encode`` as an array of score, ids and others."""
+def _segmentations(found: list[tuple[float, bytes, list]], restored: list[bool]) -> pa.StructArray:
+    """Results of ``Encoder.encode`` as an array of score, ids and others, and whether each decodes to its text."""
     ends = np.concatenate([[0], np.cumsum([len(ids) // 4 for _, ids, _ in found])])
     ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(f[1] for f in found), np.int32)))
     others = [[{"score": s, "edits": [{"start": a, "length": k, "ids": np.frombuffer(new, np.int32)} for a, k, new in edits]}
                for s, edits in more] for _, _, more in found]
-    return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.float64()), ids, pa.array(others, _OTHERS)], ["score", "ids", "others"])
+    return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.float64()), ids, pa.array(others, _OTHERS), pa.array(restored, pa.bool_())],
+                                      ["score", "ids", "others", "restored"])
 
 
 def encode_nbest(text: Column, model_file: str, n: int = 4) -> Column:
-    """Struct of score and ids of the best segmentation, and up to n - 1 ``others``.
+    """Struct of score and ids of the best segmentation, up to n - 1 ``others``, and ``restored``.
 
     The others, best first, are given by score and edits: ``ids`` replace ``length`` ids from
     ``start`` (counted from 0) of the best one, which keeps results small for long texts.  Null and
-    empty texts have one segmentation, without ids.  ``model_file`` must be readable on every executor.
+    empty texts have one segmentation, without ids.  ``restored`` tells whether decoding the ids gives the text
+    back.  They are decoded where they were made: another Python worker for it would need a vocabulary
+    of its own.  ``model_file`` must be readable on every executor.
     """
 
     @F.arrow_udf("struct<score: double, ids: array<int>, others: array<struct<score: double, edits: "
-                 "array<struct<start: int, length: int, ids: array<int>>>>>>")
+                 "array<struct<start: int, length: int, ids: array<int>>>>>, restored: boolean>")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = encoder(model_file)
         for column in columns:
             # Objects and results exist for a few texts at a time only; whole batches of them would stay with the worker.
             for i in range(0, max(1, len(column)), TEXTS_AT_ONCE):
-                yield _segmentations(pieces.encode(column.slice(i, TEXTS_AT_ONCE).to_pylist(), n))
+                texts = column.slice(i, TEXTS_AT_ONCE).to_pylist()
+                found = pieces.encode(texts, n)
+                yield _segmentations(found, [decode(np.frombuffer(ids, np.int32), pieces.vocabulary) == (value or "") for value, (_, ids, _) in zip(texts, found)])
         # Python workers live on for tasks of other stages, which need the memory.
         pa.default_memory_pool().release_unused()
 
@@ -307,6 +312,4 @@ def segment_documents(documents: DataFrame, model_file: str, *, id_column: str =
 
     ``restored`` tells whether decoding the ids gives the text back; null counts as empty text.
     """
-    found = documents.select(F.col(id_column), F.col(text).alias("text"), encode_nbest(F.col(text), model_file, n).alias("found"))
-    back = decode_pieces(F.col("found.ids"), model_file) == F.coalesce("text", F.lit(""))
-    return found.select(id_column, "found.score", "found.ids", "found.others", back.alias("restored"))
+    return documents.select(F.col(id_column), encode_nbest(F.col(text), model_file, n).alias("found")).select(id_column, "found.*")

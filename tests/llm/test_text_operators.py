@@ -358,6 +358,11 @@ def test_segmented_documents_decode_to_their_texts(spark):
     assert piece_nbest.segment_documents(docs.limit(0), tokenizer_file()).count() == 0
 
 
+def test_one_python_worker_a_task_encodes_and_decodes(spark, capsys):
+    piece_nbest.segment_documents(_documents(spark, ["some text"]), tokenizer_file()).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 # ---- benchmark passages
 
 
