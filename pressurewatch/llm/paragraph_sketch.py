@@ -5,9 +5,9 @@ of cells: a count and the digests' exclusive-or.  A fingerprint holds the cells
 cancels all passages that their texts share.  Peeling then reads the others back: a cell that holds a
 single digest gives it away, and taking it out of its other cells may leave single digests there.
 
-The number of cells follows the number of passages, so that even texts without a common passage can be read back.
-A fingerprint can be folded to fewer cells, so texts of different length compare too.  Cells are rows of a table while
-they are summed and peeled.  If that table comes partitioned by some of the keys, everything happens inside those partitions.
+Rows have so many cells that the passages of any two texts can be read back, however much their lengths differ; only
+cells in use take space.  Cells are rows of a table while they are summed and peeled.  If that table comes
+partitioned by some of the keys, everything happens inside those partitions.
 """
 
 from __future__ import annotations
@@ -18,16 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS = 3
-#: Cells of a row; rows of long texts have more.  Only cells in use are kept.
-LEAST_SIZE = 1024
-#: Turns of peeling; each takes the single digests of one row out of the others.
-TURNS = 12
+#: Cells of a row, a power of two: more than the longest possible text has passages.
+SIZE = 2**26
 #: Up to eight words, or as much of a sentence or line as there is, with all that follows up to the next word.
 PASSAGE = r"(?:[^\s.!?]{1,24}[^\S\n]*){1,8}[.!?\s]*|[.!?\s]+"
 #: Bits of a digest that confirm the others.
 CHECK_BITS = 16
 
-FINGERPRINT = "struct<passages: int, size: int, cells: array<struct<cell: int, n: bigint, digest: bigint>>>"
+FINGERPRINT = "struct<passages: int, cells: array<struct<cell: int, n: bigint, digest: bigint>>>"
 
 
 def passages(text: Column) -> Column:
@@ -44,9 +42,9 @@ def _digest(passage: Column) -> Column:
     return high.bitwiseOR(_check(high))
 
 
-def _place(digest: Column, row: int, size: Column) -> Column:
-    """The digest's cell in a row of ``size`` cells, a power of two.  Cells of the rows take turns."""
-    return (F.shiftrightunsigned(F.xxhash64(digest, F.lit(7)), 21 * row).bitwiseAND(size - 1) * ROWS + row).cast("int")
+def _place(digest: Column, row: Column) -> Column:
+    """The digest's cell in a row.  Cells of the rows take turns."""
+    return (F.xxhash64(digest, row).bitwiseAND(SIZE - 1) * ROWS + row).cast("int")
 
 
 def _cell(place: Column, n: Column, digest: Column) -> Column:
@@ -54,52 +52,71 @@ def _cell(place: Column, n: Column, digest: Column) -> Column:
 
 
 def _summed(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return cells.groupBy(*keys, "size", "cell").agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"))
+    return cells.groupBy(*keys, "cell").agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"))
 
 
 def fingerprints(texts: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
     """``keys`` and ``fingerprint`` of each row; the keys must be unique.  Texts with the same passages have equal ones."""
     cut = texts.select(*keys, passages(F.col(text)).alias("passages")).withColumn("count", F.size("passages"))
-    size = F.pow(F.lit(4), F.ceil(F.log2(F.greatest(2 * F.col("count"), F.lit(LEAST_SIZE))) / 2)).cast("int").alias("size")
-    digests = cut.select(*keys, "count", size, F.explode_outer("passages").alias("passage")).select(
-        *keys, "count", "size", F.when(F.col("passage").isNotNull(), _digest(F.col("passage"))).alias("digest"))
+    digests = cut.select(*keys, "count", F.explode_outer("passages").alias("passage")).select(
+        *keys, "count", F.when(F.col("passage").isNotNull(), _digest(F.col("passage"))).alias("digest"))
     one = F.when(F.col("digest").isNotNull(), 1)
-    placed = digests.select(*keys, "count", "size", F.inline(F.array(*[_cell(_place(F.col("digest"), r, F.col("size")), one, F.col("digest")) for r in range(ROWS)])))
+    placed = digests.select(*keys, "count", F.inline(F.array(*[_cell(_place(F.col("digest"), F.lit(r)), one, F.col("digest")) for r in range(ROWS)])))
     used = F.when(F.col("n") > 0, F.struct("cell", "n", "digest"))
-    return _summed(placed, [*keys, "count"]).groupBy(*keys, "count", "size").agg(F.sort_array(F.collect_list(used)).alias("cells")).select(
-        *keys, F.struct(F.col("count").alias("passages"), "size", "cells").alias("fingerprint"))
+    return _summed(placed, [*keys, "count"]).groupBy(*keys, "count").agg(F.sort_array(F.collect_list(used)).alias("cells")).select(
+        *keys, F.struct(F.col("count").alias("passages"), "cells").alias("fingerprint"))
+
+
+def _single(cell: Column, n: Column, digest: Column) -> Column:
+    """Whether a cell holds one digest only, which belongs there and confirms itself."""
+    return (F.abs(n) == 1) & (cell == _place(digest, F.pmod(cell, F.lit(ROWS)))) & (_check(digest) == digest.bitwiseAND(2**CHECK_BITS - 1))
 
 
 def _peeled(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Takes out single digests in turns.  Cell -1 counts what has been found."""
-    digest, n, size = F.col("digest"), F.col("n"), F.col("size")
-    for turn in range(TURNS):
-        row = turn % ROWS
-        single = (F.abs(n) == 1) & (F.col("cell") == _place(digest, row, size)) & (_check(digest) == digest.bitwiseAND(2**CHECK_BITS - 1))
-        taken = [_cell(_place(digest, other, size), -n, digest) for other in range(ROWS) if other != row]
+    """Takes the single digests of each row out of the others, which leaves hardly any.  Cell -1 counts what has been found."""
+    cell, n, digest = F.col("cell"), F.col("n"), F.col("digest")
+    for row in range(ROWS):
+        single = (F.pmod(cell, F.lit(ROWS)) == row) & (cell >= 0) & _single(cell, n, digest)
+        taken = [_cell(_place(digest, F.lit(other)), -n, digest) for other in range(ROWS) if other != row]
         found = _cell(F.lit(-1), F.lit(1), F.lit(0).cast("bigint"))
         moved = F.when(single, F.array(*taken, found)).otherwise(F.array(F.struct("cell", "n", "digest")))
-        cells = _summed(cells.select(*keys, "size", F.inline(moved)), keys).filter("n <> 0 OR digest <> 0")
+        cells = _summed(cells.select(*keys, F.inline(moved)), keys).filter("n <> 0 OR digest <> 0")
     return cells
 
 
+def _peeled_on(cells: Column) -> Column:
+    """Peels the cells left of one difference until none holds a single digest: ``found``, and the ``cells`` that remain."""
+
+    def without(cell: Column, singles: Column) -> Column:
+        return F.aggregate(singles, cell, lambda c, s: F.when(
+            c["cell"] == _place(s["digest"], F.pmod(c["cell"], F.lit(ROWS))),
+            _cell(c["cell"], c["n"] - s["n"], c["digest"].bitwiseXOR(s["digest"]))).otherwise(c))
+
+    def turn(state: Column, _: Column) -> Column:
+        singles = F.array_distinct(F.transform(
+            F.filter(state["cells"], lambda c: _single(c["cell"], c["n"], c["digest"])), lambda c: F.struct(c["n"].alias("n"), c["digest"].alias("digest"))))
+        left = F.filter(F.transform(state["cells"], lambda c: without(c, singles)), lambda c: (c["n"] != 0) | (c["digest"] != 0))
+        return F.struct((state["found"] + F.size(singles)).alias("found"), left.alias("cells"))
+
+    # A turn that finds something empties a cell, so there can't be more turns than cells.
+    return F.aggregate(F.sequence(F.lit(1), F.size(cells)), F.struct(F.lit(0).cast("bigint").alias("found"), cells.alias("cells")), turn)
+
+
 def differences(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys``, ``differing`` and ``exact`` for each pair of fingerprints ``a`` and ``b``; pairs without difference are left out.
 
-    ``differing`` is the number of passages that only one text has.  If one text is many times as long as the other, not
-    all can be read back at the size of the smaller fingerprint; the rest is then estimated from the cells' counts.
+    ``differing`` is the number of passages that only one text has.  It is ``exact`` unless some passages share all their
+    cells, which is next to impossible; these are not counted then.
     """
     sides = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(f"{side}.cells").alias("cells")) for side, sign in (("a", 1), ("b", -1))])
-    cells = pairs.select(*keys, F.least("a.size", "b.size").alias("size"), F.inline(sides)).select(*keys, "size", "sign", F.inline("cells"))
-    folded = F.when(F.col("cell") < F.col("size") * ROWS, F.col("cell")).otherwise(F.col("cell") % (F.col("size") * ROWS))
-    cells = cells.select(*keys, "size", folded.alias("cell"), (F.col("n") * F.col("sign")).alias("n"), "digest")
+    cells = pairs.select(*keys, F.inline(sides)).select(*keys, "sign", F.inline("cells")).select(
+        *keys, "cell", (F.col("n") * F.col("sign")).alias("n"), "digest")
     inside = F.col("cell") >= 0
-    sums = _peeled(_summed(cells, keys).filter("n <> 0 OR digest <> 0"), keys).groupBy(*keys, "size").agg(
-        F.sum(F.when(~inside, F.col("n")).otherwise(0)).alias("found"), F.count_if(inside).alias("stuck"),
-        (F.sum(F.when(inside, F.col("n")).otherwise(0)) / ROWS).alias("net"), (F.sum(F.when(inside, F.col("n") * F.col("n")).otherwise(0)) / ROWS).alias("squares"))
-    # Signed counts of random cells: their squares add up to the number of digests and a share of the surplus of one side.
-    rest = F.greatest(F.abs("net"), (F.col("squares") - F.col("net") * F.col("net") / F.col("size")) / (1 - 1 / F.col("size")))
-    return sums.select(*keys, (F.col("found") + F.when(F.col("stuck") > 0, rest).otherwise(0)).alias("differing"), (F.col("stuck") == 0).alias("exact"))
+    sums = _peeled(_summed(cells, keys).filter("n <> 0 OR digest <> 0"), keys).groupBy(*keys).agg(
+        F.sum(F.when(~inside, F.col("n")).otherwise(0)).alias("found"), F.collect_list(F.when(inside, F.struct("cell", "n", "digest"))).alias("left"))
+    rest = F.when(F.size("left") > 0, _peeled_on(F.col("left")))
+    return sums.select(*keys, "found", rest.alias("rest")).select(
+        *keys, (F.col("found") + F.coalesce("rest.found", F.lit(0))).alias("differing"), F.coalesce(F.size("rest.cells") == 0, F.lit(True)).alias("exact"))
 
 
 def likeness(passages: Column, others: Column, differing: Column) -> Column:

@@ -186,6 +186,20 @@ def test_differences_equal_those_of_the_sets_of_passages(spark):
         assert r["near"] == pytest.approx(1 - differing / (len(a) + len(b)))
 
 
+def test_differences_are_read_back_however_much_lengths_differ(spark):
+    words = _words(5, 40_000)
+    pairs = [(" ".join(words), " ".join(words[:80])), (" ".join(words[-800:]), " ".join(words))]
+    sets = spark.createDataFrame(pairs, "a string, b string").select(*[paragraph_sketch.passages(F.col(c)) for c in "ab"]).collect()
+    assert [(r["differing"], r["exact"]) for r in _compared(spark, pairs)] == [(len(set(a) ^ set(b)), True) for a, b in sets]
+
+
+def test_peeling_goes_on_until_no_single_digest_is_left(spark, monkeypatch):
+    monkeypatch.setattr(paragraph_sketch, "SIZE", 64)  # so crowded that one turn a row is not enough
+    lines = [f"line {i} of {i * i}.\n" for i in range(110)]
+    pairs = [("".join(lines[:n]), "".join(lines[n - 5:n + 5])) for n in (60, 80, 100)]
+    assert [(r["differing"], r["exact"]) for r in _compared(spark, pairs)] == [(n, True) for n in (60, 80, 100)]
+
+
 def test_fingerprints_and_likeness(spark):
     text = " ".join(f"{w.capitalize()} is here." for w in _words(9, 200))
     long_text = " ".join(_words(4, 60_000))
