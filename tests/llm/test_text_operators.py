@@ -209,7 +209,7 @@ def test_fingerprints_and_likeness(spark):
     assert [r["a"] == r["b"] for r in found] == [True, False, False, True, False, True, True, True, False, True]
     assert all(r["near"] == 1 for r in found if r["a"] == r["b"])
     assert [found[i]["near"] for i in (2, 4)] == [0, 0] and 0.3 < found[1]["near"] < 1
-    assert found[8]["near"] < 0.1  # lengths too different to read all back
+    assert found[8]["near"] < 0.1  # nearly all of the long text is missing in the other
 
 
 def test_passages_cover_the_whole_text(spark):
