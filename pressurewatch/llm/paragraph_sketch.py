@@ -6,13 +6,13 @@ cancels all passages that their texts share.  Peeling then reads the others back
 single digest gives it away, and taking it out of its other cells may leave single digests there.
 
 Rows have so many cells that the passages of any two texts can be read back, however much their lengths differ; only
-cells in use take space.  Cells are rows of a table while they are summed and peeled.  If that table comes
-partitioned by some of the keys, everything happens inside those partitions.
+cells in use take space.  Fingerprints and their differences are columns of the row that holds the texts, so nothing
+has to be grouped or joined for them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,72 +51,99 @@ def _cell(place: Column, n: Column, digest: Column) -> Column:
     return F.struct(place.alias("cell"), n.cast("bigint").alias("n"), digest.alias("digest"))
 
 
-def _summed(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return cells.groupBy(*keys, "cell").agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, in which the value is computed once, however often it appears."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _summed(cells: Column) -> Column:
+    """One entry a cell, in order of the cells.  Sorting brings a cell's entries together, so each is looked at once."""
+
+    def total(entries: Column, start: Column, end: Column) -> Column:
+        more = lambda t, e: _cell(t["cell"], t["n"] + e["n"], t["digest"].bitwiseXOR(e["digest"]))
+        return F.aggregate(F.sequence(start + 1, end), F.get(entries, start), lambda t, i: more(t, F.get(entries, i)))
+
+    def merged(entries: Column, starts: Column) -> Column:
+        last = lambda i: F.coalesce(F.get(starts, i + 1), F.size(entries)) - 1
+        one = lambda start, i: F.when(last(i) == start, F.get(entries, start)).otherwise(total(entries, start, last(i)))
+        return F.when(F.size(starts) == F.size(entries), entries).otherwise(F.transform(starts, one))
+
+    def in_order(entries: Column) -> Column:
+        first = lambda i: (i == 0) | (F.get(entries, i - 1)["cell"] != F.get(entries, i)["cell"])
+        return _with(F.filter(F.sequence(F.lit(0), F.size(entries) - 1), first), lambda starts: merged(entries, starts))
+
+    return F.when(F.size(cells) < 2, cells).otherwise(_with(F.sort_array(cells), in_order))
+
+
+def fingerprint(text: Column) -> Column:
+    """The number of passages and the cells in use.  Texts with the same passages have equal fingerprints."""
+    placed = lambda digest: F.array(*[_cell(_place(digest, F.lit(r)), F.lit(1), digest) for r in range(ROWS)])
+    sketch = lambda digests: F.struct(F.size(digests).alias("passages"), _with(F.flatten(F.transform(digests, placed)), _summed).alias("cells"))
+    return _with(F.transform(passages(text), _digest), sketch)
 
 
 def fingerprints(texts: DataFrame, keys: Sequence[str], text: str = "text") -> DataFrame:
-    """``keys`` and ``fingerprint`` of each row; the keys must be unique.  Texts with the same passages have equal ones."""
-    cut = texts.select(*keys, passages(F.col(text)).alias("passages")).withColumn("count", F.size("passages"))
-    digests = cut.select(*keys, "count", F.explode_outer("passages").alias("passage")).select(
-        *keys, "count", F.when(F.col("passage").isNotNull(), _digest(F.col("passage"))).alias("digest"))
-    one = F.when(F.col("digest").isNotNull(), 1)
-    placed = digests.select(*keys, "count", F.inline(F.array(*[_cell(_place(F.col("digest"), F.lit(r)), one, F.col("digest")) for r in range(ROWS)])))
-    used = F.when(F.col("n") > 0, F.struct("cell", "n", "digest"))
-    return _summed(placed, [*keys, "count"]).groupBy(*keys, "count").agg(F.sort_array(F.collect_list(used)).alias("cells")).select(
-        *keys, F.struct(F.col("count").alias("passages"), "cells").alias("fingerprint"))
+    """``keys`` and ``fingerprint`` of each row."""
+    return texts.select(*keys, fingerprint(F.col(text)).alias("fingerprint"))
 
 
-def _single(cell: Column, n: Column, digest: Column) -> Column:
-    """Whether a cell holds one digest only, which belongs there and confirms itself."""
-    return (F.abs(n) == 1) & (cell == _place(digest, F.pmod(cell, F.lit(ROWS)))) & (_check(digest) == digest.bitwiseAND(2**CHECK_BITS - 1))
+def _confirmed(digest: Column) -> Column:
+    return _check(digest) == digest.bitwiseAND(2**CHECK_BITS - 1)
 
 
-def _peeled(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Takes the single digests of each row out of the others, which leaves hardly any.  Cell -1 counts what has been found."""
-    cell, n, digest = F.col("cell"), F.col("n"), F.col("digest")
-    for row in range(ROWS):
-        single = (F.pmod(cell, F.lit(ROWS)) == row) & (cell >= 0) & _single(cell, n, digest)
-        taken = [_cell(_place(digest, F.lit(other)), -n, digest) for other in range(ROWS) if other != row]
-        found = _cell(F.lit(-1), F.lit(1), F.lit(0).cast("bigint"))
-        moved = F.when(single, F.array(*taken, found)).otherwise(F.array(F.struct("cell", "n", "digest")))
-        cells = _summed(cells.select(*keys, F.inline(moved)), keys).filter("n <> 0 OR digest <> 0")
-    return cells
+def _belongs(c: Column) -> Column:
+    """Whether the cell may hold one digest only: one is counted, and its place is here."""
+    return (F.abs(c["n"]) == 1) & (c["cell"] == _place(c["digest"], F.pmod(c["cell"], F.lit(ROWS))))
 
 
-def _peeled_on(cells: Column) -> Column:
-    """Peels the cells left of one difference until none holds a single digest: ``found``, and the ``cells`` that remain."""
+def _in_use(cells: Column) -> Column:
+    return F.filter(cells, lambda c: (c["n"] != 0) | (c["digest"] != 0))
 
-    def without(cell: Column, singles: Column) -> Column:
-        return F.aggregate(singles, cell, lambda c, s: F.when(
-            c["cell"] == _place(s["digest"], F.pmod(c["cell"], F.lit(ROWS))),
-            _cell(c["cell"], c["n"] - s["n"], c["digest"].bitwiseXOR(s["digest"]))).otherwise(c))
 
-    def turn(state: Column, _: Column) -> Column:
-        singles = F.array_distinct(F.transform(
-            F.filter(state["cells"], lambda c: _single(c["cell"], c["n"], c["digest"])), lambda c: F.struct(c["n"].alias("n"), c["digest"].alias("digest"))))
-        left = F.filter(F.transform(state["cells"], lambda c: without(c, singles)), lambda c: (c["n"] != 0) | (c["digest"] != 0))
-        return F.struct((state["found"] + F.size(singles)).alias("found"), left.alias("cells"))
+def _turn(cells: Column, row: Column) -> Column:
+    """Takes the single digests of a row out of the other rows.  Cell -1 counts what has been found."""
 
-    # A turn that finds something empties a cell, so there can't be more turns than cells.
-    return F.aggregate(F.sequence(F.lit(1), F.size(cells)), F.struct(F.lit(0).cast("bigint").alias("found"), cells.alias("cells")), turn)
+    def moved(c: Column) -> Column:
+        others = [F.pmod(row + k, F.lit(ROWS)) for k in range(1, ROWS)]
+        taken = [_cell(_place(c["digest"], other), -c["n"], c["digest"]) for other in others]
+        single = (c["cell"] >= 0) & (F.pmod(c["cell"], F.lit(ROWS)) == row) & _belongs(c) & _confirmed(c["digest"])
+        return F.when(single, F.array(*taken, _cell(F.lit(-1), F.lit(1), F.lit(0).cast("bigint")))).otherwise(F.array(c))
 
+    return _in_use(_with(F.flatten(F.transform(cells, moved)), _summed))
 
-def differences(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys``, ``differing`` and ``exact`` for each pair of fingerprints ``a`` and ``b``; pairs without difference are left out.
+
+def _apart(cells: Column, digests: Column) -> Column:
+    """Whether no two of the distinct ``digests`` in these cells share a cell, so that each is alone in all of its own."""
+    return (F.size(cells) == ROWS * F.size(digests)) & F.forall(digests, _confirmed) & F.forall(cells, _belongs)
+
+
+def _peeled(cells: Column) -> Column:
+    """Peels until no cell holds a single digest.  Digests that share no cells all come out at once."""
+    is_left = lambda c: F.get(c, F.size(c) - 1)["cell"] >= 0
+    # ROWS turns that find something empty a cell, so there can't be more of them than cells.
+    turns = lambda left, count: F.aggregate(F.sequence(F.lit(0), count - 1), left, lambda c, i: F.when(is_left(c), _turn(c, F.pmod(i, F.lit(ROWS)))).otherwise(c))
+    one_by_one = _with(turns(cells, F.lit(ROWS)), lambda left: F.when(is_left(left), turns(left, ROWS * F.size(left))).otherwise(left))
+    return _with(F.array_distinct(F.transform(cells, lambda c: c["digest"])), lambda digests: F.when(
+        _apart(cells, digests), F.array(_cell(F.lit(-1), F.size(digests), F.lit(0).cast("bigint")))).otherwise(one_by_one))
+
+
+def difference(a: Column, b: Column) -> Column:
+    """``differing`` and ``exact`` for two fingerprints.
 
     ``differing`` is the number of passages that only one text has.  It is ``exact`` unless some passages share all their
     cells, which is next to impossible; these are not counted then.
     """
-    sides = F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(f"{side}.cells").alias("cells")) for side, sign in (("a", 1), ("b", -1))])
-    cells = pairs.select(*keys, F.inline(sides)).select(*keys, "sign", F.inline("cells")).select(
-        *keys, "cell", (F.col("n") * F.col("sign")).alias("n"), "digest")
-    inside = F.col("cell") >= 0
-    sums = _peeled(_summed(cells, keys).filter("n <> 0 OR digest <> 0"), keys).groupBy(*keys).agg(
-        F.sum(F.when(~inside, F.col("n")).otherwise(0)).alias("found"), F.collect_list(F.when(inside, F.struct("cell", "n", "digest"))).alias("left"))
-    rest = F.when(F.size("left") > 0, _peeled_on(F.col("left")))
-    return sums.select(*keys, "found", rest.alias("rest")).select(
-        *keys, (F.col("found") + F.coalesce("rest.found", F.lit(0))).alias("differing"), F.coalesce(F.size("rest.cells") == 0, F.lit(True)).alias("exact"))
+    negative = F.transform(b["cells"], lambda c: _cell(c["cell"], -c["n"], c["digest"]))
+    found = lambda cells: F.aggregate(cells, F.lit(0).cast("bigint"), lambda n, c: n + F.when(c["cell"] < 0, c["n"]).otherwise(0))
+    unequal = _in_use(_with(F.concat(a["cells"], negative), _summed))
+    return _with(_with(unequal, _peeled), lambda left: F.struct(
+        found(left).alias("differing"), (~F.exists(left, lambda c: c["cell"] >= 0)).alias("exact")))
+
+
+def differences(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys``, ``differing`` and ``exact`` for each pair of fingerprints ``a`` and ``b``; pairs without difference are left out."""
+    unequal = pairs.filter(F.col("a.cells") != F.col("b.cells"))
+    return unequal.select(*keys, F.inline(F.array(difference(F.col("a"), F.col("b")))))
 
 
 def likeness(passages: Column, others: Column, differing: Column) -> Column:

@@ -212,6 +212,15 @@ def test_fingerprints_and_likeness(spark):
     assert found[8]["near"] < 0.1  # nearly all of the long text is missing in the other
 
 
+def test_fingerprints_are_compared_within_their_row(spark):
+    pairs = spark.createDataFrame([("One. Two. Three. ", "Two. Three. Four. Five. "), ("One. ", "One. "), (None, "")], "a string, b string")
+    prints = pairs.select(*[paragraph_sketch.fingerprint(F.col(c)).alias(c) for c in "ab"])
+    found = prints.select(F.inline(F.array(paragraph_sketch.difference(F.col("a"), F.col("b")))))
+    assert [tuple(r) for r in found.collect()] == [(3, True), (0, True), (0, True)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not any(step in plan for step in ("Exchange", "Aggregate", "Join", "Sort "))
+
+
 def test_passages_cover_the_whole_text(spark):
     texts = ["", " .. lead", "a b c d e f g h i j. k\nl  m!? n", "3.14 and so on...", "\u4e00" * 100, "tab\tand\r\nline\n\n", text := " ".join(_words(1, 3000)), text]
     cut = spark.createDataFrame([(t,) for t in texts], "t string").select(F.regexp_extract_all("t", F.lit(paragraph_sketch.PASSAGE), F.lit(0)))
