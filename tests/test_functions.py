@@ -69,3 +69,9 @@ def test_summary_quartiles_interpolate(spark):
     assert (rate["q1"], rate["median"], rate["q3"]) == (1.75, 2.5, 4.75)
     assert rate["min"] == 1 and rate["max"] == 10 and rate["mean"] == 4 and rate["missing"] == 0
     assert len(rows) == 5
+
+
+def test_months_are_all_unsigned_numbers_from_1_to_12(spark):
+    parts = ["", *"0123456789 -+.a\n", *(a + b for a in "0123456789 -+.a" for b in "0123456789 -+.a\n")]
+    rows = spark.createDataFrame([(p,) for p in parts], "p string").select("p", period_month(F.concat(F.lit("2001-"), "p")).alias("m")).collect()
+    assert {r["p"]: r["m"] for r in rows} == {p: int(p) if p.isdecimal() and 1 <= int(p) <= 12 else None for p in parts}
