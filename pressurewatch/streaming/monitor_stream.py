@@ -77,7 +77,7 @@ class MonitorStream:
     def _read_buckets(self, spark: SparkSession, name: str, schema: StructType, touched: list[int]) -> DataFrame:
         path = self.path(name)
         if not sinks.path_exists(spark, path):
-            return spark.createDataFrame([], maintenance.with_bucket(schema))
+            return spark.createDataFrame([], maintenance.with_bucket(schema)).limit(0)  # known to be empty, so no task runs for it
         table = maintenance.read_buckets(spark, path, schema)
         return table.filter(F.col(maintenance.BUCKET).isin(touched))
 

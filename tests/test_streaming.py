@@ -112,3 +112,10 @@ def test_replay_after_a_stop_before_the_alerts(spark, small_dir, scratch):
     shutil.copytree(root, stopped, ignore=lambda folder, names: [n for n in names if n in ("alerts", "world_map")])
     monitor_stream.MonitorStream(stopped, jobs.tables.read_catalog(spark, small_dir), handler.areas)(landed, 0)
     assert crises > 0 and monitor_stream.alerts_table(spark, stopped).count() == crises
+
+
+def test_tables_not_yet_written_are_read_without_a_task(spark, tmp_path):
+    catalog = spark.createDataFrame([("A", "Something else")], "codes string, description string")
+    handler = monitor_stream.MonitorStream(str(tmp_path), catalog, catalog)
+    missing = handler._read_buckets(spark, "clean", monitor_stream.CLEAN_ROWS, [1, 2])
+    assert missing.collect() == [] and "ExistingRDD" not in missing._jdf.queryExecution().executedPlan().toString()
